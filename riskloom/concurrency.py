@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,19 +16,26 @@ Result = TypeVar("Result")
 PARALLELISM = 8
 
 
-def map_concurrently(
-    spark: SparkSession,
-    action: Callable[[Item], Result],
-    items: Iterable[Item],
-    parallelism: int = PARALLELISM,
-) -> list[Result]:
-    """Apply ``action`` to every item and give the results in order.
+@contextmanager
+def job_pool(spark: SparkSession, parallelism: int = PARALLELISM) -> Iterator[Callable[..., Future]]:
+    """Give a ``submit(action, *args)`` that runs actions in the order submitted, ``parallelism`` at a time.
 
-    The threads inherit the caller's job group and scheduler pool. After a failure, waiting items are dropped.
+    The threads inherit the caller's job group and scheduler pool. After a failure, waiting actions are dropped.
     """
     pool = ThreadPoolExecutor(parallelism)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to every item and give the results in order."""
+    with job_pool(spark) as submit:
+        futures = [submit(action, item) for item in items]
+        return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions side by side and give their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -30,14 +30,14 @@ _CHUNK_ROWS = 1024
 def fold_sorted(batches: Iterable[pa.RecordBatch], fill: bool, min_run: int) -> Iterator[pa.RecordBatch]:
     """Fold rows that are sorted by customer and then by age, in constant memory however long a run is.
 
-    Runs of fewer than ``min_run`` rows may pass through unfolded. With ``fill``, missing measures count as 0.
+    Runs of fewer than ``min_run`` statements may pass through unfolded. With ``fill``, missing measures count as 0.
     """
     unfinished = []
     for batch in batches:
         for offset in range(0, len(batch), _CHUNK_ROWS):
             chunk = pa.concat_batches([*unfinished, batch.slice(offset, _CHUNK_ROWS)])
             lengths = _run_lengths(chunk["customer_id"])
-            chosen = lengths >= min_run
+            chosen = _statements_per_run(chunk, lengths) >= min_run
             # The last run may go on in the next chunk, so it is always folded and held back.
             chosen[-1] = True
             if not chosen.all():
@@ -55,17 +55,20 @@ def _run_lengths(keys: pa.Array) -> np.ndarray:
     return np.diff(pc.run_end_encode(keys).run_ends.to_numpy(), prepend=0)
 
 
+def _statements_per_run(rows: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(rows["n_rows"].to_numpy(), np.cumsum(lengths) - lengths)
+
+
 def _fold_runs(rows: pa.RecordBatch, lengths: np.ndarray, fill: bool) -> pa.RecordBatch:
-    ends = np.cumsum(lengths)
     n_observed, measure_stats = _fold_measures(rows, lengths, fill)
     code_counts, code_stats = _fold_codes(rows, lengths)
     summary = {
-        "n_rows": pa.array(np.add.reduceat(rows["n_rows"].to_numpy(), ends - lengths)),
+        "n_rows": pa.array(_statements_per_run(rows, lengths)),
         "stats": _as_lists(np.hstack([measure_stats, code_stats])),
         "n_observed": _as_lists(n_observed.astype(np.int64)),
         "code_counts": code_counts,
     }
-    last = rows.take(ends - 1)
+    last = rows.take(np.cumsum(lengths) - 1)
     return pa.record_batch([summary.get(name, last[name]) for name in rows.schema.names], schema=rows.schema)
 
 

@@ -1,0 +1,95 @@
+"""Judging smaller trees and forests from one large fit.
+
+A tree is grown from the top, so a shallow tree is the upper part of a deep one. The trees of a forest are grown
+independently, so its first few are a smaller forest. One fit at the greatest depth and number of trees thus
+holds all the smaller candidates, and one pass over the held-out rows scores them all.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.functions.metrics import ratio
+from riskloom.models.classifiers import Classifier, Settings
+from riskloom.schema import ddl
+from riskloom.sources.tables import small_table
+from riskloom.sources.workspace import new_folder
+
+
+class _Node(NamedTuple):
+    left: int
+    right: int
+    default_rate: float
+
+
+def predict_nested(largest: Classifier, candidates: Sequence[Settings], rows: DataFrame) -> DataFrame:
+    """Replace the ML vector ``features`` by a ``prediction`` for each ``candidate``, numbered from 0.
+
+    ``rows`` must be materialized, so that a retried task numbers them in the same way.
+    """
+    depths = sorted({settings["depth"] for settings in candidates})
+    # At most 2**depth leaves per tree, whatever the number of training rows.
+    rates = F.broadcast(_leaf_rates(rows.sparkSession, largest, depths))
+    kept = [*rows.drop("features").columns, "row"]
+    routed = largest.model.transform(rows, {largest.model.leafCol: "leaves"})
+    leaf_per_tree = vector_to_array("leaves") if "trees" in largest.settings else F.array("leaves")
+    leaves = routed.withColumn("row", F.monotonically_increasing_id()).select(
+        *kept, F.posexplode(leaf_per_tree.cast("array<int>")).alias("tree", "leaf")
+    )
+    predictions = ", ".join(
+        f"double(avg(rate_{settings['depth']}) FILTER (WHERE tree < {settings.get('trees', 1)}) > 0.5)"
+        for settings in candidates
+    )
+    return (
+        leaves.join(rates, ["tree", "leaf"])
+        .groupBy(*kept)
+        .agg(F.expr(f"array({predictions}) AS predictions"))
+        .select(*kept, F.posexplode("predictions").alias("candidate", "prediction"))
+        .drop("row")
+    )
+
+
+def _read_trees(spark: SparkSession, largest: Classifier) -> dict[int, dict[int, _Node]]:
+    """The nodes of every tree by id. The saved form is the only place where MLlib shows inner nodes' counts."""
+    path = new_folder(spark, "tree_nodes")
+    largest.model.save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    is_forest = "treeID" in saved.columns
+    saved = saved.select("treeID", "nodeData.*") if is_forest else saved.withColumn("treeID", F.lit(0))
+    rate = ratio(F.expr("impurityStats[1]"), F.expr("impurityStats[0] + impurityStats[1]"))
+    columns = saved.select("treeID", "id", "leftChild", "rightChild", rate).toArrow().to_pydict()
+    trees = defaultdict(dict)
+    for tree, node_id, *node in zip(*columns.values()):
+        trees[tree][node_id] = _Node(*node)
+    return trees
+
+
+def _leaf_rates(spark: SparkSession, largest: Classifier, depths: Sequence[int]) -> DataFrame:
+    """Per ``tree`` and ``leaf``, the score ``rate_<depth>`` that its rows get when the tree ends at each depth."""
+    leaves = (
+        (tree, leaf, *rates)
+        for tree, nodes in _read_trees(spark, largest).items()
+        for leaf, rates in enumerate(zip(*(_cut(nodes, 0, depth)[0] for depth in depths)))
+    )
+    return small_table(spark, leaves, ddl({"tree": "int", "leaf": "int"} | {f"rate_{n}": "double" for n in depths}))
+
+
+def _cut(nodes: dict[int, _Node], node_id: int, levels: int) -> tuple[list[float], bool]:
+    """The scores of the leaves under a node, left to right, if only ``levels`` more splits are allowed.
+
+    Also says whether the node ends up as one leaf. Like MLlib, this merges two leaves of the same class.
+    """
+    node = nodes[node_id]
+    if node.left < 0:
+        return [node.default_rate], True
+    left, left_is_leaf = _cut(nodes, node.left, levels - 1)
+    right, right_is_leaf = _cut(nodes, node.right, levels - 1)
+    if levels <= 0 or (left_is_leaf and right_is_leaf and (left[0] > 0.5) == (right[0] > 0.5)):
+        return [node.default_rate] * (len(left) + len(right)), True
+    return left + right, False

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import run_concurrently
 from riskloom.functions.arrays import constant_numbers, constant_texts, name_at
 from riskloom.operators.joins import lookup
 from riskloom.operators.profiles import with_column_names
@@ -96,8 +96,12 @@ class FeatureTransform:
     def fit(cls, features: DataFrame, roles: Roles, weight: str | None = None) -> FeatureTransform:
         """Learn from materialized customer features. ``weight`` names a column that weights the codes."""
         codes = _exploded_codes(features, roles, [weight] if weight else [])
-        steps = [lambda: fit_dictionaries(codes, weight), lambda: fit_ranges(features, roles)]
-        return cls(roles, *map_concurrently(features.sparkSession, lambda step: materialize(step()), steps))
+        dictionaries, ranges = run_concurrently(
+            features.sparkSession,
+            lambda: fit_dictionaries(codes, weight),
+            lambda: materialize(fit_ranges(features, roles)),
+        )
+        return cls(roles, dictionaries, ranges)
 
     def save(self, path: str) -> None:
         """Overwrite a folder with the two tables. The roles come last and show that the save is complete."""

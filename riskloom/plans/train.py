@@ -14,7 +14,7 @@ from riskloom.models.classifiers import VOTING_FAMILIES, Classifier, Family, fit
 from riskloom.models.inspection import GRID_TYPES, chosen_settings
 from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.tuning import GridSearch, SearchResult
+from riskloom.models.tuning import SearchResult, tune
 from riskloom.operators.evaluation import quality, quality_with_area
 from riskloom.operators.profiles import vector_shape
 from riskloom.sources import reports
@@ -46,17 +46,7 @@ def tune_and_save(
     """Search the families' grids side by side, saving each winner as soon as it is refitted."""
     merge_copies = all(family.takes_weights for family in families)
     training = TrainingSet.of(examples, merge_copies=merge_copies, concurrent_fits=PARALLELISM)
-    search = GridSearch(training, n_folds, parallelism=parallelism)
-    # A grid that cannot work should fail now, not after the other families have been tuned.
-    for family in families:
-        search.usable_candidates(family)
-
-    def tune(family: Family) -> SearchResult:
-        result = search.tune(family)
-        store.save(result.winner)
-        return result
-
-    return map_concurrently(store.spark, tune, families)
+    return tune(training, families, n_folds, on_winner=store.save, parallelism=parallelism)
 
 
 def load_or_train(

@@ -1,7 +1,8 @@
-"""Comparing Spark results with DuckDB's, or with each other, whatever the order of the rows."""
+"""Helpers for checking results: against DuckDB, against each other, by brute force, and on disk."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -29,7 +30,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -41,10 +42,35 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 
 
+def brute_force_auc(targets: Sequence[int], scores: Sequence[float]) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    targets, scores = np.asarray(targets), np.asarray(scores)
+    gaps = scores[targets == 1, None] - scores[None, targets == 0]
+    return float((np.sign(gaps).mean() + 1) / 2)
+
+
+def report_lines(folder: Path) -> list[str]:
+    """The lines of the one text file in a report folder."""
+    (part,) = folder.glob("part-*")
+    return part.read_text().splitlines()
+
+
+def modification_times(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _in_order(table: pa.Table) -> pa.Table:
-    scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]
-    exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first])
+    """Sort by the exact columns, then the floating-point ones, and last by the text of the lists."""
+    keys = {}
+    for field in sorted(table.schema, key=lambda f: (pa.types.is_list(f.type), pa.types.is_floating(f.type))):
+        values = table[field.name]
+        if pa.types.is_list(field.type):
+            lists = values.combine_chunks()
+            texts = lists.values.cast(pa.string()).fill_null("")
+            values = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, texts), ",")
+        keys[field.name] = values
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:
