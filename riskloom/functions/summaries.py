@@ -1,8 +1,9 @@
 """The Arrow kernel that folds a customer's consecutive rows into one summary.
 
-A row is either a single statement, with null ``stats``, or the summary of several. Summaries fold again with
+A row is either a single statement, with empty ``stats``, or the summary of several. Summaries fold again with
 statements and with each other, which is what lets Spark pre-aggregate before the shuffle and lets a stream
-extend stored features. Any column not named in ``SUMMARY_TYPES`` takes its value from the run's last row.
+extend stored features. ``n_rows`` and the ``SUMMARY_LISTS`` are pooled; every other column takes its value
+from the run's last row.
 """
 
 from __future__ import annotations
@@ -13,109 +14,120 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SUMMARY_TYPES = {
-    "n_rows": "bigint",
+SUMMARY_LISTS = {
     "stats": "array<double>",
     "n_observed": "array<bigint>",
     "code_counts": "array<struct<position: bigint, code: string, n: bigint>>",
 }
 
-# Mean, deviation, minimum, maximum and last value.
+# Mean, deviation, minimum, maximum and last value of a measure; count and distinct count of a code.
 _STATS_PER_MEASURE = 5
+_STATS_PER_CODE = 2
 
-# Few enough rows for the working matrices to stay in the processor's cache.
-_CHUNK_ROWS = 1024
+# Keeps the working matrices at a few megabytes, whatever the session's Arrow batch size.
+_CHUNK_ROWS = 2048
+
+
+class _Runs:
+    """Consecutive rows of one customer each."""
+
+    def __init__(self, lengths: np.ndarray) -> None:
+        self.lengths = lengths
+        self.last_rows = np.cumsum(lengths) - 1
+        self.of_row = np.repeat(np.arange(len(lengths)), lengths)
+
+    def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """Combine each run's rows. Taking runs of equal length together is several times faster than reduceat."""
+        reduced = np.empty((len(self.lengths), *values.shape[1:]), values.dtype)
+        for length in np.unique(self.lengths):
+            alike = self.lengths == length
+            reduced[alike] = operation.reduce(values[self.last_rows[alike] - np.arange(length)[:, None]])
+        return reduced
 
 
 def fold_sorted(batches: Iterable[pa.RecordBatch], fill: bool, min_run: int) -> Iterator[pa.RecordBatch]:
     """Fold rows that are sorted by customer and then by age, in constant memory however long a run is.
 
-    Runs of fewer than ``min_run`` statements may pass through unfolded. With ``fill``, missing measures count as 0.
+    Runs of fewer than ``min_run`` statements may pass through unfolded. With ``fill``, missing measures are 0.
     """
     unfinished = []
     for batch in batches:
         for offset in range(0, len(batch), _CHUNK_ROWS):
             chunk = pa.concat_batches([*unfinished, batch.slice(offset, _CHUNK_ROWS)])
-            lengths = _run_lengths(chunk["customer_id"])
-            chosen = _statements_per_run(chunk, lengths) >= min_run
+            runs = _Runs(np.diff(pc.run_end_encode(chunk["customer_id"]).run_ends.to_numpy(), prepend=0))
+            chosen = runs.reduce(np.add, chunk["n_rows"].to_numpy()) >= min_run
             # The last run may go on in the next chunk, so it is always folded and held back.
             chosen[-1] = True
             if not chosen.all():
-                in_chosen_run = np.repeat(chosen, lengths)
-                yield chunk.filter(~in_chosen_run)
-                chunk = chunk.filter(in_chosen_run)
-            folded = _fold_runs(chunk, lengths[chosen], fill)
+                yield chunk.filter(~chosen[runs.of_row])
+                chunk, runs = chunk.filter(chosen[runs.of_row]), _Runs(runs.lengths[chosen])
+            folded = _fold_runs(chunk, runs, fill)
             if len(folded) > 1:
                 yield folded[:-1]
             unfinished = [folded[-1:]]
     yield from unfinished
 
 
-def _run_lengths(keys: pa.Array) -> np.ndarray:
-    return np.diff(pc.run_end_encode(keys).run_ends.to_numpy(), prepend=0)
-
-
-def _statements_per_run(rows: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(rows["n_rows"].to_numpy(), np.cumsum(lengths) - lengths)
-
-
-def _fold_runs(rows: pa.RecordBatch, lengths: np.ndarray, fill: bool) -> pa.RecordBatch:
-    n_observed, measure_stats = _fold_measures(rows, lengths, fill)
-    code_counts, code_stats = _fold_codes(rows, lengths)
+def _fold_runs(rows: pa.RecordBatch, runs: _Runs, fill: bool) -> pa.RecordBatch:
+    is_summary = pc.list_value_length(rows["stats"]).to_numpy() > 0
+    n_observed, measure_stats = _fold_measures(rows, runs, is_summary, fill)
+    code_counts, code_stats = _fold_codes(rows, runs, is_summary)
     summary = {
-        "n_rows": pa.array(_statements_per_run(rows, lengths)),
+        "n_rows": pa.array(runs.reduce(np.add, rows["n_rows"].to_numpy())),
         "stats": _as_lists(np.hstack([measure_stats, code_stats])),
         "n_observed": _as_lists(n_observed.astype(np.int64)),
         "code_counts": code_counts,
     }
-    last = rows.take(np.cumsum(lengths) - 1)
-    return pa.record_batch([summary.get(name, last[name]) for name in rows.schema.names], schema=rows.schema)
+    columns = [summary[name] if name in summary else rows[name].take(runs.last_rows) for name in rows.schema.names]
+    return pa.record_batch(columns, schema=rows.schema)
 
 
-def _fold_measures(rows: pa.RecordBatch, lengths: np.ndarray, fill: bool) -> tuple[np.ndarray, np.ndarray]:
+def _fold_measures(
+    rows: pa.RecordBatch, runs: _Runs, is_summary: np.ndarray, fill: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """Pool counts, means and squared deviations as in Chan, Golub and LeVeque (1979)."""
-    last = _as_matrix(rows["measures"])
-    missing = np.isnan(last)
-    mean = np.where(missing, 0.0, last)
-    last = mean.copy() if fill else last
-    count = np.ones(last.shape) if fill else 1.0 - missing
-    squares, low, high = np.zeros(last.shape), last.copy(), last.copy()
-
-    summaries = np.flatnonzero(rows["stats"].is_valid())
-    if len(summaries):
-        stored = _as_matrix(rows["stats"].drop_null())[:, : _STATS_PER_MEASURE * last.shape[1]]
-        count[summaries] = _as_matrix(rows["n_observed"].drop_null())
-        mean[summaries], std, low[summaries], high[summaries], _ = (
-            stored[:, stat::_STATS_PER_MEASURE] for stat in range(_STATS_PER_MEASURE)
-        )
-        squares[summaries] = std**2 * (count[summaries] - 1)
-
-    starts = np.cumsum(lengths) - lengths
-    run_count = np.add.reduceat(count, starts)
-    run_low, run_high = np.fmin.reduceat(low, starts), np.fmax.reduceat(high, starts)
-    run_mean = np.add.reduceat(count * mean, starts) / np.maximum(run_count, 1)
+    values = _values(rows["measures"]).reshape(len(rows), -1)
+    missing, shape = np.isnan(values), (is_summary.sum(), values.shape[1])
+    if fill:
+        values[missing] = 0
+        counts = rows["n_rows"].to_numpy().astype(float)[:, None]
+    else:
+        counts = 1.0 - missing
+        counts[is_summary] = _values(rows["n_observed"]).reshape(shape)
+    of_measures, of_codes = shape[1] * _STATS_PER_MEASURE, len(rows["last_codes"][0]) * _STATS_PER_CODE
+    stored = _values(rows["stats"]).reshape(shape[0], of_measures + of_codes)
+    means, stds, lows, highs = (stored[:, stat:of_measures:_STATS_PER_MEASURE] for stat in range(4))
+
+    # A statement is its own minimum, maximum and mean, so only the summaries' rows change from step to step.
+    last = values[runs.last_rows]
+    values[is_summary] = lows
+    low = runs.reduce(np.fmin, values)
+    values[is_summary] = highs
+    high = runs.reduce(np.fmax, values)
+    values[missing] = 0
+    values[is_summary] = means
+    count = runs.reduce(np.add, counts)
     # Rounding must not give a constant column a spread, which min-max scaling would blow up to full range.
-    run_mean = np.where(run_low == run_high, run_low, run_mean)
-    squares += count * (mean - np.repeat(run_mean, lengths, axis=0)) ** 2
-    run_std = np.sqrt(np.add.reduceat(squares, starts) / np.maximum(run_count - 1, 1))
-    stats = np.stack([run_mean, run_std, run_low, run_high, last[starts + lengths - 1]], axis=2)
-    return run_count, stats.reshape(len(lengths), -1)
+    mean = np.where(low == high, low, runs.reduce(np.add, counts * values) / np.maximum(count, 1))
+    squares = counts * (values - mean[runs.of_row]) ** 2
+    squares[is_summary] += stds**2 * (counts[is_summary] - 1)
+    std = np.sqrt(runs.reduce(np.add, squares) / np.maximum(count - 1, 1))
+    return np.broadcast_to(count, mean.shape), np.stack([mean, std, low, high, last], axis=2).reshape(len(mean), -1)
 
 
-def _fold_codes(rows: pa.RecordBatch, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _fold_codes(rows: pa.RecordBatch, runs: _Runs, is_summary: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Add up how often each code occurs. A run keeps one entry per distinct code, not per statement."""
-    n_runs, width = len(lengths), len(rows["last_codes"][0])
-    run = np.repeat(np.arange(n_runs), lengths)
-    single = np.flatnonzero(rows["stats"].is_null())
+    n_runs, width = len(runs.lengths), len(rows["last_codes"][0])
+    single = np.flatnonzero(~is_summary)
     fresh = pa.table(
         {
             "position": np.tile(np.arange(width), len(single)),
             "code": rows["last_codes"].take(single).flatten(),
             "n": np.ones(len(single) * width, np.int64),
-            "run": np.repeat(run[single], width),
+            "run": np.repeat(runs.of_row[single], width),
         }
     )
-    owners = run[pc.list_parent_indices(rows["code_counts"]).to_numpy()]
+    owners = runs.of_row[pc.list_parent_indices(rows["code_counts"]).to_numpy()]
     stored = pa.table([*rows["code_counts"].flatten().flatten(), owners], names=fresh.column_names)
     entries = pa.concat_tables([fresh, stored]).drop_null()
     totals = entries.group_by(["run", "position", "code"], use_threads=False).aggregate([("n", "sum")])
@@ -128,8 +140,8 @@ def _fold_codes(rows: pa.RecordBatch, lengths: np.ndarray) -> tuple[pa.Array, np
     return pa.ListArray.from_arrays(offsets, counts), stats.reshape(n_runs, -1)
 
 
-def _as_matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def _values(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False, writable=True)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

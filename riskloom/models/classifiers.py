@@ -35,7 +35,7 @@ _MLLIB_PARAMS = {
 class Family:
     """A kind of classifier.
 
-    ``nested`` names the settings along which a smaller candidate is part of a larger one, so that tuning can
+    ``nested`` names the setting along which a smaller candidate is part of a larger one, so that tuning can
     score them from one run.
     """
 
@@ -44,7 +44,7 @@ class Family:
     model: type[Model]
     defaults: Settings
     grid: Mapping[str, Sequence[int | float]]
-    nested: tuple[str, ...] = ()
+    nested: str | None = None
     is_linear: bool = False
 
     @property
@@ -88,7 +88,7 @@ LOGISTIC = Family(
     mllib.LogisticRegressionModel,
     defaults=_LINEAR_DEFAULTS,
     grid={**_LINEAR_GRID, "l1_share": (0.0, 0.5, 1.0)},
-    nested=("iterations",),
+    nested="iterations",
     is_linear=True,
 )
 DECISION_TREE = Family(
@@ -97,7 +97,7 @@ DECISION_TREE = Family(
     mllib.DecisionTreeClassificationModel,
     defaults=_TREE_DEFAULTS,
     grid=_TREE_GRID,
-    nested=("depth",),
+    nested="depth",
 )
 RANDOM_FOREST = Family(
     "random_forest",
@@ -105,7 +105,7 @@ RANDOM_FOREST = Family(
     mllib.RandomForestClassificationModel,
     defaults={**_TREE_DEFAULTS, "trees": 20},
     grid={**_TREE_GRID, "trees": (10, 50, 100)},
-    nested=("depth", "trees"),
+    nested="depth",
 )
 PERCEPTRON = Family(
     "perceptron",
@@ -113,7 +113,7 @@ PERCEPTRON = Family(
     mllib.MultilayerPerceptronClassificationModel,
     defaults={"iterations": 100, "block_size": 128},
     grid={"iterations": (100, 200, 300), "block_size": (128, 256)},
-    nested=("iterations",),
+    nested="iterations",
 )
 
 FAMILIES = (BOOSTED_TREES, LINEAR_SVM, LOGISTIC, DECISION_TREE, RANDOM_FOREST, PERCEPTRON)

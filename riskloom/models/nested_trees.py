@@ -1,8 +1,7 @@
-"""Judging smaller trees and forests from one large fit.
+"""Judging shallower trees and forests from one deep fit.
 
-A tree is grown from the top, so a shallow tree is the upper part of a deep one. The trees of a forest are grown
-independently, so its first few are a smaller forest. One fit at the greatest depth and number of trees thus
-holds all the smaller candidates, and one pass over the held-out rows scores them all.
+Trees are grown level by level, so a shallow tree is the upper part of a deep one with the same seed. One fit at
+the greatest depth thus holds the shallower candidates, and one pass over the held-out rows scores them all.
 """
 
 from __future__ import annotations
@@ -28,37 +27,31 @@ class _Node(NamedTuple):
     default_rate: float
 
 
-def predict_nested(largest: Classifier, candidates: Sequence[Settings], rows: DataFrame) -> DataFrame:
-    """Replace the ML vector ``features`` by a ``prediction`` for each ``candidate``, numbered from 0.
+def predict_at_depths(deepest: Classifier, depths: Sequence[int], rows: DataFrame) -> DataFrame:
+    """Replace the ML vector ``features`` by the ``prediction`` of the model cut back to each ``depth``.
 
     ``rows`` must be materialized, so that a retried task numbers them in the same way.
     """
-    depths = sorted({settings["depth"] for settings in candidates})
     # At most 2**depth leaves per tree, whatever the number of training rows.
-    rates = F.broadcast(_leaf_rates(rows.sparkSession, largest, depths))
-    kept = [*rows.drop("features").columns, "row"]
-    routed = largest.model.transform(rows, {largest.model.leafCol: "leaves"})
-    leaf_per_tree = vector_to_array("leaves") if "trees" in largest.settings else F.array("leaves")
-    leaves = routed.withColumn("row", F.monotonically_increasing_id()).select(
-        *kept, F.posexplode(leaf_per_tree.cast("array<int>")).alias("tree", "leaf")
-    )
-    predictions = ", ".join(
-        f"double(avg(rate_{settings['depth']}) FILTER (WHERE tree < {settings.get('trees', 1)}) > 0.5)"
-        for settings in candidates
-    )
+    rates = F.broadcast(_leaf_rates(rows.sparkSession, deepest, depths))
+    kept = rows.drop("features").columns
+    leaf_per_tree = vector_to_array("leaves") if "trees" in deepest.settings else F.array("leaves")
+    predictions = ", ".join(f"{depth}, double(avg(rate_{depth}) > 0.5)" for depth in depths)
     return (
-        leaves.join(rates, ["tree", "leaf"])
-        .groupBy(*kept)
-        .agg(F.expr(f"array({predictions}) AS predictions"))
-        .select(*kept, F.posexplode("predictions").alias("candidate", "prediction"))
-        .drop("row")
+        deepest.model.transform(rows, {deepest.model.leafCol: "leaves"})
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("row", *kept, F.posexplode(leaf_per_tree.cast("array<int>")).alias("tree", "leaf"))
+        .join(rates, ["tree", "leaf"])
+        .groupBy("row", *kept)
+        .agg(F.expr(f"map({predictions}) AS predictions"))
+        .select(*kept, F.explode("predictions").alias("depth", "prediction"))
     )
 
 
-def _read_trees(spark: SparkSession, largest: Classifier) -> dict[int, dict[int, _Node]]:
+def _read_trees(spark: SparkSession, deepest: Classifier) -> dict[int, dict[int, _Node]]:
     """The nodes of every tree by id. The saved form is the only place where MLlib shows inner nodes' counts."""
     path = new_folder(spark, "tree_nodes")
-    largest.model.save(path)
+    deepest.model.save(path)
     saved = spark.read.parquet(f"{path}/data")
     is_forest = "treeID" in saved.columns
     saved = saved.select("treeID", "nodeData.*") if is_forest else saved.withColumn("treeID", F.lit(0))
@@ -70,11 +63,11 @@ def _read_trees(spark: SparkSession, largest: Classifier) -> dict[int, dict[int,
     return trees
 
 
-def _leaf_rates(spark: SparkSession, largest: Classifier, depths: Sequence[int]) -> DataFrame:
+def _leaf_rates(spark: SparkSession, deepest: Classifier, depths: Sequence[int]) -> DataFrame:
     """Per ``tree`` and ``leaf``, the score ``rate_<depth>`` that its rows get when the tree ends at each depth."""
     leaves = (
         (tree, leaf, *rates)
-        for tree, nodes in _read_trees(spark, largest).items()
+        for tree, nodes in _read_trees(spark, deepest).items()
         for leaf, rates in enumerate(zip(*(_cut(nodes, 0, depth)[0] for depth in depths)))
     )
     return small_table(spark, leaves, ddl({"tree": "int", "leaf": "int"} | {f"rate_{n}": "double" for n in depths}))

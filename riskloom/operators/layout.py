@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # 64 MB of doubles.
 _MAX_CELLS_PER_TASK = 8_000_000
@@ -24,7 +25,13 @@ def tasks_for(n_cells: int, cells_per_launch: int) -> int:
     return max(1, round(math.sqrt(n_cells / cells_per_launch)), math.ceil(n_cells / _MAX_CELLS_PER_TASK))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with too few splits before costly work on each row. A large table is left as it is."""
+def use_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
+    """Spread a Parquet scan that would keep few cores busy, before costly work on each row.
+
+    A row group cannot be split, so a table of a few files may be read by a single task. Finding out reads no
+    column. A table of many files, as every large one is, is left as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * len(scan.inputFiles()) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
+        return scan
+    return scan.repartition(cores, row_id)

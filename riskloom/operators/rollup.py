@@ -53,7 +53,8 @@ def customer_summaries(
 
 
 def _pieces(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> DataFrame:
-    state = {name: F.lit(None).cast(kind) for name, kind in summaries.SUMMARY_TYPES.items()}
+    # Empty rather than null: Spark takes quadratic time to put a column of null lists into an Arrow batch.
+    state = {name: F.array().cast(kind) for name, kind in summaries.SUMMARY_LISTS.items()}
     return (
         fill_missing(statements.where("customer_id IS NOT NULL"), roles.categorical)
         .select(
@@ -138,7 +139,7 @@ def to_named_columns(features: DataFrame, roles: Roles, types: Mapping[str, str]
         for i, (column, name) in enumerate(zip(roles.categorical, roles.last_code_names))
     ]
     others = [quoted(name) for name in features.columns if name not in ("stats", "last_codes")]
-    return features.selectExpr(*others, f"struct({', '.join(stats + codes)}) AS named").select(*others, "named.*")
+    return features.selectExpr(*others, *stats, *codes)
 
 
 def from_named_columns(table: DataFrame, roles: Roles) -> DataFrame:

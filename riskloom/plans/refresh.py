@@ -12,8 +12,8 @@ from riskloom.models.classifiers import RANDOM_FOREST, Classifier, score_side_by
 from riskloom.models.store import ModelStore
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.history import current_messages, merged_history_of, touched_customers
-from riskloom.operators.joins import sized
 from riskloom.operators.labels import label_customers
+from riskloom.operators.layout import use_all_cores
 from riskloom.operators.rollup import customer_features
 from riskloom.operators.upsert import KeyedTable
 from riskloom.plans.scoring import fit_on_customers
@@ -34,7 +34,7 @@ def customer_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def store_history(spark: SparkSession, statements_path: str, table_path: str) -> None:
     """Start a stored history from a table of statements."""
-    statements = read_statements(spark, statements_path)
+    statements = use_all_cores(read_statements(spark, statements_path), "statement_id")
     history_table(spark, table_path).overwrite(statements.withColumn("delivery_id", F.lit(None).cast("bigint")))
 
 

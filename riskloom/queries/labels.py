@@ -19,6 +19,11 @@ def _history_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "statements"), read_table(spark, data_dir, "customer_labels")
 
 
+def _labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    statements, labels = _history_and_labels(spark, data_dir)
+    return label_statements(use_all_cores(statements, "statement_id"), labels)
+
+
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's label status, to find conflicting, invalid, missing and unused labels before the join."""
     return audit_labels(*_history_and_labels(spark, data_dir))
@@ -42,7 +47,7 @@ FROM history FULL JOIN given ON history.customer_id IS NOT DISTINCT FROM given.c
 
 def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the customer's label on every statement, and store the result so that each class can be read alone."""
-    labelled = label_statements(*_history_and_labels(spark, data_dir))
+    labelled = _labelled_history(spark, data_dir)
     return packed(write_parquet(labelled, new_folder(spark, "label_join"), partition_by=["target"]), after=["target"])
 
 
@@ -67,7 +72,7 @@ SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY statement_month) AS row_share
 def split_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write train and test statements with no history on both sides, and give each customer's side."""
     out = new_folder(spark, "split_by_customer")
-    labelled = label_statements(*_history_and_labels(spark, data_dir))
+    labelled = _labelled_history(spark, data_dir)
     written = write_split(labelled, split_side("customer_id"), f"{out}/train", f"{out}/test")
     counts = written.groupBy("customer_id", "target", "split").agg(F.count("*").alias("n_rows"))
     return counts.select("customer_id", "target", "n_rows", "split")

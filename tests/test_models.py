@@ -5,14 +5,12 @@ from __future__ import annotations
 import shutil
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from riskloom.models import classifiers, inspection, tuning
 from riskloom.models.classifiers import DECISION_TREE, LOGISTIC, PERCEPTRON, RANDOM_FOREST, fit
-from riskloom.models.nested_trees import predict_nested
 from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
 from riskloom.schema import EXAMPLE_TYPES
@@ -77,6 +75,7 @@ def test_merged_copies_count_as_often_as_they_occur(examples):
     "family",
     [
         replace(DECISION_TREE, grid={"depth": (1, 2, 4, 8), "bins": (8,)}),
+        replace(RANDOM_FOREST, grid={"depth": (2, 4, 8), "bins": (8,), "trees": (3, 9)}),
         replace(LOGISTIC, grid={"iterations": (1, 100, 1000), "reg": (0.5, 0.05)}),
     ],
     ids=lambda family: family.name,
@@ -95,16 +94,6 @@ def test_shared_runs_score_candidates_as_separate_fits_do(training, family):
     assert in_model == list(result.best.settings.values())
 
 
-def test_the_first_trees_of_a_forest_predict_as_a_forest_of_their_own(training):
-    forest = fit(RANDOM_FOREST, training, {"depth": 4, "trees": 5})
-    rows = training.rows.select("example_id", "features").where("example_id < 40")
-    nested = predict_nested(forest, [{"depth": 4, "trees": 3}, forest.settings], rows).orderBy("example_id")
-    vectors, trees = [row.features for row in rows.orderBy("example_id").collect()], forest.model.trees[:3]
-    of_three = [float(np.mean([tree.predictProbability(vector)[1] for tree in trees]) > 0.5) for vector in vectors]
-    assert [row.prediction for row in nested.where("candidate = 0").collect()] == of_three
-    assert [row.prediction for row in nested.where("candidate = 1").collect()] == list(map(forest.model.predict, vectors))
-
-
 def test_a_resumed_perceptron_runs_only_the_extra_iterations(training):
     first = fit(PERCEPTRON, training, {"iterations": 4})
     second = fit(PERCEPTRON, training, {"iterations": 7}, resume=first)
