@@ -128,6 +128,12 @@ class Classifier:
     model: Model
     settings: Settings
 
+    @classmethod
+    def of(cls, family: Family, model: Model) -> Classifier:
+        """Wrap a model that was fitted elsewhere, reading its settings off its parameters."""
+        names = {**family.defaults, **family.grid}
+        return cls(family, model, {name: model.getOrDefault(_MLLIB_PARAMS[name]) for name in names})
+
     @property
     def name(self) -> str:
         """The name of its family, which also names its folder and its score column."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import ratio
-from riskloom.models.classifiers import Classifier, Settings
+from riskloom.models.classifiers import Classifier
 from riskloom.schema import ddl
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import new_folder

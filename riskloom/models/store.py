@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from riskloom.concurrency import map_concurrently
@@ -20,6 +21,9 @@ class ModelStore:
 
     MLlib writes a model in several steps, so its folder being there proves nothing. A manifest, written last,
     records the settings and the size of every part. Only a folder that matches its manifest counts as saved.
+
+    Models that were saved elsewhere as one-stage MLlib pipelines are read too, from folders named after their
+    estimator, such as ``LinearSVC_model``. Those folders are never written to.
     """
 
     spark: SparkSession
@@ -36,7 +40,7 @@ class ModelStore:
 
     def has(self, family: Family) -> bool:
         """Whether the family's model is completely saved."""
-        return self._verified_manifest(family) is not None
+        return self._verified_manifest(family) is not None or files.exists(self.spark, self._pipeline_path(family))
 
     def save(self, classifier: Classifier) -> None:
         """Save a classifier, replacing whatever its folder holds."""
@@ -48,14 +52,19 @@ class ModelStore:
     def load(self, family: Family) -> Classifier:
         """Load a family's model, or fail with its name."""
         manifest = self._verified_manifest(family)
-        if manifest is None:
-            raise FileNotFoundError(f"the model {family.name} is missing or half-written in {self.path(family)}")
-        return Classifier(family, family.model.load(self.path(family)), manifest["settings"])
+        if manifest is not None:
+            return Classifier(family, family.model.load(self.path(family)), manifest["settings"])
+        if files.exists(self.spark, self._pipeline_path(family)):
+            return Classifier.of(family, PipelineModel.load(self._pipeline_path(family)).stages[-1])
+        raise FileNotFoundError(f"the model {family.name} is missing or half-written in {self.path(family)}")
 
     def load_all(self, families: Sequence[Family]) -> list[Classifier]:
         """Load several models side by side."""
         return map_concurrently(self.spark, self.load, families)
 
+    def _pipeline_path(self, family: Family) -> str:
+        return f"{self.folder}/{family.estimator.__name__}_model"
+
     def _verified_manifest(self, family: Family) -> dict | None:
         path = self.path(family)
         if not files.exists(self.spark, f"{path}/{_MANIFEST}"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,17 @@ COPIES = "copies"
 _CELLS_PER_LAUNCH = 60_000
 _LINEAR_CELLS_PER_LAUNCH = 1_000_000
 
+# MLlib caches its input by partition, so none is larger than 64 MB of doubles.
+_MAX_CELLS_PER_PARTITION = 8_000_000
+
 # Declaring both classes spares each fit a scan, and lets a small fold lack one of them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def _partitions_for(n_cells: int, cells_per_launch: int) -> int:
+    return max(tasks_for(n_cells, cells_per_launch), math.ceil(n_cells / _MAX_CELLS_PER_PARTITION))
+
+
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
     """Checkpointed rows with an ML vector in ``features``, and what the classifiers need to know about them."""
@@ -52,7 +60,7 @@ class TrainingSet:
             examples = materialize(copies.agg(F.min("example_id").alias("example_id"), F.count("*").alias(COPIES)))
         n_rows, width = vector_shape(examples)
         rows = (
-            examples.repartition(tasks_for(n_rows * width, _CELLS_PER_LAUNCH * concurrent_fits), "example_id")
+            examples.repartition(_partitions_for(n_rows * width, _CELLS_PER_LAUNCH * concurrent_fits), "example_id")
             .sortWithinPartitions("example_id", "customer_id", "target")
             .withColumn("features", array_to_vector("features"))
         )
@@ -92,7 +100,7 @@ class TrainingSet:
 
     def rows_for_linear_fit(self) -> DataFrame:
         """The rows in fewer partitions, since a linear model makes hundreds of very cheap passes."""
-        rows = self.rows.coalesce(tasks_for(self.n_rows * self.width, _LINEAR_CELLS_PER_LAUNCH))
+        rows = self.rows.coalesce(_partitions_for(self.n_rows * self.width, _LINEAR_CELLS_PER_LAUNCH))
         if not self.is_weighted:
             return rows
         # Rounding in a weighted variance gives a constant slot a tiny spread, and standardising would turn that

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,15 +52,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", partitions: int | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is cut into as many pieces as its size calls for.
 
     Only the hot keys' rows of ``table`` are copied, once per piece. A row's piece is a hash of its scalar id
     and text columns, so a retried task sends it to the same place.
     """
-    partitions = partitions or shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     hot = _hot_keys(rows, keys, partitions * _PIECES_PER_PARTITION)
 
     def with_piece_count(side: DataFrame) -> DataFrame:
@@ -77,6 +76,6 @@ def salted_join(
 def _hot_keys(rows: DataFrame, keys: Sequence[str], n_shares: int) -> DataFrame:
     """Keys with more than ``1 / n_shares`` of the rows. There are fewer than ``n_shares`` of them."""
     counts = materialize(rows.groupBy(*keys).count())
-    share = max(1, -(-(counts.agg(F.sum("count")).first()[0] or 0) // n_shares))
+    share = max(1, math.ceil((counts.agg(F.sum("count")).first()[0] or 0) / n_shares))
     hot = counts.where(F.col("count") > share)
     return hot.select(F.struct(*keys).alias("_key"), F.ceil(F.col("count") / share).alias("_pieces"))

@@ -7,9 +7,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# 64 MB of doubles.
-_MAX_CELLS_PER_TASK = 8_000_000
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
@@ -19,10 +16,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def tasks_for(n_cells: int, cells_per_launch: int) -> int:
     """Tasks for a pass over ``n_cells`` numbers, if launching one costs as much as ``cells_per_launch`` do.
 
-    The square root balances launch cost against the length of a task, until tasks reach their largest size.
-    The cluster's size plays no part, so seeded work is laid out the same way wherever it runs.
+    The square root balances launch cost against the length of a task. The cluster's size plays no part, so
+    seeded work is laid out the same way wherever it runs.
     """
-    return max(1, round(math.sqrt(n_cells / cells_per_launch)), math.ceil(n_cells / _MAX_CELLS_PER_TASK))
+    return max(1, round(math.sqrt(n_cells / cells_per_launch)))
 
 
 def use_all_cores(scan: DataFrame, row_id: str) -> DataFrame:

@@ -23,7 +23,7 @@ _COLUMNS_PER_SCAN = 48
 _HLL_PRECISION = 14
 
 # The rank error of a quantile is at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 
 def _melt(table: DataFrame, expressions: Sequence[str]) -> DataFrame:

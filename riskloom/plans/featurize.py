@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.draws import SEED, split_side
 from riskloom.operators.encoding import FeatureTransform
-from riskloom.operators.joins import salted_join
+from riskloom.operators.joins import sized
 from riskloom.operators.labels import label_customers
 from riskloom.operators.layout import tasks_for
 from riskloom.operators.rollup import customer_features
@@ -22,6 +22,9 @@ from riskloom.sources.workspace import materialize
 # Vector cells that are written in the time it takes to launch a task and commit its file.
 _WRITTEN_CELLS_PER_LAUNCH = 500_000
 
+# Lots reach their tasks by hash, so many per task even out the load.
+_LOTS_PER_TASK = 16
+
 
 def labelled_customers(statements: DataFrame, labels: DataFrame, roles: Roles) -> DataFrame:
     """The features and ``target`` of every labelled customer. Labelling after the roll-up meets no hot key."""
@@ -36,13 +39,22 @@ def example_per_customer(vectors: DataFrame) -> DataFrame:
 def example_per_statement(statements: DataFrame, vectors: DataFrame, roles: Roles) -> DataFrame:
     """A vector table with one row per statement: its own target and its customer's vector.
 
-    The join makes rows about a hundred times wider, so its tasks are sized by what comes out.
+    Statements are counted rather than joined, and the copies are only made after the last shuffle. A large
+    customer's copies are dealt out in lots, so that all tasks write about the same number of rows.
     """
     n_rows = vectors.agg(F.sum("n_rows")).first()[0] or 0
     tasks = tasks_for(n_rows * len(roles.slot_names), _WRITTEN_CELLS_PER_LAUNCH)
-    rows = statements.select(F.col("statement_id").alias("example_id"), "customer_id", "target")
-    joined = salted_join(rows, vectors.select("customer_id", "features"), ["customer_id"], partitions=tasks)
-    return joined.select(*EXAMPLE_TYPES)
+    lot_size = max(1, n_rows // (tasks * _LOTS_PER_TASK))
+    counts = statements.groupBy("customer_id", "target").agg(F.count("*").alias("n_copies"))
+    return (
+        vectors.select("customer_id", "features")
+        .join(sized(counts), "customer_id")
+        .withColumn("first_copy", F.explode(F.expr(f"sequence(1L, n_copies, {lot_size}L)")))
+        .repartition(tasks, "customer_id", "first_copy")
+        .withColumn("copy", F.explode(F.expr(f"sequence(first_copy, least(first_copy + {lot_size - 1}L, n_copies))")))
+        .withColumn("example_id", F.xxhash64("customer_id", "target", "copy"))
+        .select(*EXAMPLE_TYPES)
+    )
 
 
 def vectorize_sides(sides: Mapping[str, DataFrame]) -> tuple[FeatureTransform, dict[str, DataFrame]]:

@@ -8,7 +8,6 @@ from riskloom.concurrency import map_concurrently
 from riskloom.functions.draws import SAMPLE_SHARE, SEED, sample_side, split_side
 from riskloom.operators.labels import label_statements
 from riskloom.operators.splits import UNIT_KEYS
-from riskloom.schema import LABELLED_TYPES
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.tables import union_named, with_statement_ids, write_parquet
 from riskloom.sources.workspace import materialize
@@ -53,9 +52,8 @@ def prepare(
     ``unit`` is what is drawn: ``row``, or ``customer`` to keep every history on one side. Statements of customers
     without exactly one 0/1 label are left out. Gives where each labelled statement went.
     """
-    types = None if infer_types else LABELLED_TYPES
-    history = with_statement_ids(read_csv(spark, history_csv, types, multiline=multiline))
-    labels = read_csv(spark, labels_csv, types, multiline=multiline)
+    history = with_statement_ids(read_csv(spark, history_csv, infer_types=infer_types, multiline=multiline))
+    labels = read_csv(spark, labels_csv, multiline=multiline)
     # Parsing the text and joining the labels are the costly steps, so the four outputs share one run of them.
     labelled = materialize(label_statements(history, labels))
 

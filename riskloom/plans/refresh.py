@@ -82,8 +82,8 @@ def store_scores(
     statements = read_statements(spark, statements_path)
     roles = Roles.of(statements)
     features = materialize(customer_features(statements, roles))
-    labelled = label_customers(features, read_parquet(spark, labels_path))
-    transform, (forest,) = fit_on_customers(materialize(labelled), roles, [RANDOM_FOREST], ModelStore(spark, model_path))
+    labelled = materialize(label_customers(features, read_parquet(spark, labels_path)))
+    transform, (forest,) = fit_on_customers(labelled, roles, [RANDOM_FOREST], ModelStore(spark, model_path))
     scores = _scores(features, transform, forest)
     customer_table(spark, table_path).overwrite(
         scores.selectExpr("customer_id", "n_rows", "false AS refreshed", "score AS old_score", "score")

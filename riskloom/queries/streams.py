@@ -18,8 +18,9 @@ from riskloom.streaming.scores import DailyMetrics, EnsembleScore, MajorityVote
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: str, job: type[StreamJob], *paths: str) -> DataFrame:
-    folder = new_folder(spark, job.__name__)
-    return replay(read_table(spark, data_dir, table), job(spark, f"{folder}/inbox", f"{folder}/out", *paths))
+    """Replay a table, whose first column is its row id, through a new instance of a job."""
+    rows, folder = read_table(spark, data_dir, table), new_folder(spark, job.__name__)
+    return replay(rows, rows.columns[0], job(spark, f"{folder}/inbox", f"{folder}/out", *paths))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.forest_importances(labelled_customers(statements, labels, roles), roles)
 
 
+def param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tuning candidates, checked against the training data's categories before any time is spent on them."""
+    return inspection.grid_table(read_table(spark, data_dir, "train_vectors"), FAMILIES)
+
+
 def _tune(spark: SparkSession, data_dir: str, families: Sequence[Family], n_folds: int, *shown: str) -> DataFrame:
     """Tune and save the families, and give every candidate's scores after the ``shown`` SQL expressions."""
     examples = read_table(spark, data_dir, "train_vectors")

@@ -40,27 +40,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder to a name that is not yet taken."""
-    system, old = _locate(spark, source)
-    _, new = _locate(spark, destination)
-    if system.exists(new):
-        raise FileExistsError(destination)
-    system.mkdirs(new.getParent())
-    if not system.rename(old, new):
-        raise OSError(f"could not move {source} to {destination}")
-
-
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a new JSON file that is never seen half-written."""
-    draft = f"{path}.draft"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, True)
+    system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, True)
     try:
         stream.write(json.dumps(value, indent=1).encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+    if not system.rename(draft, location):
+        raise OSError(f"could not write {path}")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

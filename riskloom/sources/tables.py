@@ -26,7 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, with its column names in lower case."""
-    return with_lower_case_names(spark.read.parquet(path))
+    table = spark.read.parquet(path)
+    names = [name.lower() for name in table.columns]
+    return table if names == table.columns else table.toDF(*names)
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
@@ -56,12 +58,6 @@ def read_examples(spark: SparkSession, path: str) -> DataFrame:
     return examples.select("example_id", "customer_id", "features", "target")
 
 
-def with_lower_case_names(frame: DataFrame) -> DataFrame:
-    """Accept headers such as ``customer_ID`` and ``S_2`` for the names that the library uses."""
-    names = [name.lower() for name in frame.columns]
-    return frame if names == frame.columns else frame.toDF(*names)
-
-
 def with_statement_ids(statements: DataFrame) -> DataFrame:
     """Give unnumbered statements a hash of their values as ``statement_id``, to draw on and to break ties with."""
     if "statement_id" in statements.columns:

@@ -58,7 +58,8 @@ class LabelSplit(StreamJob):
         route = F.when(F.isnull("target"), "unlabelled").otherwise(split_side("customer_id"))
 
         def store(deliveries: DataFrame, batch_id: int) -> None:
-            routed = lookup(deliveries, labels, ["customer_id"], "left").select(*FEED_TYPES, "target", route.alias("route"))
+            labelled = lookup(deliveries, labels, ["customer_id"], "left")
+            routed = labelled.select(*FEED_TYPES, "target", route.alias("route"))
             append_batch(routed, batch_id, f"{self.out}/statements", partition_by=["route"])
 
         return for_each_batch(arrivals.dropDuplicates(["delivery_id"]), store)

@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.draws import SEED
-from riskloom.sources import files
-from riskloom.sources.workspace import new_folder
+from riskloom.functions.draws import fold_of
+from riskloom.operators.layout import use_all_cores
 from riskloom.streaming.runner import StreamJob
 
 
-def replay(table: DataFrame, job: StreamJob, n_parts: int = 2) -> DataFrame:
+def replay(table: DataFrame, row_id: str, job: StreamJob, n_parts: int = 2) -> DataFrame:
     """Deliver all rows of a table to a job's inbox in parts, and give the job's result.
 
     The job runs once per part and stops in between, so the later parts go through a restart from its checkpoint.
     Rows are dealt to the parts at random: the jobs make no assumption about the order of arrival.
     """
-    spark = table.sparkSession
-    staging = new_folder(spark, "replay")
-    table.withColumn("part", F.floor(F.rand(SEED) * n_parts)).write.parquet(staging, partitionBy="part")
-    parts = [name for name in files.list_names(spark, staging) if name.startswith("part=")]
-    if not parts:
-        parts = ["empty"]
-        table.write.parquet(f"{staging}/empty")
-    for number, part in enumerate(parts):
-        files.move(spark, f"{staging}/{part}", f"{job.inbox}/{staging.rpartition('/')[2]}-{number}")
+    rows, part_of_row = use_all_cores(table, row_id), fold_of(row_id, n_parts)
+    for part in range(n_parts):
+        rows.where(part_of_row == part).write.parquet(job.inbox, mode="append")
         job.catch_up()
     return job.result()

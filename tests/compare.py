@@ -35,7 +35,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Floating-point numbers may differ by 1e-9; null and NaN stay distinct."""
-    actual, expected = (_in_order(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     for name in actual.column_names:
@@ -60,9 +60,9 @@ def modification_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Sort by the exact columns, then the floating-point ones, and last by the text of the lists."""
-    keys = {}
+    table, keys = rows.toArrow() if isinstance(rows, DataFrame) else rows, {}
     for field in sorted(table.schema, key=lambda f: (pa.types.is_list(f.type), pa.types.is_floating(f.type))):
         values = table[field.name]
         if pa.types.is_list(field.type):

@@ -59,8 +59,8 @@ def examples(n_rows: int, seed: int, first_id: int = 0) -> list[dict]:
     rows = []
     for number in range(first_id, first_id + n_rows):
         features = [float(rng.randrange(3)) for _ in range(11)] + [rng.random(), rng.random(), 0.1, 0.5]
-        risk = features[11] + 0.25 * (features[0] == 1) + rng.gauss(0, 0.08)
-        rows.append({"example_id": number, "customer_id": f"c{number}", "features": features, "target": int(risk > 0.8)})
+        target = int(features[11] + 0.25 * (features[0] == 1) + rng.gauss(0, 0.08) > 0.8)
+        rows.append({"example_id": number, "customer_id": f"c{number}", "features": features, "target": target})
     return rows
 
 

@@ -79,7 +79,8 @@ def test_vectors_equal_those_of_mllibs_own_stages(spark):
 
 
 def test_a_saved_transform_can_be_replaced_and_loaded(spark, tmp_path):
-    features = customers(spark, [(text, n, 1, 1) for n, text in enumerate(samples.AWKWARD_TEXT + samples.MULTILINE_TEXT)])
+    codes = samples.AWKWARD_TEXT + samples.MULTILINE_TEXT
+    features = customers(spark, [(code, n, 1, 1) for n, code in enumerate(codes)])
     with pytest.raises(FileNotFoundError):
         FeatureTransform.load(spark, str(tmp_path))
     FeatureTransform.fit(features.limit(2), ROLES).save(str(tmp_path))

@@ -128,7 +128,8 @@ def test_only_missing_and_half_written_models_are_trained(spark, vector_tables,
 
 
 def test_the_ensemble_votes_on_each_row_and_reports(spark, vector_tables, saved_voters, at, tmp_path):
-    votes = {row.example_id: row for row in ensemble(spark, vector_tables[1], *at("report"), saved_voters.folder).collect()}
+    rows = ensemble(spark, vector_tables[1], *at("report"), saved_voters.folder).collect()
+    votes = {row.example_id: row for row in rows}
     test = spark.read.parquet(vector_tables[1]).withColumn("features", array_to_vector("features"))
     for member in saved_voters.load_all(VOTING_FAMILIES):
         alone = dict(member.model.transform(test).select("example_id", "prediction").collect())
@@ -152,7 +153,8 @@ def test_the_ensemble_refuses_a_missing_model_or_another_width(spark, vector_tab
     shutil.copytree(saved_voters.folder, *at("models"), ignore=shutil.ignore_patterns("decision_tree_model"))
     with pytest.raises(FileNotFoundError, match="decision_tree"):
         ensemble(spark, vector_tables[1], *at("report", "models"))
-    spark.read.parquet(vector_tables[1]).selectExpr("features || features AS features", "target").write.parquet(*at("wide"))
+    doubled = spark.read.parquet(vector_tables[1]).selectExpr("features || features AS features", "target")
+    doubled.write.parquet(*at("wide"))
     with pytest.raises(ValueError, match="15 slots"):
         ensemble(spark, *at("wide", "report"), saved_voters.folder)
 

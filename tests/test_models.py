@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -28,8 +30,12 @@ def training(examples):
     return TrainingSet.of(examples)
 
 
-def test_the_grids_have_75_candidates_in_all():
-    assert [len(family.candidates()) for family in classifiers.FAMILIES] == [9, 6, 18, 9, 27, 6]
+def test_the_grid_table_lists_all_75_candidates_and_marks_those_with_too_few_bins(examples):
+    eleven_codes = examples.withColumn("features", F.expr("array(double(example_id % 11)) || features"))
+    rows = inspection.grid_table(eleven_codes, classifiers.FAMILIES).collect()
+    assert list(Counter(row.model for row in rows).values()) == [9, 6, 18, 9, 27, 6]
+    assert len(set(rows)) == 75
+    assert all(row.min_bins == 11 and row.usable == (row.bins != 10) for row in rows)
 
 
 def test_the_perceptron_is_sized_from_the_width():
@@ -65,7 +71,8 @@ def test_merged_copies_count_as_often_as_they_occur(examples):
     copies = examples.withColumn("copy", F.explode(F.expr("sequence(1, 3 + 4 * target)"))).drop("copy")
     merged, plain = TrainingSet.of(copies, merge_copies=True), TrainingSet.of(copies)
     assert merged.n_rows == 300
-    assert_same_rows(*(classifiers.score(examples, [fit(DECISION_TREE, rows, {"depth": 3})]) for rows in (merged, plain)))
+    trees = [fit(DECISION_TREE, rows, {"depth": 3}) for rows in (merged, plain)]
+    assert_same_rows(*(classifiers.score(examples, [tree]) for tree in trees))
     weighted, unweighted = (fit(LOGISTIC, rows, {"reg": 0.1}).model.coefficients.toArray() for rows in (merged, plain))
     assert weighted == pytest.approx(unweighted, abs=0.02)
     assert list(weighted[13:]) == [0, 0]
@@ -117,6 +124,14 @@ def test_a_model_folder_that_lost_a_part_is_not_saved(spark, saved_voters, tmp_p
         store.load(LOGISTIC)
 
 
+def test_a_model_saved_as_an_mllib_pipeline_is_reused(spark, training, tmp_path):
+    pipeline = Pipeline(stages=[DECISION_TREE.estimator(labelCol="target", maxDepth=2)])
+    pipeline.fit(training.rows).save(str(tmp_path / "DecisionTreeClassifier_model"))
+    store = ModelStore(spark, str(tmp_path))
+    assert store.has(DECISION_TREE)
+    assert store.load(DECISION_TREE).settings == {"depth": 2, "bins": 32}
+
+
 def test_the_parameter_table_marks_what_tuning_chooses(spark, saved_voters):
     rows = inspection.parameter_table(spark, [saved_voters.load(DECISION_TREE)]).collect()
     assert {row.parameter: row.value for row in rows if row.is_tuned} == {"maxDepth": "5", "maxBins": "32"}

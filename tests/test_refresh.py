@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.models.classifiers import RANDOM_FOREST, score_side_by_side
 from riskloom.models.store import ModelStore
@@ -94,9 +93,9 @@ def test_a_repeated_feature_refresh_still_equals_a_rebuild(spark, awkward_dir, t
 
 
 def test_only_touched_customers_are_rescored(spark, awkward_dir, tmp_path):
-    history, labels, feed = (table_path(awkward_dir, name) for name in ("statements", "customer_labels", "statement_feed"))
+    history, feed = table_path(awkward_dir, "statements"), table_path(awkward_dir, "statement_feed")
     models, table = str(tmp_path / "models"), refresh.customer_table(spark, str(tmp_path / "scores"))
-    refresh.store_scores(spark, history, labels, models, table.path)
+    refresh.store_scores(spark, history, table_path(awkward_dir, "customer_labels"), models, table.path)
     before = dict(table.read().select("customer_id", "score").collect())
     refresh.refresh_scores(spark, history, feed, models, table.path)
     after = table.read()
@@ -107,5 +106,5 @@ def test_only_touched_customers_are_rescored(spark, awkward_dir, tmp_path):
     store, rebuilt = ModelStore(spark, models), features.read()
     vectors = FeatureTransform.load(spark, store.transform_path).apply(rebuilt)
     expected = score_side_by_side(vectors, [store.load(RANDOM_FOREST)])
-    assert_same_rows(after.select("customer_id", "n_rows", "refreshed", F.col("score").alias("random_forest")), expected)
+    assert_same_rows(after.selectExpr("customer_id", "n_rows", "refreshed", "score AS random_forest"), expected)
     assert all(row.old_score == before.get(row.customer_id) for row in after.collect())

@@ -44,8 +44,9 @@ def test_a_salted_join_equals_a_plain_one(skewed, one_per_key, how):
     assert_same_rows(joins.salted_join(skewed, one_per_key, ["key"], how), skewed.join(one_per_key, "key", how))
 
 
-def test_a_salted_join_spreads_hot_and_null_keys(skewed, one_per_key):
-    joined = joins.salted_join(skewed, one_per_key, ["key"], "left", partitions=16)
+def test_a_salted_join_spreads_hot_and_null_keys(configure, skewed, one_per_key):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    joined = joins.salted_join(skewed, one_per_key, ["key"], "left")
     assert largest_share(joined, F.spark_partition_id()) < 2 / 16
 
 
@@ -75,8 +76,8 @@ def test_results_survive_tasks_that_die_halfway(spark):
     statements = samples.frame(spark, samples.narrow_portfolio(50)[0], samples.NARROW_TYPES).repartition(3)
     statements = statements.withColumn("target", F.expr("int(p_1 < 0.5)"))
     unreliable, roles = statements.mapInArrow(die_on_the_first_attempt, statements.schema), Roles.of(statements)
-    for job in (lambda rows: rollup.customer_features(rows, roles), lambda rows: split_with_exact_quota(rows, "statement_id")):
-        assert_same_rows(workspace.materialize(job(unreliable)), job(statements))
+    for operator, argument in [(rollup.customer_features, roles), (split_with_exact_quota, "statement_id")]:
+        assert_same_rows(workspace.materialize(operator(unreliable, argument)), operator(statements, argument))
 
 
 @pytest.mark.parametrize(
