@@ -67,8 +67,12 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _describe(job: Callable) -> str:
+    return inspect.getdoc(job).replace("``", "")
+
+
 def _add_command(commands: argparse.Action, name: str, job: Callable) -> argparse.ArgumentParser:
-    description = inspect.getdoc(job).replace("``", "")
+    description = _describe(job)
     parser = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
@@ -93,8 +97,9 @@ def build_parser() -> argparse.ArgumentParser:
         _add_command(commands, name, stream).add_argument(
             "--interval", help="keep running and look for files this often, as in '1 minute'"
         )
+    commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
-    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="overwrite this Parquet folder with the result instead of showing its head")
     return parser
@@ -120,6 +125,10 @@ def run(spark: SparkSession, command: str, **arguments: object) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and carry it out in a session of its own."""
     arguments = build_parser().parse_args(argv)
+    if arguments.command == "queries":
+        for name, query in available_queries().items():
+            print(f"{name:<28}{_describe(query).splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     with build_session(f"riskloom {arguments.command}") as spark:

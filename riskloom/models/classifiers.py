@@ -21,7 +21,7 @@ _MLLIB_PARAMS = {
     "depth": "maxDepth",
     "bins": "maxBins",
     "trees": "numTrees",
-    "rounds": "maxIter",
+    "stages": "maxIter",
     "step": "stepSize",
     "iterations": "maxIter",
     "tolerance": "tol",
@@ -71,7 +71,7 @@ BOOSTED_TREES = Family(
     "boosted_trees",
     mllib.GBTClassifier,
     mllib.GBTClassificationModel,
-    defaults={**_TREE_DEFAULTS, "rounds": 20, "step": 0.1},
+    defaults={**_TREE_DEFAULTS, "stages": 20, "step": 0.1},
     grid=_TREE_GRID,
 )
 LINEAR_SVM = Family(
@@ -196,13 +196,23 @@ def fit(
     return Classifier(family, family.estimator(labelCol="target", **params).fit(rows), chosen)
 
 
+def _of_fitted_width(features: Column, classifiers: Sequence[Classifier]) -> Column:
+    """The features, or an error for a vector of another width than the models', which trees would not notice."""
+    widths = {classifier.name: classifier.model.numFeatures for classifier in classifiers}
+    width, *others = set(widths.values())
+    if others:
+        raise ValueError(f"the models were fitted on vectors of different widths: {widths}")
+    complaint = F.format_string(f"the models take {width} slots, but a vector has %s", F.array_size(features))
+    return F.when(F.array_size(features) == width, features).otherwise(F.raise_error(complaint))
+
+
 def score_side_by_side(examples: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     """Replace the array ``features`` by one score column per classifier, named after it.
 
     A score is the chance of class 1, or the margin of a model that gives none. All models see a row in the same
     pass, so their results line up without a join or a shuffle.
     """
-    scored = examples.withColumn("features", array_to_vector("features"))
+    scored = examples.withColumn("features", array_to_vector(_of_fitted_width(F.col("features"), classifiers)))
     for classifier in classifiers:
         output = "probability" if classifier.family.gives_probability else "rawPrediction"
         score = vector_to_array(output)[1].alias(classifier.name)

@@ -51,6 +51,16 @@ def current_messages(feed: DataFrame) -> DataFrame:
     return newest_rows(feed, ["statement_id"], ["delivery_id"])
 
 
+def pending_changes(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The feed's current messages, without those for which the history's ``delivery_id`` is as new or newer."""
+    messages = current_messages(feed)
+    if "delivery_id" not in history.columns:
+        return messages
+    applied = history.where("delivery_id IS NOT NULL").selectExpr("statement_id", "delivery_id AS applied")
+    compared = messages.join(applied.hint("merge"), "statement_id", "left")
+    return compared.where("applied IS NULL OR applied < delivery_id").drop("applied")
+
+
 def codes_by_column(statements: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per statement and categorical column: ``column_name`` and the zero-filled ``code`` as text."""
     return (
@@ -68,10 +78,9 @@ def last_codes(statements: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def statements_of_new_customers(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The current feed statements of customers who have none in the history."""
-    messages = materialize(current_messages(feed).where("customer_id IS NOT NULL"))
-    known = history.select("customer_id").distinct()
-    new = materialize(messages.select("customer_id").distinct().join(known.hint("merge"), "customer_id", "left_anti"))
-    return lookup(messages, new, ["customer_id"], "left_semi")
+    senders, known = (table.select("customer_id").dropna().distinct() for table in (feed, history))
+    new = materialize(senders.join(known.hint("merge"), "customer_id", "left_anti"))
+    return lookup(current_messages(feed), new, ["customer_id"], "left_semi")
 
 
 def touched_customers(history: DataFrame, changes: DataFrame) -> DataFrame:

@@ -25,10 +25,11 @@ def tasks_for(n_cells: int, cells_per_launch: int) -> int:
 def use_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
     """Spread a Parquet scan that would keep few cores busy, before costly work on each row.
 
-    A row group cannot be split, so a table of a few files may be read by a single task. Finding out reads no
-    column. A table of many files, as every large one is, is left as it is.
+    A table with many splits, as every large one has, is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(scan.inputFiles()) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
-        return scan
-    return scan.repartition(cores, row_id)
+    n_busy = scan.select().rdd.getNumPartitions()
+    if cores / 2 <= n_busy <= 2 * cores:
+        # A row group is never divided, so some splits may be empty. Counting the others reads no column.
+        n_busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if n_busy >= cores / 2 else scan.repartition(cores, row_id)

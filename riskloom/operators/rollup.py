@@ -140,13 +140,3 @@ def to_named_columns(features: DataFrame, roles: Roles, types: Mapping[str, str]
     ]
     others = [quoted(name) for name in features.columns if name not in ("stats", "last_codes")]
     return features.selectExpr(*others, *stats, *codes)
-
-
-def from_named_columns(table: DataFrame, roles: Roles) -> DataFrame:
-    """The inverse of :func:`to_named_columns`."""
-    named = set(roles.slot_names)
-    return table.select(
-        *(name for name in table.columns if name not in named),
-        number_array(roles.stat_names).alias("stats"),
-        text_array(roles.last_code_names).alias("last_codes"),
-    )

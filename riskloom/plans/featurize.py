@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently, run_concurrently
 from riskloom.functions.draws import SEED, split_side
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.joins import sized
@@ -122,6 +122,10 @@ def featurize_by_customer(
     customers = materialize(labelled_customers(statements, read_parquet(spark, labels_path), roles))
     side = split_side("customer_id", seed)
     transform = FeatureTransform.fit(customers.where(side == "train"), roles)
-    transform.save(transform_path)
-    written = write_split(example_per_customer(transform.apply(customers)), side, train_vectors_path, test_vectors_path)
+    examples = example_per_customer(transform.apply(customers))
+    _, written = run_concurrently(
+        spark,
+        lambda: transform.save(transform_path),
+        lambda: write_split(examples, side, train_vectors_path, test_vectors_path),
+    )
     return written.select("customer_id", "split", "target", "features")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently, run_concurrently
 from riskloom.functions.draws import SAMPLE_SHARE, SEED, sample_side, split_side
 from riskloom.operators.labels import label_statements
 from riskloom.operators.splits import UNIT_KEYS
@@ -59,6 +59,9 @@ def prepare(
 
     key = UNIT_KEYS[unit]
     small_side = sample_side(key, seed, sample_share)
-    written = write_split(labelled, split_side(key, seed), train_path, test_path)
-    write_sample(labelled, small_side, train_small_path, test_small_path)
+    _, written = run_concurrently(
+        spark,
+        lambda: write_sample(labelled, small_side, train_small_path, test_small_path),
+        lambda: write_split(labelled, split_side(key, seed), train_path, test_path),
+    )
     return written.select("statement_id", "customer_id", "target", "split", small_side.alias("small_split"))

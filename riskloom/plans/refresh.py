@@ -1,6 +1,7 @@
 """Keeping the stored history, features and scores up to date with a feed of new and corrected statements.
 
 What each refresh writes grows with the feed, not with the stored table, and repeating one changes nothing.
+For each new feed, refresh the features and scores against the stored history first, and merge the feed last.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.models.classifiers import RANDOM_FOREST, Classifier, score_side_by_side
 from riskloom.models.store import ModelStore
 from riskloom.operators.encoding import FeatureTransform
-from riskloom.operators.history import current_messages, merged_history_of, touched_customers
+from riskloom.operators.history import merged_history_of, pending_changes, touched_customers
 from riskloom.operators.labels import label_customers
 from riskloom.operators.layout import use_all_cores
 from riskloom.operators.rollup import customer_features
@@ -32,6 +33,12 @@ def customer_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["customer_id"])
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The statements in a stored history, or in a plain Parquet table."""
+    table = history_table(spark, path)
+    return table.read() if table.version() >= 0 else read_statements(spark, path)
+
+
 def store_history(spark: SparkSession, statements_path: str, table_path: str) -> None:
     """Start a stored history from a table of statements."""
     statements = use_all_cores(read_statements(spark, statements_path), "statement_id")
@@ -41,22 +48,19 @@ def store_history(spark: SparkSession, statements_path: str, table_path: str) ->
 def merge_feed(spark: SparkSession, feed_path: str, table_path: str) -> None:
     """Merge a feed into the stored history. A message never replaces one that is as new or newer."""
     table = history_table(spark, table_path)
-    feed = read_parquet(spark, feed_path)
-    applied = table.read().where("delivery_id IS NOT NULL").selectExpr("statement_id", "delivery_id AS applied")
-    messages = current_messages(feed).join(applied.hint("merge"), "statement_id", "left")
-    table.upsert(messages.where("applied IS NULL OR applied < delivery_id").drop("applied", "received_at"))
+    table.upsert(pending_changes(table.read(), read_parquet(spark, feed_path)).drop("received_at"))
 
 
 def store_features(spark: SparkSession, statements_path: str, table_path: str) -> None:
     """Build the stored feature table from the whole history."""
-    statements = read_statements(spark, statements_path)
+    statements = read_history(spark, statements_path)
     features = customer_features(statements, Roles.of(statements))
     customer_table(spark, table_path).overwrite(features.withColumn("refreshed", F.lit(False)))
 
 
 def _recompute_touched(history: DataFrame, feed: DataFrame, roles: Roles) -> tuple[DataFrame, DataFrame]:
     """The customers that a feed touches, and the new features of those among them who still have statements."""
-    changes = materialize(current_messages(feed))
+    changes = materialize(pending_changes(history, feed))
     touched = materialize(touched_customers(history, changes))
     return touched, customer_features(merged_history_of(touched, history, changes), roles)
 
@@ -66,7 +70,7 @@ def refresh_features(spark: SparkSession, statements_path: str, feed_path: str,
 
     ``statements_path`` is the history before the feed. A customer left without statements is deleted.
     """
-    history = read_statements(spark, statements_path)
+    history = read_history(spark, statements_path)
     touched, features = _recompute_touched(history, read_parquet(spark, feed_path), Roles.of(history))
     customer_table(spark, table_path).upsert(features.withColumn("refreshed", F.lit(True)), delete=touched)
 
@@ -79,7 +83,7 @@ def store_scores(
     spark: SparkSession, statements_path: str, labels_path: str, model_path: str, table_path: str
 ) -> None:
     """Fit and save the transform and a random forest on the labelled customers, and store every customer's score."""
-    statements = read_statements(spark, statements_path)
+    statements = read_history(spark, statements_path)
     roles = Roles.of(statements)
     features = materialize(customer_features(statements, roles))
     labelled = materialize(label_customers(features, read_parquet(spark, labels_path)))
@@ -99,7 +103,7 @@ def refresh_scores(
     """
     store, table = ModelStore(spark, model_path), customer_table(spark, table_path)
     transform = FeatureTransform.load(spark, store.transform_path)
-    history, feed = read_statements(spark, statements_path), read_parquet(spark, feed_path)
+    history, feed = read_history(spark, statements_path), read_parquet(spark, feed_path)
     touched, features = _recompute_touched(history, feed, transform.roles)
     scores = _scores(features, transform, store.load(RANDOM_FOREST)).withColumn("refreshed", F.lit(True))
     old_scores = table.read().select("customer_id", "old_score").hint("merge")

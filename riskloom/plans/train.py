@@ -16,7 +16,6 @@ from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.tuning import SearchResult, tune
 from riskloom.operators.evaluation import quality, quality_with_area
-from riskloom.operators.profiles import vector_shape
 from riskloom.sources import reports
 from riskloom.sources.tables import read_examples
 from riskloom.sources.workspace import materialize
@@ -73,21 +72,10 @@ def load_or_train(
     return actions
 
 
-def require_width(examples: DataFrame, classifiers: Sequence[Classifier]) -> None:
-    """Refuse vectors of another width than a saved model was fitted on. Trees would score them silently."""
-    n_rows, width = vector_shape(examples)
-    for classifier in classifiers:
-        if n_rows and classifier.model.numFeatures != width:
-            raise ValueError(
-                f"the model {classifier.name} takes {classifier.model.numFeatures} slots, but the vectors have {width}"
-            )
-
-
 def evaluate_and_report(
     test: DataFrame, classifiers: Sequence[Classifier], report_path: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Score the test examples with all models in one pass, write the report, and give one row per model."""
-    require_width(test, classifiers)
     measured = quality_with_area(score(test.select("features", "target"), classifiers), ["model"])
     results = materialize(chosen_settings(test.sparkSession, classifiers).join(measured, "model", "left"))
     results = results.fillna(0, [*CONFUSION, *MEASURES])
@@ -136,7 +124,6 @@ def train_missing(
     """
     actions = load_or_train(read_examples(spark, train_path), families, ModelStore(spark, model_path))
     test = read_examples(spark, test_path).select("features", "target")
-    require_width(test, list(actions))
     trained = [classifier.name for classifier, action in actions.items() if action == "trained"]
     return (
         quality(score(test, list(actions)), ["model"])

@@ -38,7 +38,11 @@ def _raw_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confusion counts, accuracy, precision and recall of class 0, and weighted F1."""
+    """The scoreboard of the logged models.
+
+    One row per model, with its confusion counts, accuracy, precision and recall of class 0, and F1 weighted by
+    class size.
+    """
     return quality(logged_predictions(_log(spark, data_dir)), ["model"])
 
 
@@ -46,7 +50,7 @@ MODEL_METRICS_SQL = f"WITH {sql.PREDICTIONS} SELECT model, {sql.QUALITY} FROM pr
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 of both classes, so that each model's quality on defaulters is visible."""
+    """Each model's precision, recall and F1 per class. The headline figures hide how it does on the rarer one."""
     return quality_by_class(logged_predictions(_log(spark, data_dir)), ["model"])
 
 
@@ -63,7 +67,11 @@ FROM (SELECT *, unnest([0, 1]) AS class_label FROM predictions) GROUP BY model,
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's exact ROC area on its raw score and on its probability, which differ for trees."""
+    """How well each model ranks, as the exact ROC area.
+
+    It is given for the raw score and for the probability. A tree's raw score is a leaf's row count, which ranks
+    differently and usually worse.
+    """
     kinds = ["raw_score", "probability"]
     scores = logged_outcomes(_log(spark, data_dir), *kinds).unpivot(["model", "target"], kinds, "score_kind", "score")
     return roc.roc_area(scores, ["model", "score_kind"])
@@ -79,7 +87,10 @@ SELECT * FROM areas
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's full ROC curve: the hits and false alarms at every distinct score."""
+    """The trade-off between caught defaulters and false alarms, at every possible cut-off of every model.
+
+    One row per distinct raw score, counting the rows at or above it.
+    """
     return roc.roc_points(_raw_scores(spark, data_dir), ["model"])
 
 
@@ -90,12 +101,19 @@ SELECT model, threshold, tp, fp, tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's ROC curve in about a thousand points, with an area within 0.001 of the exact one."""
+    """ROC curves small enough to plot, however long the log is.
+
+    One row per model with both classes: at most 1,001 points of the true curve, and their area, which is within
+    0.001 of the exact one.
+    """
     return roc.thinned_roc(_raw_scores(spark, data_dir), ["model"])
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each model, the score cut-off with the greatest weighted F1, the measure that tuning uses."""
+    """Where to cut each model's raw score for the greatest weighted F1, and the confusion counts there.
+
+    Of equally good cut-offs the highest is given, which flags the fewest customers.
+    """
     return roc.best_cut_off(_raw_scores(spark, data_dir), ["model"])
 
 
@@ -107,7 +125,10 @@ QUALIFY threshold = max(threshold) OVER (PARTITION BY model)
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the text report that compares the logged models, and give each model's figures with its line."""
+    """The comparison of the logged models as a text report.
+
+    Writes one line per model to a new report folder, and gives each line beside its figures.
+    """
     scores = logged_predictions(_log(spark, data_dir), "raw_score").withColumnRenamed("raw_score", "score")
     results = quality_with_area(scores, ["model"]).select("model", *MEASURES, "auc")
     results = materialize(results.withColumn("line", reports.metrics_line(results.columns)))

@@ -20,7 +20,11 @@ def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with null and NaN set to 0 in every numeric feature column."""
+    """The history as the features see it, with 0 for every missing number.
+
+    Whole-number codes are filled too, so a missing code merges with the code 0. Text, ids and dates keep their
+    nulls.
+    """
     statements, roles = _history(spark, data_dir)
     return history.packed(history.fill_missing(statements, roles.columns))
 
@@ -31,7 +35,10 @@ SELECT statement_id, customer_id, s_2, {sql.FILLED_MEASURES} AS measures, {sql.F
 
 
 def latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's most recent statement, the snapshot behind all last-value features."""
+    """Every customer's current position: the one statement with the greatest date, then the greatest id.
+
+    Its values are given as they are. A gap is never filled from an earlier statement.
+    """
     return history.latest_statements(history.packed(read_table(spark, data_dir, "statements")))
 
 
@@ -42,7 +49,10 @@ QUALIFY row_number() OVER (PARTITION BY customer_id {sql.NEWEST_FIRST}) = 1
 
 
 def rollup_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation, minimum, maximum and last value of every measure per customer. Missing values count as 0."""
+    """The five features of every measure, in one row per customer and measure.
+
+    They are the mean, sample deviation, minimum, maximum and last value, with missing values counted as 0.
+    """
     statements, roles = _history(spark, data_dir)
     return rollup.measure_statistics(statements, roles.continuous).drop("n_observed", "n_missing")
 
@@ -55,7 +65,11 @@ FROM measure_stats
 
 
 def rollup_without_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same statistics from observed values only, so that missing ones do not pull them towards zero."""
+    """The measures' features from the values that were actually reported, for comparison with the filled ones.
+
+    One row per customer and measure, with how many values were there and missing. A statistic is null without
+    enough values.
+    """
     statements, roles = _history(spark, data_dir)
     return rollup.measure_statistics(statements, roles.continuous, fill=False)
 
@@ -75,7 +89,10 @@ GROUP BY ALL
 
 
 def rollup_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, last code and number of distinct codes of every categorical column per customer."""
+    """The three features of every categorical column, in one row per customer and column.
+
+    They are the number of filled values, the code on the last statement and the exact number of different codes.
+    """
     statements, roles = _history(spark, data_dir)
     return rollup.code_statistics(statements, roles.categorical)
 
@@ -87,7 +104,11 @@ SELECT customer_id, {sql.CODE_NAMES}[i] AS column_name, n_values, last_code, n_u
 
 
 def entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one row per labelled customer with a named column for each unscaled feature, and give it packed."""
+    """The customer feature table: every labelled customer's unscaled features and target.
+
+    It is written with one named column per feature, for analysts. The result has the same values in the arrays
+    ``stats`` and ``last_codes``.
+    """
     statements, roles = _history(spark, data_dir)
     customers = labelled_customers(statements, read_table(spark, data_dir, "customer_labels"), roles)
     customers = materialize(customers.select("customer_id", "stats", "last_codes", "target"))
@@ -103,7 +124,11 @@ SELECT customer_id, stats, last_codes, target FROM features JOIN labels USING (c
 
 
 def category_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save each categorical column's dictionary from the customers' last codes, most frequent first."""
+    """The dictionaries that turn codes into indexes, learned from the history and saved.
+
+    A code counts once for each customer whose last statement has it. The most common gets index 0, and ties go by
+    the text.
+    """
     statements, roles = _history(spark, data_dir)
     dictionaries = encoding.fit_dictionaries(history.last_codes(statements, roles.categorical))
     return write_parquet(dictionaries, new_folder(spark, "category_index_fit"))
@@ -116,7 +141,11 @@ SELECT {sql.CODE_NAMES}[i] AS column_name, last_code AS code, n_customers, code_
 
 
 def category_index_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the last codes of the feed's customers with dictionaries learned on the history."""
+    """How the history's dictionaries encode the customers in the feed.
+
+    One row per customer and categorical column, for the code on their last current message. A code that is null or
+    not ``known`` gets the first unused index.
+    """
     statements, roles = _history(spark, data_dir)
     dictionaries = encoding.fit_dictionaries(history.last_codes(statements, roles.categorical))
     messages = history.current_messages(read_table(spark, data_dir, "statement_feed"))
@@ -132,7 +161,10 @@ FROM indexed WHERE split = 'feed'
 
 
 def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save the range of every scaled feature, with its name and its slot in the model vector."""
+    """The ranges that min-max scaling uses, learned from all customers and saved.
+
+    One row per numeric feature, with the ``slot`` that it has in the model vector.
+    """
     statements, roles = _history(spark, data_dir)
     ranges = encoding.fit_ranges(rollup.customer_features(statements, roles), roles)
     return write_parquet(ranges, new_folder(spark, "minmax_fit"))
@@ -145,7 +177,11 @@ SELECT {sql.STAT_NAMES}[i] AS feature, (i - 1 + {len(CATEGORICAL)})::INTEGER AS
 
 
 def saved_transform_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the transform on the history, then build the feed's new customers' vectors from the files."""
+    """Model vectors for customers who first appear in the feed.
+
+    The transform is fitted on the history, saved, and read back, so newcomers are encoded exactly as at training
+    time and never influence it.
+    """
     statements, roles = _history(spark, data_dir)
     path = new_folder(spark, "saved_transform_apply")
     FeatureTransform.fit(materialize(rollup.customer_features(statements, roles)), roles).save(path)
@@ -164,7 +200,10 @@ SELECT customer_id, features FROM vectors WHERE split = 'new'
 
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the numeric customer features by how well each alone separates defaulters from the rest."""
+    """A first look at which features carry signal: the exact ROC area of each one used as a score.
+
+    Areas far below 0.5 are as telling as those far above, so ``feature_rank`` goes by the distance from 0.5.
+    """
     statements, roles = _history(spark, data_dir)
     customers = labelled_customers(statements, read_table(spark, data_dir, "customer_labels"), roles)
     return rank_features_by_auc(customers, roles)

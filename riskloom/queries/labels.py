@@ -26,7 +26,11 @@ def _labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's label status, to find conflicting, invalid, missing and unused labels before the join."""
+    """Why each customer does or does not end up with a label.
+
+    One row per id in the history or the labels, with null ids pooled. ``status`` is ``ok``, or else ``no_id``,
+    ``unlabelled``, ``invalid``, ``conflict`` or ``no_history``.
+    """
     return audit_labels(*_history_and_labels(spark, data_dir))
 
 
@@ -47,7 +51,10 @@ FROM history FULL JOIN given ON history.customer_id IS NOT DISTINCT FROM given.c
 
 
 def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the customer's label on every statement, and store the result so that each class can be read alone."""
+    """The statements of labelled customers with their ``target``, stored in one partition per class.
+
+    No value is changed, and a label that is listed twice does not double a statement.
+    """
     labelled = _labelled_history(spark, data_dir)
     return packed(write_parquet(labelled, new_folder(spark, "label_join"), partition_by=["target"]), after=["target"])
 
@@ -56,7 +63,11 @@ LABEL_JOIN_SQL = f"WITH {sql.LABELS} SELECT {sql.PACKED}, target FROM statements
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and customers of each class per month, and how much history the label join would lose."""
+    """The share of defaulters in the history, month by month.
+
+    One row per month and target. A null target stands for the statements that have no usable label and would drop
+    out of training.
+    """
     return monthly_class_balance(*_history_and_labels(spark, data_dir))
 
 
@@ -71,7 +82,11 @@ SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY statement_month) AS row_share
 
 
 def split_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write train and test statements with no history on both sides, and give each customer's side."""
+    """An 80/20 split that keeps every customer's statements together.
+
+    Writes both sides and gives one row per labelled customer. The side is a hash of the id alone, so it stays the
+    same as the history grows and can be recomputed outside Spark.
+    """
     out = new_folder(spark, "split_by_customer")
     labelled = _labelled_history(spark, data_dir)
     written = write_split(labelled, split_side("customer_id"), f"{out}/train", f"{out}/test")
@@ -87,7 +102,10 @@ FROM statements JOIN labels USING (customer_id) GROUP BY ALL
 
 
 def split_exact_quota(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled statements at random, with exactly 80% of each class in train."""
+    """A random split of the labelled statements whose class sizes are exact, not just expected.
+
+    Four fifths of each class, rounded down, are train. The draw does not depend on the order or layout of the rows.
+    """
     statements, labels = _history_and_labels(spark, data_dir)
     labelled = label_statements(statements.select("statement_id", "customer_id"), labels)
     return split_with_exact_quota(labelled.drop("customer_id"), "statement_id")
@@ -103,7 +121,11 @@ FROM statements JOIN labels USING (customer_id)
 
 
 def sample_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a development sample of 1% of the labelled customers, with their whole histories, divided 80/20."""
+    """A small development set in which histories stay whole.
+
+    About 1% of the labelled customers are drawn and divided 80/20. Writes one CSV file per side and gives one row
+    per sampled statement.
+    """
     out = new_folder(spark, "sample_customer_histories")
     statements, labels = _history_and_labels(spark, data_dir)
     side = sample_side("customer_id")
@@ -122,7 +144,11 @@ WHERE ('0x' || md5('sample:2024:' || customer_id)[:8])::BIGINT < 0.01 * 42949672
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's fold for 2-fold and 3-fold cross-validation. A customer's rows share a fold."""
+    """The cross-validation fold of every training row, for ``k`` of 2 and 3.
+
+    These are the folds that tuning uses. They are drawn per customer, so that a vector is never validated against
+    its own copy.
+    """
     examples = read_table(spark, data_dir, "train_vectors")
     plans = examples.select("example_id", F.explode(F.lit([2, 3])).alias("k"), "customer_id", "target")
     return plans.withColumn("fold", fold_of("customer_id", F.col("k")))

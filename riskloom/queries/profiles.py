@@ -18,7 +18,10 @@ _NUMERIC = [name for name in CONTINUOUS + CATEGORICAL if name not in TEXT_CATEGO
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature column's role and range, and how many values filling with zeros would invent."""
+    """Gaps and ranges of the feature columns, to judge what filling with zeros does to each.
+
+    One row per column, over all statements. The range and mean leave out null and NaN, and are null for text.
+    """
     statements = read_table(spark, data_dir, "statements")
     return profiles.profile_columns(statements, Roles.of(statements))
 
@@ -38,19 +41,31 @@ GROUP BY column_name
 
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each history column has, and whether a tree's default bins cover them."""
+    """Roughly how many different values each history column holds, to tell codes from measures.
+
+    ``n_values`` is exact and ``n_distinct`` is within a few percent. ``few_values`` says that a tree's default bins
+    could hold them all.
+    """
     counts = profiles.estimate_cardinalities(read_table(spark, data_dir, "statements"))
     return counts.withColumn("few_values", F.col("n_distinct") < DECISION_TREE.defaults["bins"])
 
 
 def column_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of every measure, to show where outliers would squeeze min-max scaling."""
+    """The quartiles and the 1% tails of every measure, to find those whose range a few outliers set.
+
+    One row per measure and level, without null and NaN. The estimate is a real value whose rank is within 0.1% of
+    the level.
+    """
     statements = read_table(spark, data_dir, "statements")
     return profiles.estimate_quantiles(statements, Roles.of(statements).continuous, QUANTILE_LEVELS)
 
 
 def statement_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with several statements on one date, where last-value features depend on the tie-break."""
+    """Dates on which a customer has more than one statement.
+
+    ``n_versions`` counts how many of them differ in any feature, and ``winning_id`` is the one that counts as
+    later. ``affects_last`` marks the cases in which that choice changes the customer's last values.
+    """
     return date_conflicts(read_table(spark, data_dir, "statements"))
 
 
@@ -64,7 +79,11 @@ GROUP BY customer_id, s_2 HAVING count(*) > 1
 
 
 def vector_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range of every slot in both vector tables, and how many test values lie outside the training range."""
+    """A check of the two vector tables, slot by slot, before models are fitted on them.
+
+    ``n_outside`` counts test values beyond anything seen in training. Fails if the vectors are not all of one
+    length.
+    """
     train, test = read_table(spark, data_dir, "train_vectors"), read_table(spark, data_dir, "test_vectors")
     return profiles.profile_slots(train, test)
 

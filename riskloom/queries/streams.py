@@ -77,7 +77,7 @@ WITH {sql.roll_up("statements")} SELECT customer_id, n_rows, stats, last_codes F
 
 
 def stream_unseen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the feed for category codes that the history's dictionaries lack, a sign that models need refitting."""
+    """Stream the feed past the history's dictionaries, and give how often and since when each unknown code came."""
     return _backfill(spark, data_dir, "statement_feed", UnseenCodes, table_path(data_dir, "statements"))
 
 

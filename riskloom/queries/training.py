@@ -38,7 +38,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFr
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test vectors with 20 rounds of gradient-boosted trees of depth 5."""
+    """Score the test vectors with 20 gradient-boosted trees of depth 5."""
     return _fit_and_score(spark, data_dir, BOOSTED_TREES).select(*_SCORED)
 
 
@@ -68,7 +68,11 @@ def train_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_models_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save all six classifiers, load them again, and write the test scores of both copies side by side."""
+    """Test scores from all six classifiers, as loaded from their saved folders.
+
+    One row per model and test row, also written as Parquet. ``fresh_score`` is from the model before saving, and
+    should equal ``score``.
+    """
     out = new_folder(spark, "saved_models_batch_score")
     store = ModelStore(spark, f"{out}/models")
     fresh = fit_and_save(read_table(spark, data_dir, "train_vectors"), FAMILIES, store)
@@ -79,25 +83,39 @@ def saved_models_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converged logistic weights and objective at every penalty of the tuning grid."""
+    """How the logistic weights shrink and vanish under each penalty of the tuning grid.
+
+    One converged fit per penalty, with weights on the slots' own scale and the penalised loss that they reach.
+    """
     return inspection.penalty_path(LOGISTIC, TrainingSet.of(read_table(spark, data_dir, "train_vectors")))
 
 
 def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converged separating weights and objective at both penalties of the tuning grid."""
+    """The separating plane of the linear support vector machine under each penalty of the tuning grid.
+
+    One converged fit per penalty, with weights on the slots' own scale and the penalised hinge loss that they
+    reach.
+    """
     training = TrainingSet.of(read_table(spark, data_dir, "train_vectors"))
     return inspection.penalty_path(LINEAR_SVM, training).drop("l1_share")
 
 
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fitted decision tree as a table of rules with class counts, for review outside the model folder."""
+    """The standard decision tree in a form that a credit analyst can read.
+
+    One row per node, with its test and how many training rows of each class reach it. Node ``i`` has the children
+    ``2i`` and ``2i + 1``.
+    """
     store = ModelStore(spark, new_folder(spark, "decision_tree_rules"))
     fit_and_save(read_table(spark, data_dir, "train_vectors"), [DECISION_TREE], store)
     return inspection.tree_rules(store)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the named customer features a random forest relies on."""
+    """What drives a random forest fitted on all labelled customers.
+
+    One row per named feature. The importances are shares of the impurity that the splits remove, and add up to 1.
+    """
     statements, labels = read_table(spark, data_dir, "statements"), read_table(spark, data_dir, "customer_labels")
     roles = Roles.of(statements)
     return studies.forest_importances(labelled_customers(statements, labels, roles), roles)
@@ -117,41 +135,57 @@ def _tune(spark: SparkSession, data_dir: str, families: Sequence[Family], n_fold
 
 
 def tune_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the logistic and support-vector grids, save the winners, and show every candidate's score."""
+    """The 2-fold weighted F1 of every logistic and support-vector candidate. The winners are saved."""
     shown = "model", "iterations", "reg", "zeroifnull(l1_share) AS l1_share"
     return _tune(spark, data_dir, [LINEAR_SVM, LOGISTIC], 2, *shown)
 
 
 def tune_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the three tree grids, save the winners, and show every candidate's score."""
-    trees = f"coalesce(trees, IF(model = '{BOOSTED_TREES.name}', {BOOSTED_TREES.defaults['rounds']}, 1)) AS trees"
+    """The 2-fold weighted F1 of every tree, boosting and forest candidate. The winners are saved.
+
+    A candidate with too few bins for some category slot is found before fitting, and left out.
+    """
+    trees = f"coalesce(trees, IF(model = '{BOOSTED_TREES.name}', {BOOSTED_TREES.defaults['stages']}, 1)) AS trees"
     return _tune(spark, data_dir, [BOOSTED_TREES, RANDOM_FOREST, DECISION_TREE], 2, "model", "depth", "bins", trees)
 
 
 def tune_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the perceptron's grid on three folds, save the winner, and show every candidate's score."""
+    """The 3-fold weighted F1 of every perceptron candidate. The winner is saved."""
     return _tune(spark, data_dir, [PERCEPTRON], 3, "iterations", "block_size")
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune and save the five voting classifiers, and list every parameter of each as saved."""
+    """The full configuration of the five tuned classifiers, read back from their saved folders.
+
+    One row per model and MLlib parameter. ``is_tuned`` marks those that the search chose.
+    """
     store = ModelStore(spark, new_folder(spark, "best_params"))
     tune_and_save(read_table(spark, data_dir, "train_vectors"), VOTING_FAMILIES, store, n_folds=2)
     return inspection.parameter_table(spark, store.load_all(VOTING_FAMILIES))
 
 
 def ensemble_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the five-model vote: every training row is judged by models that never saw its customer."""
+    """Honest votes on the training rows themselves, for judging the ensemble without the test set.
+
+    Customers are divided into three folds, and each row is voted on by five models fitted on the other two.
+    """
     return studies.vote_out_of_fold(read_table(spark, data_dir, "train_vectors"), n_folds=3).drop("vote_mean")
 
 
 def split_unit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much splitting by row flatters test quality, next to splitting by customer."""
+    """The price of leakage: one forest's test quality after a split by row, and after a split by customer.
+
+    ``n_both`` counts the customers that the split puts on both sides.
+    """
     statements, labels = read_table(spark, data_dir, "statements"), read_table(spark, data_dir, "customer_labels")
     return studies.compare_split_units(statements, labels)
 
 
 def sample_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a development sample costs in quality, from training on 1%, 10% and all of the training rows."""
+    """A learning curve that says whether the 1% sample is enough to develop on.
+
+    Logistic regression and a forest are fitted on nested samples of 1%, 10% and 100% of each class, and judged on
+    all test rows.
+    """
     train, test = read_table(spark, data_dir, "train_vectors"), read_table(spark, data_dir, "test_vectors")
     return studies.compare_sample_sizes(train, test, [LOGISTIC, RANDOM_FOREST], percents=[1, 10, 100])

@@ -23,7 +23,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_align(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five voters' predictions side by side per customer, showing where votes are missing."""
+    """The ballot sheet: one row per customer and one column per voter, null where a model has not voted."""
     votes = voting.latest_votes(_log(spark, data_dir))
     return votes.select("customer_id", *VOTERS, voting.votes_cast().alias("n_votes"))
 
@@ -37,7 +37,7 @@ FROM votes GROUP BY customer_id
 
 
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decision, by unweighted majority, for every customer on whom all five models have voted."""
+    """The ensemble's decision on every customer who has all five votes: default if at least three say so."""
     decisions = voting.with_majority(voting.latest_votes(_log(spark, data_dir)))
     return decisions.where("vote_mean IS NOT NULL").select("customer_id", "vote_mean", "prediction")
 
@@ -50,7 +50,11 @@ FROM votes GROUP BY customer_id HAVING count(*) = 5
 
 
 def ensemble_vs_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of the majority vote beside that of its five members, on the same customers."""
+    """Whether voting pays: the measures of the ensemble and of each voter.
+
+    All are judged on the customers who have five votes and one known outcome. ``n_overruled`` counts those on whom
+    a voter was in the minority.
+    """
     return voting.compare_with_members(voting.vote_patterns(_log(spark, data_dir)))
 
 
@@ -66,7 +70,10 @@ FROM decisions GROUP BY model
 
 
 def committee_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of every subset's vote, to see whether a smaller ensemble would do as well."""
+    """Whether some voters could be retired: the measures of all 31 committees that the five can form.
+
+    A committee flags a customer only with a strict majority.
+    """
     return voting.rate_committees(voting.vote_patterns(_log(spark, data_dir))).drop("precision_0", "recall_0")
 
 
@@ -84,7 +91,11 @@ FROM decisions GROUP BY committee, n_members
 
 
 def vote_count_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default rate at each number of votes, and what demanding more or fewer votes would catch."""
+    """How risk rises with the number of votes, for choosing a stricter or looser rule than three of five.
+
+    One row for each count from 0 to 5: the default rate at that count, and the precision and recall of flagging
+    from it upwards.
+    """
     return voting.outcomes_by_vote_count(voting.vote_patterns(_log(spark, data_dir)))
 
 
@@ -101,7 +112,10 @@ FROM range(6) AS counts(n) LEFT JOIN customers ON n_for >= n GROUP BY n
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each two models agree and err together, which decides whether voting can help."""
+    """How alike the logged models are. Models that make the same mistakes add little to a vote.
+
+    One row per pair, over the customers that both have scored.
+    """
     return voting.pairwise_agreement(_log(spark, data_dir))
 
 

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
         writer = self.writer(reader.schema(ddl(self.types)).parquet(self.inbox))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.out}/_checkpoint").start()
 
     def catch_up(self) -> None:
@@ -60,13 +60,14 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep stream state in RocksDB unless the session has chosen otherwise.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Keep stream state in RocksDB, with one partition per core, unless the session has chosen otherwise.
 
     No row is ever too late for these jobs, so their state grows with the keys seen and must not live on the heap.
     A stream copies the settings when it starts, so they are put back straight after.
     """
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -68,7 +68,7 @@ def quick_families() -> tuple[Family, ...]:
     """The six families with very small grids, for tests of what a job does rather than how well it learns."""
     grids = {"depth": (1, 3), "bins": (8,), "trees": (3, 20), "iterations": (15,), "reg": (0.1, 0.01)}
     grids |= {"l1_share": (0.5,), "block_size": (64, 128)}
-    shorter = {"rounds": 2, "iterations": 15}
+    shorter = {"stages": 2, "iterations": 15}
     return tuple(
         replace(
             family,

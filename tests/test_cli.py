@@ -21,6 +21,12 @@ def test_every_command_has_help(command, capsys):
     assert capsys.readouterr().out.startswith("usage: riskloom")
 
 
+def test_the_queries_are_listed_with_what_they_answer(capsys):
+    cli.main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == cli.available_queries().keys()
+
+
 def test_options_get_the_types_of_their_defaults():
     parsed = cli.build_parser().parse_args("prepare a b c d e f --seed 7 --sample-share 0.5 --multiline".split())
     assert (parsed.test_small_path, parsed.seed, parsed.sample_share) == ("f", 7, 0.5)

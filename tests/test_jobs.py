@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.functions import array_to_vector
 
 from riskloom.functions.draws import every_fifth_statement
@@ -155,7 +156,7 @@ def test_the_ensemble_refuses_a_missing_model_or_another_width(spark, vector_tab
         ensemble(spark, vector_tables[1], *at("report", "models"))
     doubled = spark.read.parquet(vector_tables[1]).selectExpr("features || features AS features", "target")
     doubled.write.parquet(*at("wide"))
-    with pytest.raises(ValueError, match="15 slots"):
+    with pytest.raises(SparkRuntimeException, match="take 15 slots, but a vector has 30"):
         ensemble(spark, *at("wide", "report"), saved_voters.folder)
 
 

@@ -11,7 +11,7 @@ from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.upsert import KeyedTable
 from riskloom.plans import refresh
 from riskloom.queries.refresh import FEATURES_REFRESH_SQL
-from riskloom.sources.tables import small_table, table_path
+from riskloom.sources.tables import read_table, small_table, table_path
 from tests import samples
 from tests.compare import assert_same_rows, run_sql
 
@@ -92,6 +92,19 @@ def test_a_repeated_feature_refresh_still_equals_a_rebuild(spark, awkward_dir, t
     assert stored.where("customer_id = 'moved away'").isEmpty()
 
 
+def test_features_follow_the_stored_history_through_feeds_that_come_out_of_order(spark, awkward_dir, tmp_path):
+    history, features = str(tmp_path / "history"), str(tmp_path / "features")
+    refresh.store_history(spark, table_path(awkward_dir, "statements"), history)
+    refresh.store_features(spark, history, features)
+    for name, condition in [("newer", "delivery_id >= 25"), ("older", "delivery_id < 25")]:
+        feed = str(tmp_path / name)
+        read_table(spark, awkward_dir, "statement_feed").where(condition).write.parquet(feed)
+        refresh.refresh_features(spark, history, feed, features)
+        refresh.merge_feed(spark, feed, history)
+    rebuilt = run_sql(FEATURES_REFRESH_SQL, awkward_dir)
+    assert_same_rows(refresh.customer_table(spark, features).read().select(*rebuilt.column_names), rebuilt)
+
+
 def test_only_touched_customers_are_rescored(spark, awkward_dir, tmp_path):
     history, feed = table_path(awkward_dir, "statements"), table_path(awkward_dir, "statement_feed")
     models, table = str(tmp_path / "models"), refresh.customer_table(spark, str(tmp_path / "scores"))
