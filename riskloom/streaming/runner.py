@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,18 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.operators.layout import shuffle_partitions
 from riskloom.operators.upsert import KeyedTable
 from riskloom.schema import ddl
+from riskloom.session import temporary_settings
 
 # A backlog is worked off in batches of this size, so that a failure costs one batch and not the whole backlog.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# The session setting for the number of state partitions, which is fixed when a stream first starts.
+STATE_PARTITIONS_SETTING = "spark.riskloom.statePartitions"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings when it starts. They are changed just for that, one stream at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -51,7 +59,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
         writer = self.writer(reader.schema(ddl(self.types)).parquet(self.inbox))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_defaults(self.spark):
+        with _starting, temporary_settings(self.spark, _state_settings(self.spark)):
             return writer.option("checkpointLocation", f"{self.out}/_checkpoint").start()
 
     def catch_up(self) -> None:
@@ -59,22 +67,18 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep stream state in RocksDB, with one partition per core, unless the session has chosen otherwise.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Where a stream keeps its state, and in how many partitions.
 
-    No row is ever too late for these jobs, so their state grows with the keys seen and must not live on the heap.
-    A stream copies the settings when it starts, so they are put back straight after.
+    No row is ever too late for these jobs, so their state grows with the keys seen and goes to RocksDB unless the
+    session has chosen a store. Every partition is committed in every batch and none is ever coalesced, so the
+    number that suits batch jobs is cut down to one per core, if the cluster has a fixed number of them.
     """
-    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    partitions = shuffle_partitions(spark)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return settings | {"spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, str(partitions))}
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import replace
 
 import pytest
@@ -13,7 +14,7 @@ from riskloom.models.classifiers import FAMILIES, Family
 from riskloom.models.store import ModelStore
 from riskloom.plans.train import fit_and_save
 from riskloom.schema import EXAMPLE_TYPES
-from riskloom.session import build_session
+from riskloom.session import build_session, temporary_settings
 from tests import samples
 
 
@@ -35,32 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    earlier = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture
 def as_at_scale(configure: Callable[[dict[str, str]], None]) -> None:
-    """Make small tables take the paths of large ones: no broadcasts, many partitions and tiny Arrow batches."""
-    configure(
-        {
-            "spark.riskloom.maxBroadcastBytes": "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        }
-    )
+    configure(samples.AS_AT_SCALE)
 
 
 @pytest.fixture(scope="session")

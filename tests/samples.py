@@ -22,6 +22,14 @@ NAN = float("nan")
 AWKWARD_TEXT = ["N", "n", " N", "N ", "É", "É", 'W, "held"', '"', "a\\b\\", "#1", "\U0001f4b3", "ｎ"]
 MULTILINE_TEXT = ["two\nlines", "carriage\rreturn", "both\r\n", ""]
 
+# Makes small tables take the paths of large ones: no broadcasts, many partitions and tiny Arrow batches.
+AS_AT_SCALE = {
+    "spark.riskloom.maxBroadcastBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
