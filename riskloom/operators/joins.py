@@ -18,7 +18,7 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _WORD_BYTES = 8
 
-# A key is split once it would fill more than this fraction of an average partition.
+# Pieces reach their tasks by hash, so each is only a fraction of an average partition.
 _PIECES_PER_PARTITION = 8
 
 
@@ -55,8 +55,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is cut into as many pieces as its size calls for.
 
-    Only the hot keys' rows of ``table`` are copied, once per piece. A row's piece is a hash of its scalar id
-    and text columns, so a retried task sends it to the same place.
+    Only the hot keys' rows of ``table`` are copied, once per piece. A row's piece is a hash of its ids, codes
+    and dates, so a retried task sends it to the same place.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     hot = _hot_keys(rows, keys, partitions * _PIECES_PER_PARTITION)
@@ -65,7 +65,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         joined = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")
         return joined.drop("_key").fillna(1, "_pieces")
 
-    identity = [name for name, kind in rows.dtypes if kind in ("bigint", "string")]
+    identity = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string", "date")]
     left = with_piece_count(rows).withColumn("_piece", F.pmod(F.xxhash64(*identity), F.col("_pieces")))
     right = with_piece_count(table).withColumn("_piece", F.explode(F.expr("sequence(0L, _pieces - 1)")))
     on = [*keys, "_piece"]

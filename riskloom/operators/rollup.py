@@ -40,16 +40,18 @@ def customer_features(statements: DataFrame, roles: Roles, carry: Sequence[str]
     return _fold_by_customer(_pieces(statements, roles, carry), [*FEATURE_COLUMNS, *carry], fill=True)
 
 
-def customer_summaries(
-    statements: DataFrame, roles: Roles, *, fill: bool = True, earlier: DataFrame | None = None
-) -> DataFrame:
+def customer_summaries(statements: DataFrame, roles: Roles, earlier: DataFrame | None = None) -> DataFrame:
     """Like :func:`customer_features`, with the state needed to add more statements later.
 
-    ``earlier`` holds such summaries of other statements, to be extended by these. Without ``fill``, missing
-    measures are left out of the statistics, and ``n_observed`` counts the others.
+    ``earlier`` holds such summaries of other statements, to be extended by these.
     """
     pieces = _pieces(statements, roles)
-    return _fold_by_customer(pieces, pieces.columns, fill=fill, earlier=earlier)
+    return _fold_by_customer(pieces, pieces.columns, fill=True, earlier=earlier)
+
+
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """The customer features of a whole history, from the summaries of its parts."""
+    return _fold_partitions(parts.repartition("customer_id"), FEATURE_COLUMNS, fill=True)
 
 
 def _pieces(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> DataFrame:
@@ -71,13 +73,13 @@ def _pieces(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> D
 def _fold_by_customer(
     pieces: DataFrame, columns: Sequence[str], *, fill: bool, earlier: DataFrame | None = None
 ) -> DataFrame:
-    partial = _fold_partitions(pieces, pieces.columns, fill, _MIN_RUN_BEFORE_SHUFFLE)
+    partial = _fold_partitions(pieces, pieces.columns, fill=fill, min_run=_MIN_RUN_BEFORE_SHUFFLE)
     if earlier is not None:
         partial = partial.unionByName(earlier)
-    return _fold_partitions(partial.repartition("customer_id"), columns, fill, 1)
+    return _fold_partitions(partial.repartition("customer_id"), columns, fill=fill)
 
 
-def _fold_partitions(pieces: DataFrame, columns: Sequence[str], fill: bool, min_run: int) -> DataFrame:
+def _fold_partitions(pieces: DataFrame, columns: Sequence[str], *, fill: bool, min_run: int = 1) -> DataFrame:
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in summaries.fold_sorted(batches, fill, min_run):
             yield batch.select(columns)
