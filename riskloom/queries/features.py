@@ -172,7 +172,8 @@ def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MINMAX_FIT_SQL = f"""
 WITH {sql.roll_up("statements")}, {sql.encode()}
-SELECT {sql.STAT_NAMES}[i] AS feature, (i - 1 + {len(CATEGORICAL)})::INTEGER AS slot, min_value, max_value FROM ranges
+SELECT feature, (i - 1 + {len(CATEGORICAL)})::INTEGER AS slot, min_value, max_value
+FROM unnest({sql.STAT_NAMES}) WITH ORDINALITY AS names(feature, i) LEFT JOIN ranges USING (i)
 """
 
 

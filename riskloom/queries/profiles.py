@@ -27,15 +27,20 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_PROFILE_SQL = f"""
+WITH numbers AS (
+    SELECT statement_id, unnest({sql.text_list(_NUMERIC)}) AS column_name, unnest([{", ".join(_NUMERIC)}]) AS x
+    FROM statements
+), texts AS (
+    SELECT statement_id, unnest(['d_63', 'd_64']) AS column_name, unnest([d_63, d_64]) AS text FROM statements
+)
 SELECT column_name, if(column_name IN {sql.CODE_NAMES}, 'categorical', 'continuous') AS role,
-    count(*) - count(x) AS n_null, count(*) FILTER (isnan(x)) AS n_nan, count(*) FILTER (x = 0) AS n_zero,
+    count(statement_id) - count(x) - count(text) AS n_null,
+    count(*) FILTER (isnan(x)) AS n_nan, count(*) FILTER (x = 0) AS n_zero,
     min(x) FILTER (NOT isnan(x)) AS min_value, max(x) FILTER (NOT isnan(x)) AS max_value,
-    favg(x) FILTER (NOT isnan(x)) AS mean_value, count(DISTINCT x) FILTER (NOT isnan(x)) <= 1 AS is_constant
-FROM (SELECT unnest({sql.text_list(_NUMERIC)}) AS column_name, unnest([{", ".join(_NUMERIC)}]) AS x FROM statements)
-GROUP BY column_name
-UNION ALL
-SELECT column_name, 'categorical', count(*) - count(x), 0, 0, NULL, NULL, NULL, count(DISTINCT x) <= 1
-FROM (SELECT unnest(['d_63', 'd_64']) AS column_name, unnest([d_63, d_64]) AS x FROM statements)
+    favg(x) FILTER (NOT isnan(x)) AS mean_value,
+    count(DISTINCT x) FILTER (NOT isnan(x)) + count(DISTINCT text) <= 1 AS is_constant
+FROM (SELECT unnest({sql.MEASURE_NAMES} || {sql.CODE_NAMES}) AS column_name)
+LEFT JOIN (FROM numbers UNION ALL BY NAME FROM texts) USING (column_name)
 GROUP BY column_name
 """
 
