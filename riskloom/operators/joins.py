@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql import types as T
 
 from riskloom.operators.layout import shuffle_partitions
 from riskloom.sources.workspace import materialize
@@ -17,26 +17,42 @@ BROADCAST_SETTING = "spark.riskloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _WORD_BYTES = 8
+_WORD_TYPES = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DatetimeType, T.NullType)
 
 # Pieces reach their tasks by hash, so each is only a fraction of an average partition.
 _PIECES_PER_PARTITION = 8
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return _WORD_BYTES + F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, ArrayType):
-        return _WORD_BYTES * (1 + F.zeroifnull(F.array_size(field.name)))
-    return F.lit(_WORD_BYTES)
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """The size of a value in Spark's row format, where each takes a word besides whatever it points to."""
+    if isinstance(kind, _WORD_TYPES):
+        return F.lit(_WORD_BYTES)
+    if isinstance(kind, T.DecimalType):
+        held = F.lit(2 * _WORD_BYTES)
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        held = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        held = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(_WORD_BYTES))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _WORD_TYPES):
+        held = F.array_size(value).cast("long") * _WORD_BYTES
+    elif isinstance(kind, T.ArrayType):
+        held = F.aggregate(value, F.lit(0).cast("long"), lambda n, item: n + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        held = _value_bytes(F.map_entries(value), T.ArrayType(entry))
+    else:
+        raise TypeError(f"cannot measure values of type {kind.simpleString()}")
+    return F.zeroifnull(held).cast("long") + _WORD_BYTES
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars and number arrays against the broadcast limit.
+    """Measure a table, nested values included, against the broadcast limit. Types of unknown size are refused.
 
     The planner's estimate is no substitute: it starts from compressed sizes and takes an array for one value.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_WORD_BYTES))
+    sizes = [_value_bytes(table[position], field.dataType) for position, field in enumerate(table.schema)]
+    row_bytes = F.aggregate(F.array(*sizes), F.lit(_WORD_BYTES).cast("long"), lambda n, size: n + size)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
