@@ -40,24 +40,34 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a new JSON file that is never seen half-written."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that is never seen half-written."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, True)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not write {path}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a file written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new JSON file that is never seen half-written."""
+    write_bytes(spark, path, json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a file written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))

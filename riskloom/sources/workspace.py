@@ -9,8 +9,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLES_WHEN_DONE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _log = logging.getLogger(__name__)
 _setup = threading.Lock()
 
@@ -37,6 +41,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the shared folder, cutting its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a DataFrame once into the shared folder, cutting its lineage.
+
+    The shuffles behind it are never read again, so Spark is told to free them at once. A query takes that setting
+    when it is declared, which is why a copy is declared here.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    with _setup, temporary_settings(spark, _DROP_SHUFFLES_WHEN_DONE):
+        final = frame.select("*")
+    return final.checkpoint()
