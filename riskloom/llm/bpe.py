@@ -98,8 +98,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(encoder: JsonEncoder, texts: pa.Array) -> pa.ListArray:
-    ids, bounds = encoder.encode(texts)
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+    return ragged.list_array(*encoder.encode(texts))
 
 
 def _decode(encoder: JsonEncoder, id_lists: pa.ListArray) -> pa.Array:

@@ -43,6 +43,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, row``, where ``row`` keeps all other columns out of the way of an operator's own names."""
+    return documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def restore(documents: DataFrame, *added: str) -> DataFrame:
+    """Undo :func:`set_aside`, with the present ``text`` and any ``added`` columns."""
+    return documents.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*", *added)
+
+
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Of rows that share a ``key``, keep one with the greatest ``content``. Rows with a null key all stay.
 

@@ -5,12 +5,21 @@ Texts and token ids are reported as digests, so that two runs can be compared wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe, packing
+from riskloom.llm.fertility import quality_rules
+from riskloom.llm.identifiers import DISCOVERED, SEED_KINDS
+from riskloom.llm.jaccard_join import near_duplicate_groups
+from riskloom.llm.ordinal_quality import fit_ordinal
+from riskloom.llm.personal_data import find_personal_data
+from riskloom.llm.projection_forest import embedding_duplicates
 from riskloom.llm.repeated_passages import remove_repeated_passages
-from riskloom.llm.vocabularies import BYTE_BPE, WORD_BPE, Vocabulary
+from riskloom.llm.shingles import Similarity
+from riskloom.llm.text_models import is_held_out
+from riskloom.llm.toxicity import fit_toxicity
+from riskloom.llm.vocabularies import BYTE_BPE, PIECE_BPE, WORD_BPE, Vocabulary
 from riskloom.sources.tables import read_table
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
@@ -55,3 +64,58 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers of known formats, counted and digested, and all spans as ``kind:start:end``."""
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *map(count_of, SEED_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != DISCOVERED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count_of(DISCOVERED),
+    )
+
+
+def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the base rules and its language's fertility bands for two public vocabularies."""
+    vocabularies = [Vocabulary.load(spark, name) for name in (PIECE_BPE, BYTE_BPE)]
+    judged = quality_rules(read_table(spark, data_dir, "documents"), vocabularies)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and its chance of being above the lowest, by which it is kept.
+
+    The labels give three grades: 0 for poor text, 1 for sound but toxic text, and 2 for sound and harmless text.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic")).alias("grade")
+    ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade)
+    graded = fit_ordinal(documents, ratings, n_grades=3).grade(documents)
+    return graded.select("doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, from a model that has not seen the held-out labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return model.score(documents).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by a Jaccard index of 0.85 on 4-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, threshold=0.85))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.98)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -71,3 +72,13 @@ def byte_rows(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = rows.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(rows) + 1, 8 * rows.offset)
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def list_rows(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements and bounds of an Arrow array of number lists without nulls."""
+    return pc.list_flatten(rows).to_numpy(), bounds_of(pc.list_value_length(rows).to_numpy())
+
+
+def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Each row's elements as an Arrow array of lists."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm import ragged
-from riskloom.llm.documents import group_count, hash_group, one_row_per_id, text_bytes
+from riskloom.llm.documents import group_count, hash_group, one_row_per_id, restore, set_aside, text_bytes
 from riskloom.llm.postings import PARCELS, Exchange
 from riskloom.llm.words import Words
-from riskloom.llm.workers import BLOCK_BYTES, map_blocks, slices, whole_text
+from riskloom.llm.workers import BLOCK_BYTES, map_blocks, slices
 from riskloom.sources.workspace import materialize
 
 # The fields of a posting. Places count words from 1, and a source place of 0 means that no source is known yet.
@@ -58,10 +58,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, *, shard_by
     recurring = _recurring_passages(documents.select(doc_id, "text").where("doc_id IS NOT NULL"), window, n_shards)
     wanted = materialize(recurring.withColumn("shard", hash_group(n_shards, "doc_id")).drop("doc_id").distinct())
 
-    # The text travels beside the row, which keeps only whether it was null.
-    row = F.struct("*").withField("text", F.col("text").isNull()).alias("row")
     shard = hash_group(n_shards, F.coalesce(doc_id, F.xxhash64("text"))).alias("shard")
-    shards = documents.select(shard, doc_id, whole_text(), row)
+    shards = set_aside(documents).select(shard, doc_id, F.make_valid_utf8("text").alias("text"), "row")
 
     ranges = wanted.drop("shard").distinct().withColumn("home", hash_group(n_shards, "source"))
     with_sources = ranges.groupBy("home").cogroup(shards.groupBy("shard"))
@@ -70,8 +68,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, *, shard_by
 
     schema = StructType.fromDDL("text string, n_words long, n_removed long").add(shards.schema["row"])
     cleaned = patterns.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(_clean_shard, schema)
-    row = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("text")))
-    return cleaned.withColumn("row", row).select("row.*", "n_words", "n_removed")
+    return restore(cleaned, "n_words", "n_removed")
 
 
 def _recurring_passages(texts: DataFrame, window: int, n_buckets: int) -> DataFrame:
@@ -167,7 +164,7 @@ def _clean_shard(patterns: pa.Table, shard: pa.Table) -> pa.Table:
     kept_bounds = text_bounds - ragged.bounds_of(cut_sizes)[words.bounds]
     return pa.table(
         {
-            "text": ragged.binary_array(kept, kept_bounds).view(pa.string()),
+            "text": pc.if_else(texts.is_null(), texts, ragged.binary_array(kept, kept_bounds).view(pa.string())),
             "n_words": words.counts,
             "n_removed": ragged.row_sums(is_removed, words.bounds),
             "row": shard["row"],

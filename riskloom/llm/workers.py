@@ -70,10 +70,13 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
-def map_blocks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_blocks(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Turn each block of a table with a ``text`` column into any number of rows."""
     ship_package(rows.sparkSession)
-    return rows.withColumn("text", whole_text()).mapInArrow(lambda batches: map(kernel, text_blocks(batches)), schema)
+    texts = rows.withColumn("text", whole_text())
+    return texts.mapInArrow(lambda batches: map(kernel, text_blocks(batches, block_bytes)), schema)
 
 
 def with_text_measures(rows: DataFrame, kernel: Callable[[pa.Array], dict], schema: str) -> DataFrame:
