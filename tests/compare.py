@@ -22,10 +22,10 @@ TABLES = (
 )
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
