@@ -35,12 +35,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 words or more that an earlier document holds. A document that loses every word goes."""
     cleaned = remove_repeated_passages(set_aside(docs))
-    return restore(cleaned.where("n_removed = 0 OR n_removed < n_words"))
+    return _with_new_lengths(restore(cleaned.where("n_removed = 0 OR n_removed < n_words")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal identifiers by tags such as ``[EMAIL]``."""
-    return restore(redact(find_personal_data(set_aside(docs))))
+    return _with_new_lengths(restore(redact(find_personal_data(set_aside(docs)))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def _with_new_lengths(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` in line with texts that were edited."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
