@@ -23,8 +23,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Stretches that hold every number format, so that those need not be tried all through the text.
 _NUMERIC = re.compile(r"[+0-9][+ ().0-9-]*")
 
-# Groups of digits, or letters and digits joined by single marks.
-_TOKEN = re.compile(r"(?:\(\d++\) ?)?\d++(?:[ -]\d++)++(?!\w)|\w++(?:[.@:/+-]\w++)*+")
+# Letters and digits joined by single marks, with any groups of digits before them, as in (555) 010 4477.
+_TOKEN = re.compile(r"(?:\(\d++\) ?(?=\d))?(?:\d++ (?=\d))*+\w++(?:[.@:/+-]\w++)*+")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _MIN_IDENTIFIER_CHARS = 7
 

@@ -62,3 +62,13 @@ def with_columns_named(rows: DataFrame, *names: str) -> DataFrame:
 
 def library_tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def smallest_reachable(n_nodes: int, links: Iterable[tuple[int, int]]) -> list[int]:
+    """Each node's component, named after its smallest member."""
+    components = list(range(n_nodes))
+    for left, right in links:
+        low, high = sorted((components[left], components[right]))
+        if low != high:
+            components = [low if component == high else component for component in components]
+    return components

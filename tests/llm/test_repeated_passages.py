@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from riskloom.llm import queries
 from riskloom.llm.repeated_passages import remove_repeated_passages
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, edited, numbered, prose, table, with_columns_named, words_of
 
 
@@ -66,3 +68,8 @@ def test_repeated_and_missing_ids(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(numbered(spark, [])).collect() == []
+
+
+def test_the_query_equals_its_sql(spark, medium_dir):
+    expected = run_sql(queries.REPEATED_PASSAGES_SQL, medium_dir, tables=["documents"])
+    assert_same_rows(queries.repeated_passages(spark, medium_dir), expected)
