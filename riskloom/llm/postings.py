@@ -61,10 +61,11 @@ class Exchange:
         order = np.argsort(runs, kind="stable")
         bounds = ragged.run_bounds(runs[order])
         compress, parcels = zstandard.ZstdCompressor(level=1).compress, []
+        postings = np.ascontiguousarray(postings)
         for start, end in pairwise(bounds):
             steps = postings.take(order[start:end], axis=1)
             steps[1:, 1:] -= steps[1:, :-1]
-            parcels.append(compress(steps.view(np.uint8).reshape(self.n_fields, -1, 8).transpose(0, 2, 1).tobytes()))
+            parcels.append(compress(steps.view(np.uint8).reshape(self.n_fields, -1, 8).transpose(0, 2, 1).ravel()))
         buckets = runs[order[bounds[:-1]]].astype(np.int64) * span + origin % span
         return pa.record_batch({"bucket": buckets, "postings": pa.array(parcels, pa.binary())})
 
