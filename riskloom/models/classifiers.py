@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED
-from riskloom.models.training_set import COPIES, TrainingSet
+from riskloom.models.training_set import Codes, TrainingSet, renumbered
 
 Settings = Mapping[str, int | float]
 
@@ -33,19 +33,13 @@ _MLLIB_PARAMS = {
 
 @dataclass(frozen=True, eq=False)
 class Family:
-    """A kind of classifier.
-
-    ``nested`` names the setting along which a smaller candidate is part of a larger one, so that tuning can
-    score them from one run.
-    """
+    """A kind of classifier, with its standard settings and the values that tuning tries."""
 
     name: str
     estimator: type[Estimator]
     model: type[Model]
     defaults: Settings
     grid: Mapping[str, Sequence[int | float]]
-    nested: str | None = None
-    is_linear: bool = False
 
     @property
     def gives_probability(self) -> bool:
@@ -53,9 +47,9 @@ class Family:
         return hasattr(self.estimator, "probabilityCol")
 
     @property
-    def takes_weights(self) -> bool:
-        """Whether it can be fitted on merged copies."""
-        return hasattr(self.estimator, "weightCol")
+    def is_tree(self) -> bool:
+        """Whether it splits on binned slots, and so treats category slots as unordered."""
+        return hasattr(self.estimator, "maxBins")
 
     def candidates(self) -> list[Settings]:
         """Every combination of the grid's values."""
@@ -80,7 +74,6 @@ LINEAR_SVM = Family(
     mllib.LinearSVCModel,
     defaults=_LINEAR_DEFAULTS,
     grid=_LINEAR_GRID,
-    is_linear=True,
 )
 LOGISTIC = Family(
     "logistic",
@@ -88,8 +81,6 @@ LOGISTIC = Family(
     mllib.LogisticRegressionModel,
     defaults=_LINEAR_DEFAULTS,
     grid={**_LINEAR_GRID, "l1_share": (0.0, 0.5, 1.0)},
-    nested="iterations",
-    is_linear=True,
 )
 DECISION_TREE = Family(
     "decision_tree",
@@ -97,7 +88,6 @@ DECISION_TREE = Family(
     mllib.DecisionTreeClassificationModel,
     defaults=_TREE_DEFAULTS,
     grid=_TREE_GRID,
-    nested="depth",
 )
 RANDOM_FOREST = Family(
     "random_forest",
@@ -105,7 +95,6 @@ RANDOM_FOREST = Family(
     mllib.RandomForestClassificationModel,
     defaults={**_TREE_DEFAULTS, "trees": 20},
     grid={**_TREE_GRID, "trees": (10, 50, 100)},
-    nested="depth",
 )
 PERCEPTRON = Family(
     "perceptron",
@@ -113,7 +102,6 @@ PERCEPTRON = Family(
     mllib.MultilayerPerceptronClassificationModel,
     defaults={"iterations": 100, "block_size": 128},
     grid={"iterations": (100, 200, 300), "block_size": (128, 256)},
-    nested="iterations",
 )
 
 FAMILIES = (BOOSTED_TREES, LINEAR_SVM, LOGISTIC, DECISION_TREE, RANDOM_FOREST, PERCEPTRON)
@@ -122,11 +110,12 @@ VOTING_FAMILIES = FAMILIES[:-1]
 
 @dataclass(frozen=True, eq=False)
 class Classifier:
-    """A fitted model with the settings that it was fitted at."""
+    """A fitted model with the settings that it was fitted at, and any renumbering of codes that it expects."""
 
     family: Family
     model: Model
     settings: Settings
+    renumbering: Codes = ()
 
     @classmethod
     def of(cls, family: Family, model: Model) -> Classifier:
@@ -153,6 +142,13 @@ class Classifier:
         """The MLlib names of the parameters that tuning chooses."""
         return [_MLLIB_PARAMS[name] for name in self.family.grid]
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Append MLlib's output columns to rows with an ML vector in ``features``."""
+        if not self.renumbering:
+            return self.model.transform(rows)
+        rows = rows.withColumn("renumbered", renumbered(F.col("features"), self.renumbering))
+        return self.model.transform(rows, {self.model.featuresCol: "renumbered"}).drop("renumbered")
+
     def predict(self, score: Column) -> Column:
         """The class, 0.0 or 1.0, that goes with one of this model's scores."""
         return (score > (0.5 if self.family.gives_probability else 0.0)).cast("double")
@@ -163,37 +159,38 @@ def perceptron_layers(width: int) -> list[int]:
     return [width, width // 2 + 1, width // 4 + 1, 2]
 
 
+def has_enough_bins(family: Family, settings: Settings, training: TrainingSet) -> bool:
+    """Whether a fit can give every category of every slot a bin of its own."""
+    return not family.is_tree or {**family.defaults, **settings}["bins"] >= training.min_bins
+
+
 def fit(
     family: Family,
     training: TrainingSet,
     settings: Settings | None = None,
     *,
     seed: int = SEED,
-    resume: Classifier | None = None,
+    widen_bins: bool = False,
 ) -> Classifier:
-    """Fit one classifier at the family's defaults, overridden by ``settings``.
+    """Fit one classifier on all rows at the family's defaults, overridden by ``settings``.
 
-    Unless ``settings`` fix the bins, trees get as many as the largest category slot needs. ``resume`` is a fit
-    on the same rows at a lower iteration limit; a solver that can start from given weights goes on from there.
+    Fewer bins than a slot has categories are an error, unless ``widen_bins`` allows as many as it takes.
     """
-    chosen = dict(family.defaults)
-    if "bins" in chosen:
-        chosen["bins"] = max(chosen["bins"], training.min_bins)
-    chosen |= settings or {}
+    chosen = {**family.defaults, **(settings or {})}
+    if not has_enough_bins(family, chosen, training):
+        if not widen_bins:
+            raise ValueError(f"{family.name} has {chosen['bins']} bins, but the data needs {training.min_bins} bins")
+        chosen["bins"] = training.min_bins
 
     params = {_MLLIB_PARAMS[name]: value for name, value in chosen.items()}
     if hasattr(family.estimator, "seed"):
         params["seed"] = seed
     if hasattr(family.estimator, "layers"):
         params["layers"] = perceptron_layers(training.width)
-    if hasattr(family.estimator, "initialWeights") and resume:
-        params["initialWeights"] = resume.model.weights
-        params["maxIter"] -= resume.settings["iterations"]
-    if training.is_weighted:
-        params["weightCol"] = COPIES
-
-    rows = training.rows_for_linear_fit() if family.is_linear else training.rows
-    return Classifier(family, family.estimator(labelCol="target", **params).fit(rows), chosen)
+    estimator = family.estimator(labelCol="target", **params)
+    if family.is_tree:
+        return Classifier(family, estimator.fit(training.rows_for_trees), chosen, training.renumbering)
+    return Classifier(family, estimator.fit(training.rows), chosen)
 
 
 def _of_fitted_width(features: Column, classifiers: Sequence[Classifier]) -> Column:
@@ -216,7 +213,7 @@ def score_side_by_side(examples: DataFrame, classifiers: Sequence[Classifier]) -
     for classifier in classifiers:
         output = "probability" if classifier.family.gives_probability else "rawPrediction"
         score = vector_to_array(output)[1].alias(classifier.name)
-        scored = classifier.model.transform(scored).select(*scored.columns, score)
+        scored = classifier.transform(scored).select(*scored.columns, score)
     return scored.drop("features")
 
 

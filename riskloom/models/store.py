@@ -22,8 +22,8 @@ class ModelStore:
     MLlib writes a model in several steps, so its folder being there proves nothing. A manifest, written last,
     records the settings and the size of every part. Only a folder that matches its manifest counts as saved.
 
-    Models that were saved elsewhere as one-stage MLlib pipelines are read too, from folders named after their
-    estimator, such as ``LinearSVC_model``. Those folders are never written to.
+    Complete one-stage MLlib pipelines are read too, from that folder or from one named after the estimator, such
+    as ``LinearSVC_model``. Folders with such names are never written to.
     """
 
     spark: SparkSession
@@ -34,36 +34,61 @@ class ModelStore:
         """Where the feature transform that the models were fitted behind is kept."""
         return f"{self.folder}/transform"
 
+    @property
+    def columns_path(self) -> str:
+        """Where the names and types of the CSV columns that the models were trained on are kept."""
+        return f"{self.folder}/columns.json"
+
     def path(self, family: Family) -> str:
         """The folder of a family's model."""
         return f"{self.folder}/{family.name}_model"
 
     def has(self, family: Family) -> bool:
         """Whether the family's model is completely saved."""
-        return self._verified_manifest(family) is not None or files.exists(self.spark, self._pipeline_path(family))
+        return self._verified_manifest(family) is not None or self._complete_pipeline(family) is not None
 
     def save(self, classifier: Classifier) -> None:
         """Save a classifier, replacing whatever its folder holds."""
         path = self.path(classifier.family)
         classifier.model.write().overwrite().save(path)
         parts = {name: files.size_in_bytes(self.spark, f"{path}/{name}") for name in files.list_names(self.spark, path)}
-        files.write_json(self.spark, f"{path}/{_MANIFEST}", {"settings": classifier.settings, "parts": parts})
+        manifest = {"settings": classifier.settings, "renumbering": classifier.renumbering, "parts": parts}
+        files.write_json(self.spark, f"{path}/{_MANIFEST}", manifest)
+
+    def export(self, classifier: Classifier) -> None:
+        """Like :meth:`save`, but as a one-stage pipeline that plain ``PipelineModel.load`` reads."""
+        if classifier.renumbering:
+            raise ValueError(f"{classifier.name} was fitted on category indexes with gaps, which plain Spark keeps")
+        PipelineModel([classifier.model]).write().overwrite().save(self.path(classifier.family))
 
     def load(self, family: Family) -> Classifier:
         """Load a family's model, or fail with its name."""
         manifest = self._verified_manifest(family)
         if manifest is not None:
-            return Classifier(family, family.model.load(self.path(family)), manifest["settings"])
-        if files.exists(self.spark, self._pipeline_path(family)):
-            return Classifier.of(family, PipelineModel.load(self._pipeline_path(family)).stages[-1])
+            model = family.model.load(self.path(family))
+            return Classifier(family, model, manifest["settings"], manifest.get("renumbering", ()))
+        if pipeline := self._complete_pipeline(family):
+            return Classifier.of(family, PipelineModel.load(pipeline).stages[0])
         raise FileNotFoundError(f"the model {family.name} is missing or half-written in {self.path(family)}")
 
     def load_all(self, families: Sequence[Family]) -> list[Classifier]:
         """Load several models side by side."""
         return map_concurrently(self.spark, self.load, families)
 
-    def _pipeline_path(self, family: Family) -> str:
-        return f"{self.folder}/{family.estimator.__name__}_model"
+    def _complete_pipeline(self, family: Family) -> str | None:
+        """The folder of a one-stage pipeline whose every part was committed and holds something."""
+
+        def is_written(folder: str) -> bool:
+            parts = [name for name in files.list_names(self.spark, folder) if name.startswith("part-")]
+            return bool(parts) and all(files.size_in_bytes(self.spark, f"{folder}/{name}") for name in parts)
+
+        stage_parts = ["metadata", "data", *(["treesMetadata"] if hasattr(family.model, "trees") else [])]
+        for path in (self.path(family), f"{self.folder}/{family.estimator.__name__}_model"):
+            stages = files.list_names(self.spark, f"{path}/stages")
+            parts = ["metadata", *(f"stages/{stage}/{part}" for stage in stages for part in stage_parts)]
+            if len(stages) == 1 and all(is_written(f"{path}/{part}") for part in parts):
+                return path
+        return None
 
     def _verified_manifest(self, family: Family) -> dict | None:
         path = self.path(family)

@@ -1,109 +1,100 @@
-"""Training rows laid out for repeatable MLlib fits."""
+"""Training rows laid out for repeatable, distributed MLlib fits."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.encoding import categorical_slots
+from riskloom.functions.arrays import constant_numbers
+from riskloom.operators.encoding import MAX_LISTED_CODES, categorical_slots
 from riskloom.operators.layout import tasks_for
 from riskloom.operators.profiles import vector_shape
 from riskloom.sources.workspace import materialize
 
-COPIES = "copies"
-
-# Vector cells that a pass gets through in the time it takes to launch a task.
-_CELLS_PER_LAUNCH = 60_000
-_LINEAR_CELLS_PER_LAUNCH = 1_000_000
-
-# MLlib caches its input by partition, so none is larger than 64 MB of doubles.
-_MAX_CELLS_PER_PARTITION = 8_000_000
+Codes = Sequence[Sequence[int]]
 
 # Declaring both classes spares each fit a scan, and lets a small fold lack one of them.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _partitions_for(n_cells: int, cells_per_launch: int) -> int:
-    return max(tasks_for(n_cells, cells_per_launch), math.ceil(n_cells / _MAX_CELLS_PER_PARTITION))
+def renumbered(features: Column, codes: Codes) -> Column:
+    """An ML vector whose leading slots hold each code's place among that slot's ``codes``, unknown ones after all."""
+    values = vector_to_array(features)
+    places = [
+        F.coalesce(F.nullifzero(F.array_position(constant_numbers(known), values[slot])) - 1.0, F.lit(len(known)))
+        for slot, known in enumerate(codes)
+    ]
+    return array_to_vector(F.concat(F.array(*places), F.slice(values, len(codes) + 1, F.size(values))))
 
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Checkpointed rows with an ML vector in ``features``, and what the classifiers need to know about them."""
+    """Checkpointed rows with an ML vector in ``features``, of whose ``width`` slots the first are categories."""
 
     rows: DataFrame
     n_rows: int
-    category_sizes: tuple[int, ...]
-    varying_slots: np.ndarray
+    width: int
+    n_categorical: int
+
+    def __post_init__(self) -> None:
+        if not self.n_rows:
+            raise ValueError("there are no rows to train on")
 
     @classmethod
-    def of(cls, examples: DataFrame, *, merge_copies: bool = False, concurrent_fits: int = 1) -> TrainingSet:
-        """Prepare ``example_id, customer_id, features, target`` rows. Further columns are kept.
+    def of(cls, examples: DataFrame) -> TrainingSet:
+        """Prepare ``example_id, customer_id, features, target`` rows, repeats included. Further columns are kept.
 
         Bootstrap samples are seeded per partition, so rows are placed and ordered by their id: the same rows
         give the same model under any file layout. The checkpoint spares every iteration, and every task that
         is retried, the work that led to the rows.
-
-        ``merge_copies`` turns a customer's equal rows into one with a weight. A table with one row per statement
-        shrinks about tenfold, and its largest customer becomes a single row.
         """
-        n_categorical = categorical_slots(examples)
-        if merge_copies:
-            copies = examples.groupBy("customer_id", "features", "target")
-            examples = materialize(copies.agg(F.min("example_id").alias("example_id"), F.count("*").alias(COPIES)))
         n_rows, width = vector_shape(examples)
         rows = (
-            examples.repartition(_partitions_for(n_rows * width, _CELLS_PER_LAUNCH * concurrent_fits), "example_id")
+            examples.repartition(tasks_for(examples.sparkSession, n_rows * width), "example_id")
             .sortWithinPartitions("example_id", "customer_id", "target")
             .withColumn("features", array_to_vector("features"))
         )
-        return cls._describe(materialize(rows), n_categorical)
-
-    @classmethod
-    def _describe(cls, rows: DataFrame, n_categorical: int) -> TrainingSet:
-        if rows.isEmpty():
-            raise ValueError("there are no rows to train on")
-        summary = rows.select(Summarizer.metrics("count", "min", "max").summary(F.col("features")))
-        n_rows, low, high = summary.first()[0]
-        sizes = tuple(int(top) + 1 for top in high.toArray()[:n_categorical])
-        # Trees refuse a slot with more categories than there are rows. It is then left as a number.
-        nominal = [{"idx": slot, "num_vals": size} for slot, size in enumerate(sizes) if size <= n_rows]
-        slots = {"ml_attr": {"num_attrs": len(high), "attrs": {"nominal": nominal} if nominal else {}}}
-        rows = rows.withMetadata("features", slots).withMetadata("target", _TWO_CLASSES)
-        return cls(rows, n_rows, sizes, low.toArray() < high.toArray())
+        rows = materialize(rows).withMetadata("target", TWO_CLASSES)
+        rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": width}})
+        return cls(rows, n_rows, width, min(categorical_slots(examples), width))
 
     def where(self, condition: Column) -> TrainingSet:
         """A part of the rows, such as all folds but one. Nothing about the other rows reaches a fit on it."""
-        return self._describe(self.rows.where(condition), len(self.category_sizes))
-
-    @property
-    def width(self) -> int:
-        """The number of slots in a vector."""
-        return len(self.varying_slots)
+        rows = self.rows.where(condition)
+        return TrainingSet(rows, rows.count(), self.width, self.n_categorical)
+
+    @cached_property
+    def codes(self) -> Codes:
+        """For each category slot, the codes that occur, in rising order."""
+        leading = F.slice(vector_to_array("features"), 1, self.n_categorical).cast("array<int>")
+        pairs = self.rows.select(F.posexplode(leading)).distinct().orderBy("col").take(MAX_LISTED_CODES + 1)
+        if len(pairs) > MAX_LISTED_CODES:
+            raise ValueError(f"trees cannot split on more than {MAX_LISTED_CODES} categories")
+        return [[code for slot, code in pairs if slot == wanted] for wanted in range(self.n_categorical)]
 
     @property
     def min_bins(self) -> int:
         """The fewest bins with which a tree can tell all categories of every slot apart."""
-        return max(self.category_sizes, default=0)
+        return max(map(len, self.codes), default=0)
 
     @property
-    def is_weighted(self) -> bool:
-        """Whether copies were merged, leaving their number in the column ``copies``."""
-        return COPIES in self.rows.columns
-
-    def rows_for_linear_fit(self) -> DataFrame:
-        """The rows in fewer partitions, since a linear model makes hundreds of very cheap passes."""
-        rows = self.rows.coalesce(_partitions_for(self.n_rows * self.width, _LINEAR_CELLS_PER_LAUNCH))
-        if not self.is_weighted:
-            return rows
-        # Rounding in a weighted variance gives a constant slot a tiny spread, and standardising would turn that
-        # into a huge weight. A slot of zeros has no spread, and gets the weight 0 that it should.
-        blank = ElementwiseProduct(scalingVec=self.varying_slots.astype(float), inputCol="raw", outputCol="features")
-        return blank.transform(rows.withColumnRenamed("features", "raw"))
+    def renumbering(self) -> Codes:
+        """The :attr:`codes` if some slot's have gaps, which trees must not see, and otherwise nothing."""
+        return self.codes if any(known != list(range(len(known))) for known in self.codes) else []
+
+    @cached_property
+    def rows_for_trees(self) -> DataFrame:
+        """The rows with their category slots marked as unordered.
+
+        MLlib takes every number below a slot's size for a category, and refuses more categories than rows. With
+        the gaps closed, a slot stays unordered however few rows there are.
+        """
+        features = renumbered(F.col("features"), self.renumbering) if self.renumbering else F.col("features")
+        nominal = [{"idx": slot, "num_vals": len(known)} for slot, known in enumerate(self.codes)]
+        slots = {"num_attrs": self.width, "attrs": {"nominal": nominal} if nominal else {}}
+        return self.rows.withColumn("features", features).withMetadata("features", {"ml_attr": slots})

@@ -29,12 +29,17 @@ SCALED_MAX = 0.9
 # Dictionaries with up to this many codes in all are ranked in one window and applied without a join.
 MAX_INLINE_CODES = 500
 
+# Trees and MLlib's column metadata need all categories in one place. More than this many are refused.
+MAX_LISTED_CODES = 100_000
+
 _CATEGORICAL_SLOTS = "categorical_slots"
 
 
 def categorical_slots(examples: DataFrame) -> int:
     """How many leading slots of ``features`` are category indexes: as noted on the column, else the usual 11."""
-    return examples.schema["features"].metadata.get(_CATEGORICAL_SLOTS, len(CATEGORICAL))
+    metadata = examples.schema["features"].metadata
+    described = metadata.get("ml_attr", {}).get("attrs")
+    return metadata.get(_CATEGORICAL_SLOTS, len(described.get("nominal", [])) if described else len(CATEGORICAL))
 
 
 def fit_dictionaries(codes: DataFrame, weight: str | None = None) -> DataFrame:
@@ -109,10 +114,15 @@ class FeatureTransform:
         write_parquet(self.dictionaries, f"{path}/dictionaries")
         files.write_json(self.ranges.sparkSession, f"{path}/ranges/_roles.json", asdict(self.roles))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a folder holds a completely saved transform."""
+        return files.exists(spark, f"{path}/ranges/_roles.json")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureTransform:
         """Read a saved transform."""
-        if not files.exists(spark, f"{path}/ranges/_roles.json"):
+        if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"no completely saved feature transform in {path}")
         saved = files.read_json(spark, f"{path}/ranges/_roles.json")
         roles = Roles(tuple(saved["continuous"]), tuple(saved["categorical"]))

@@ -7,19 +7,24 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The session setting for how many numbers of a vector table one task gets. MLlib caches them at 8 bytes each.
+CELLS_PER_TASK_SETTING = "spark.riskloom.cellsPerTask"
+_DEFAULT_CELLS_PER_TASK = 1_000_000
+_MIN_TASKS = 4
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(n_cells: int, cells_per_launch: int) -> int:
-    """Tasks for a pass over ``n_cells`` numbers, if launching one costs as much as ``cells_per_launch`` do.
+def tasks_for(spark: SparkSession, n_cells: int) -> int:
+    """Tasks for a pass over ``n_cells`` numbers: a few at least, and beyond that in proportion to the data.
 
-    The square root balances launch cost against the length of a task. The cluster's size plays no part, so
-    seeded work is laid out the same way wherever it runs.
+    The cluster's size plays no part, so seeded work is laid out the same way wherever it runs.
     """
-    return max(1, round(math.sqrt(n_cells / cells_per_launch)))
+    cells_per_task = int(spark.conf.get(CELLS_PER_TASK_SETTING, str(_DEFAULT_CELLS_PER_TASK)))
+    return max(_MIN_TASKS, math.ceil(n_cells / cells_per_task))
 
 
 def use_all_cores(scan: DataFrame, row_id: str) -> DataFrame:

@@ -23,12 +23,14 @@ from riskloom.sources.workspace import materialize
 _log = logging.getLogger(__name__)
 
 
-def fit_and_save(examples: DataFrame, families: Sequence[Family], store: ModelStore) -> list[Classifier]:
+def fit_and_save(
+    examples: DataFrame, families: Sequence[Family], store: ModelStore, *, widen_bins: bool = False
+) -> list[Classifier]:
     """Fit families side by side at their standard settings, saving each as soon as it is fitted."""
     training = TrainingSet.of(examples)
 
     def train(family: Family) -> Classifier:
-        classifier = fit(family, training)
+        classifier = fit(family, training, widen_bins=widen_bins)
         store.save(classifier)
         return classifier
 
@@ -41,11 +43,12 @@ def tune_and_save(
     store: ModelStore,
     n_folds: int,
     parallelism: int = PARALLELISM,
+    *,
+    skip_narrow: bool = False,
 ) -> list[SearchResult]:
     """Search the families' grids side by side, saving each winner as soon as it is refitted."""
-    merge_copies = all(family.takes_weights for family in families)
-    training = TrainingSet.of(examples, merge_copies=merge_copies, concurrent_fits=PARALLELISM)
-    return tune(training, families, n_folds, on_winner=store.save, parallelism=parallelism)
+    training = TrainingSet.of(examples)
+    return tune(training, families, n_folds, skip_narrow=skip_narrow, on_winner=store.save, parallelism=parallelism)
 
 
 def load_or_train(
@@ -54,6 +57,8 @@ def load_or_train(
     store: ModelStore,
     n_folds: int | None = None,
     parallelism: int = PARALLELISM,
+    *,
+    skip_narrow: bool = False,
 ) -> dict[Classifier, str]:
     """Load the completely saved models and train the others, tuning them if ``n_folds`` is given.
 
@@ -63,7 +68,7 @@ def load_or_train(
     missing = [family for family in families if not store.has(family)]
     actions = dict.fromkeys(store.load_all([family for family in families if family not in missing]), "loaded")
     if missing and n_folds:
-        results = tune_and_save(examples, missing, store, n_folds, parallelism)
+        results = tune_and_save(examples, missing, store, n_folds, parallelism, skip_narrow=skip_narrow)
         actions |= {result.winner: "trained" for result in results}
     elif missing:
         actions |= dict.fromkeys(fit_and_save(examples, missing, store), "trained")
@@ -96,17 +101,20 @@ def train_evaluate(
     n_folds: int = 2,
     parallelism: int = PARALLELISM,
     overwrite_report: bool = False,
+    skip_narrow: bool = False,
     families: Sequence[Family] = VOTING_FAMILIES,
 ) -> DataFrame:
     """Tune, save and evaluate five classifiers on two vector tables, and write the report that compares them.
 
     A model that is already saved is reused, so a stopped run picks up where it was and a rerun fits nothing.
+    Tree candidates with fewer bins than a slot has categories are an error, unless ``skip_narrow`` leaves them out.
     Gives each model's winning grid values and its quality on the test table.
     """
     if not overwrite_report:
         reports.refuse_existing(spark, report_path)
     train, test = read_examples(spark, train_path), read_examples(spark, test_path)
-    classifiers = load_or_train(train, families, ModelStore(spark, model_path), n_folds, parallelism)
+    store = ModelStore(spark, model_path)
+    classifiers = load_or_train(train, families, store, n_folds, parallelism, skip_narrow=skip_narrow)
     return evaluate_and_report(test, list(classifiers), report_path, overwrite=overwrite_report)
 
 

@@ -26,7 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, with its column names in lower case."""
-    table = spark.read.parquet(path)
+    return with_lower_case_names(spark.read.parquet(path))
+
+
+def with_lower_case_names(table: DataFrame) -> DataFrame:
+    """A table with its column names in lower case, as all jobs expect them."""
     names = [name.lower() for name in table.columns]
     return table if names == table.columns else table.toDF(*names)
 
@@ -46,13 +50,17 @@ def read_examples(spark: SparkSession, path: str) -> DataFrame:
     """Read a vector table as ``example_id, customer_id, features, target``.
 
     ``features`` may be stored as an array or as an ML vector. In a table without ids, equal vectors are taken
-    to be one customer, so that cross-validation still keeps copies together.
+    to be one customer, so that cross-validation still keeps copies together. Each copy's place in its file goes
+    into its ``example_id``, so that they are spread over all tasks.
     """
-    examples = read_parquet(spark, path)
-    if isinstance(examples.schema["features"].dataType, VectorUDT):
+    examples = spark.read.parquet(path)
+    if "example_id" not in map(str.lower, examples.columns):
+        examples = examples.withColumn("example_id", F.xxhash64("features", "_metadata.row_index"))
+    examples = with_lower_case_names(examples)
+    stored = examples.schema["features"]
+    if isinstance(stored.dataType, VectorUDT):
         examples = examples.withColumn("features", vector_to_array("features"))
-    if "example_id" not in examples.columns:
-        examples = examples.withColumn("example_id", F.xxhash64("features"))
+        examples = examples.withMetadata("features", stored.metadata)
     if "customer_id" not in examples.columns:
         examples = examples.withColumn("customer_id", F.xxhash64("features").cast("string"))
     return examples.select("example_id", "customer_id", "features", "target")

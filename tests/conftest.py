@@ -48,7 +48,7 @@ def as_at_scale(configure: Callable[[dict[str, str]], None]) -> None:
 @pytest.fixture(scope="session")
 def quick_families() -> tuple[Family, ...]:
     """The six families with very small grids, for tests of what a job does rather than how well it learns."""
-    grids = {"depth": (1, 3), "bins": (8,), "trees": (3, 20), "iterations": (15,), "reg": (0.1, 0.01)}
+    grids = {"depth": (1, 3), "bins": (10,), "trees": (3, 20), "iterations": (15,), "reg": (0.1, 0.01)}
     grids |= {"l1_share": (0.5,), "block_size": (64, 128)}
     shorter = {"stages": 2, "iterations": 15}
     return tuple(
@@ -78,14 +78,20 @@ def saved_voters(spark, tmp_path_factory, vector_tables, quick_families) -> Mode
     return store
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,14 +8,18 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
+from riskloom.functions.draws import fold_of
 from riskloom.models import classifiers, inspection, tuning
-from riskloom.models.classifiers import DECISION_TREE, LOGISTIC, PERCEPTRON, RANDOM_FOREST, fit
+from riskloom.models.classifiers import BOOSTED_TREES, DECISION_TREE, LOGISTIC, RANDOM_FOREST, fit
 from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
+from riskloom.operators.evaluation import quality
+from riskloom.operators.layout import CELLS_PER_TASK_SETTING
 from riskloom.schema import EXAMPLE_TYPES
+from riskloom.sources.tables import read_examples
 from tests import samples
 from tests.compare import assert_same_rows
 
@@ -53,65 +57,86 @@ def test_category_slots_are_unordered(examples):
     assert classifiers.score(middle_category, [stump]).where("prediction != target").isEmpty()
 
 
-def test_trees_get_enough_bins_and_cope_with_very_few_rows(spark):
+def test_trees_get_more_bins_only_on_request_and_cope_with_very_few_rows(spark):
     rows = samples.examples(100, seed=1)
     for row in rows:
         row["features"][1] = float(row["example_id"] % 50)
     many_codes = TrainingSet.of(samples.frame(spark, rows, EXAMPLE_TYPES))
-    assert fit(DECISION_TREE, many_codes).settings["bins"] == 50
+    with pytest.raises(ValueError, match="needs 50 bins"):
+        fit(DECISION_TREE, many_codes)
+    assert fit(DECISION_TREE, many_codes, widen_bins=True).settings["bins"] == 50
     assert fit(DECISION_TREE, many_codes.where(F.col("example_id") > 97)).model.numFeatures == 15
 
 
+def test_a_slot_stays_unordered_with_fewer_rows_than_its_largest_code(spark, tmp_path):
+    def with_codes(*codes):
+        rows = [
+            {"example_id": n, "features": [float(code)] + [0.0] * 11, "target": int(code == 5)}
+            for n, code in enumerate(codes)
+        ]
+        return samples.frame(spark, rows, EXAMPLE_TYPES)
+
+    six_rows, store = TrainingSet.of(with_codes(0, 5, 9, 0, 5, 9)), ModelStore(spark, str(tmp_path))
+    for family in (DECISION_TREE, BOOSTED_TREES):
+        store.save(fit(family, six_rows))
+        *known, unseen = sorted(classifiers.score(with_codes(0, 5, 9, 1), [store.load(family)]).collect())
+        assert [row.prediction for row in known] == [0, 1, 0] and 0 <= unseen.score <= 1
+    root, *leaves = sorted(inspection.tree_rules(store).collect())
+    assert (root.slot, root.threshold, len(leaves)) == (0, None, 2) and root.left_codes in ([5], [0, 9])
+
+
+def test_fits_spread_over_tasks_that_grow_with_the_data(examples, training, configure):
+    assert training.rows.select(F.spark_partition_id()).distinct().count() > 1
+    configure({CELLS_PER_TASK_SETTING: "500"})
+    assert [TrainingSet.of(rows).rows.rdd.getNumPartitions() for rows in (examples, examples.union(examples))] == [9, 18]
+
+
+def test_a_vector_that_is_a_third_of_a_table_without_ids_is_spread_evenly(spark, tmp_path):
+    rows = spark.range(6_000).selectExpr("array(IF(id % 3 = 0, 0D, id)) AS features", "int(id % 2) AS target")
+    rows.write.parquet(str(tmp_path / "vectors"))
+    spread = TrainingSet.of(read_examples(spark, str(tmp_path / "vectors"))).rows
+    sizes = [n for _, n in spread.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 1.25 * 6_000 / len(sizes)
+
+
+def test_weights_that_have_not_converged_are_refused(training):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        inspection.penalty_path(LOGISTIC, training, max_iterations=2)
+
+
 def test_nothing_to_train_on_is_an_error(examples):
     with pytest.raises(ValueError, match="no rows"):
         TrainingSet.of(examples.limit(0))
 
 
-def test_merged_copies_count_as_often_as_they_occur(examples):
-    copies = examples.withColumn("copy", F.explode(F.expr("sequence(1, 3 + 4 * target)"))).drop("copy")
-    merged, plain = TrainingSet.of(copies, merge_copies=True), TrainingSet.of(copies)
-    assert merged.n_rows == 300
-    trees = [fit(DECISION_TREE, rows, {"depth": 3}) for rows in (merged, plain)]
-    assert_same_rows(*(classifiers.score(examples, [tree]) for tree in trees))
-    weighted, unweighted = (fit(LOGISTIC, rows, {"reg": 0.1}).model.coefficients.toArray() for rows in (merged, plain))
-    assert weighted == pytest.approx(unweighted, abs=0.02)
-    assert list(weighted[13:]) == [0, 0]
-
-
-@pytest.mark.parametrize(
-    "family",
-    [
-        replace(DECISION_TREE, grid={"depth": (1, 2, 4, 8), "bins": (8,)}),
-        replace(RANDOM_FOREST, grid={"depth": (2, 4, 8), "bins": (8,), "trees": (3, 9)}),
-        replace(LOGISTIC, grid={"iterations": (1, 100, 1000), "reg": (0.5, 0.05)}),
-    ],
-    ids=lambda family: family.name,
-)
-def test_shared_runs_score_candidates_as_separate_fits_do(training, family):
-    (result,) = tuning.tune(training, [family], n_folds=2)
-    evaluator, folds = MulticlassClassificationEvaluator(labelCol="target"), tuning.make_folds(training, 2)
-    assert [candidate.settings for candidate in result.candidates] == family.candidates()
-    for candidate in result.candidates:
-        separate = [fit(family, fold.training, candidate.settings).model.transform(fold.held_out) for fold in folds]
-        assert candidate.fold_f1 == pytest.approx([evaluator.evaluate(predictions) for predictions in separate])
-
-    assert result.best.mean_f1 == max(candidate.mean_f1 for candidate in result.candidates)
-    assert result.best.mean_f1 > min(candidate.mean_f1 for candidate in result.candidates)
-    in_model = [float(result.winner.parameters()[name]) for name in result.winner.tuned_parameters()]
-    assert in_model == list(result.best.settings.values())
-
-
-def test_a_resumed_perceptron_runs_only_the_extra_iterations(training):
-    first = fit(PERCEPTRON, training, {"iterations": 4})
-    second = fit(PERCEPTRON, training, {"iterations": 7}, resume=first)
-    assert second.iterations_used == 3
-    assert second.model.summary().objectiveHistory[0] == pytest.approx(first.model.summary().objectiveHistory[-1])
-
-
-def test_candidates_with_too_few_bins_are_found_before_fitting(training):
-    assert tuning.usable_candidates(replace(DECISION_TREE, grid={"bins": (2, 3)}), training) == [{"bins": 3}]
+def test_every_fold_score_is_that_of_an_independent_fit_on_rows_with_repeats(spark, examples, quick_families):
+    copies = examples.withColumn("copy", F.explode(F.expr("sequence(0, IF(example_id = 1, 150, target))")))
+    copies = copies.withColumn("example_id", F.expr("example_id * 1000 + copy")).drop("copy")
+    results = tuning.tune(TrainingSet.of(copies), quick_families, n_folds=2)
+    fold = fold_of("customer_id", 2)
+    others = [TrainingSet.of(copies.where(fold != number)) for number in range(2)]
+
+    def check(run):
+        family, candidate, number = run
+        scores = classifiers.score(copies.where(fold == number), [fit(family, others[number], candidate.settings)])
+        assert candidate.fold_f1[number] == pytest.approx(quality(scores, []).first().weighted_f1), run
+
+    runs = [(r.winner.family, candidate, number) for r in results for candidate in r.candidates for number in range(2)]
+    map_concurrently(spark, check, runs)
+    for family, result in zip(quick_families, results, strict=True):
+        assert [candidate.settings for candidate in result.candidates] == family.candidates()
+        assert result.best.mean_f1 == max(candidate.mean_f1 for candidate in result.candidates)
+        in_model = [float(result.winner.parameters()[name]) for name in result.winner.tuned_parameters()]
+        assert in_model == list(result.best.settings.values())
+
+
+def test_candidates_with_too_few_bins_fail_the_search_unless_they_may_be_skipped(training):
+    family = replace(DECISION_TREE, grid={"bins": (2, 3)})
+    assert tuning.checked_candidates(family, training, skip_narrow=True) == [{"bins": 3}]
+    with pytest.raises(ValueError, match="3 bins"):
+        tuning.tune(training, [family], n_folds=2)
     with pytest.raises(ValueError, match="3 bins"):
-        tuning.tune(training, [replace(DECISION_TREE, grid={"bins": (2,)})], n_folds=2)
+        tuning.tune(training, [replace(family, grid={"bins": (2,)})], n_folds=2, skip_narrow=True)
 
 
 def test_a_model_folder_that_lost_a_part_is_not_saved(spark, saved_voters, tmp_path):
@@ -130,6 +155,8 @@ def test_a_model_saved_as_an_mllib_pipeline_is_reused(spark, training, tmp_path)
     store = ModelStore(spark, str(tmp_path))
     assert store.has(DECISION_TREE)
     assert store.load(DECISION_TREE).settings == {"depth": 2, "bins": 32}
+    next(tmp_path.glob("*/stages/*/data/*.parquet")).write_bytes(b"")
+    assert not store.has(DECISION_TREE)
 
 
 def test_the_parameter_table_marks_what_tuning_chooses(spark, saved_voters):
