@@ -2,30 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.operators.joins import sized
+from riskloom.operators.layout import shuffle_partitions
 from riskloom.sources import files
+from riskloom.sources.tables import small_table
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# The session setting for the buckets of a new table. By default there is one per shuffle partition.
+BUCKETS_SETTING = "spark.riskloom.tableBuckets"
 
-# After this many sets of changes they are folded into a new snapshot, to keep reading cheap.
+# A bucket with this many sets of changes is folded into a new snapshot, to keep reading it cheap.
 _MAX_PENDING_CHANGES = 16
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """What one version consists of: by bucket, the write with its snapshot and the writes with its changes since."""
+
+    n_buckets: int
+    schema: dict
+    snapshots: dict[str, str]
+    pending: dict[str, list[str]]
+    own_changes: list[str] | None
+    notes: dict[str, Any]
+
+    def folders(self, buckets: Iterable[str] | None = None) -> tuple[list[str], list[str]]:
+        """The snapshot folders and the change folders of some buckets, or of all."""
+        buckets = sorted(self.snapshots.keys() | self.pending.keys() if buckets is None else buckets)
+        snapshots = [f"{self.snapshots[bucket]}/{bucket}" for bucket in buckets if bucket in self.snapshots]
+        return snapshots, [f"{write}/{bucket}" for bucket in buckets for write in self.pending.get(bucket, [])]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept as a Parquet snapshot and the changes made since.
+    """A table with one row per key, kept in hash buckets that each have a Parquet snapshot and the changes since.
 
-    An upsert writes only the changed rows, to a folder of its own, and then creates a marker file. Folders
-    without a marker are ignored, so a write that stops midway leaves the earlier table readable and is simply
-    done again. There must be one writer at a time. Nothing is ever removed: folders with a lower version than
-    the newest snapshot can be left to the storage's retention rules.
+    Looking up or changing some keys touches only their buckets. Every write goes to a folder of its own and ends
+    with a manifest, so one that stops midway leaves the earlier table readable and is simply done again. There must
+    be one writer at a time. Nothing is ever removed: :meth:`superseded_folders` says what may be retired.
     """
 
     spark: SparkSession
@@ -34,26 +56,47 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last finished write, counted from 0, or -1 before the first."""
-        return max((version for version, _ in self._markers()), default=-1)
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the result."""
-        snapshot, pending = self._live_versions()
-        rows = self._scan(_SNAPSHOT, [snapshot])
-        if not pending:
-            return rows.drop("version")
-
-        changes = self._scan(_CHANGES, pending)
-        rows = rows.unionByName(changes.where("NOT is_deletion").drop("is_deletion"))
-        newest = changes.groupBy(F.struct(*self.keys).alias("changed_key")).agg(F.max("version").alias("newest"))
-        is_replaced = (F.struct(*self.keys) == F.col("changed_key")) & (F.col("version") < F.col("newest"))
-        return rows.join(sized(newest), is_replaced, "left_anti").drop("version")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self._write(_SNAPSHOT, self.version() + 1, rows)
-
-    def upsert(self, rows: DataFrame, *, delete: DataFrame | None = None, version: int | None = None) -> None:
+        return max(self._versions(), default=-1)
+
+    def notes(self) -> dict[str, Any]:
+        """What the last write recorded about itself."""
+        return self._manifest().notes
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version. Later writes do not affect the result."""
+        return self._rows(self._manifest(version))
+
+    def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with some keys, read from their buckets alone. ``wanted`` should be cheap to read repeatedly."""
+        manifest = self._manifest(version)
+        wanted = wanted.to(self._key_schema(manifest)).distinct()
+        buckets = [f"_bucket={number}" for (number,) in wanted.select(self._bucket(manifest)).distinct().collect()]
+        wanted = sized(wanted.select(F.struct(*self.keys).alias("_key")))
+        return self._rows(manifest, buckets).join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
+
+    def keys_changed(self, after: int, until: int) -> DataFrame:
+        """The keys that were upserted or deleted in a range of versions. Fails if the table was overwritten in it."""
+        changes = [self._manifest(version).own_changes for version in self._versions() if after < version <= until]
+        if None in changes:
+            raise ValueError(f"{self.path} was replaced as a whole after version {after}")
+        folders = [folder for own in changes for folder in own]
+        return self._scan(self._manifest(until), folders).select(*self.keys).distinct()
+
+    def overwrite(self, rows: DataFrame, *, version: int | None = None, notes: Mapping[str, Any] | None = None) -> None:
+        """Replace all rows. ``notes`` are committed together with them."""
+        version = self.version() + 1 if version is None else version
+        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark))))
+        empty = _Manifest(n_buckets, rows.schema.toNullable().jsonValue(), {}, {}, None, dict(notes or {}))
+        self._commit(version, replace(empty, snapshots=self._write(empty, version, rows)))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        delete: DataFrame | None = None,
+        version: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         """Remove the keys in ``delete``, then insert or replace ``rows``, which hold each key at most once.
 
         A stream passes its batch number as ``version``, so that a replayed batch changes nothing.
@@ -63,33 +106,81 @@ class KeyedTable:
         if version <= current:
             return
         if current < 0:
-            self._write(_SNAPSHOT, version, rows)
+            self.overwrite(rows, version=version, notes=notes)
             return
 
-        changes = rows.withColumn("is_deletion", F.lit(False))
+        earlier = self._manifest(current)
+        changes = rows.to(StructType.fromJson(earlier.schema))
         if delete is not None:
-            deletions = delete.select(*self.keys, F.lit(True).alias("is_deletion"))
+            deletions = delete.to(self._key_schema(earlier)).withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(_CHANGES, version, changes)
-        if len(self._live_versions()[1]) >= _MAX_PENDING_CHANGES:
-            self._write(_SNAPSHOT, version, self.read())
-
-    def _markers(self) -> list[tuple[int, str]]:
-        names = (name.partition(".") for name in files.list_names(self.spark, f"{self.path}/_finished"))
-        return [(int(version), kind) for version, _, kind in names if version.isdigit()]
-
-    def _live_versions(self) -> tuple[int, list[int]]:
-        """The version of the newest snapshot, and those of the changes since."""
-        markers = self._markers()
-        if not markers:
+        written = self._write(earlier, version, changes)
+        grown = {bucket: [*earlier.pending.get(bucket, []), write] for bucket, write in written.items()}
+        own_changes = [f"{write}/{bucket}" for bucket, write in written.items()]
+        manifest = replace(earlier, pending=earlier.pending | grown, own_changes=own_changes, notes=dict(notes or {}))
+        self._commit(version, self._fold_crowded_buckets(manifest, version))
+
+    def superseded_folders(self, oldest_needed: int | None = None) -> list[str]:
+        """The folders that no version from ``oldest_needed`` on, by default the current one, reads."""
+        oldest_needed = self.version() if oldest_needed is None else oldest_needed
+        last_reader = {}
+        for version in self._versions():
+            manifest = self._manifest(version)
+            for folders in (*manifest.folders(), manifest.own_changes or []):
+                last_reader |= dict.fromkeys(folders, version)
+        return [f"{self.path}/data/{folder}" for folder, version in last_reader.items() if version < oldest_needed]
+
+    def _fold_crowded_buckets(self, manifest: _Manifest, version: int) -> _Manifest:
+        crowded = {bucket for bucket, writes in manifest.pending.items() if len(writes) >= _MAX_PENDING_CHANGES}
+        if not crowded:
+            return manifest
+        folded = self._write(manifest, version, self._rows(manifest, crowded))
+        return replace(
+            manifest,
+            snapshots={bucket: write for bucket, write in manifest.snapshots.items() if bucket not in crowded} | folded,
+            pending={bucket: writes for bucket, writes in manifest.pending.items() if bucket not in crowded},
+        )
+
+    def _rows(self, manifest: _Manifest, buckets: Iterable[str] | None = None) -> DataFrame:
+        snapshots, changes = manifest.folders(buckets)
+        rows = self._scan(manifest, snapshots + changes)
+        if changes:
+            by_key = self._scan(manifest, changes).groupBy(F.struct(*self.keys).alias("_changed"))
+            newest = sized(by_key.agg(F.max("_version").alias("_newest")))
+            is_replaced = (F.struct(*self.keys) == F.col("_changed")) & (F.col("_version") < F.col("_newest"))
+            rows = rows.where("_deleted IS NULL").join(newest, is_replaced, "left_anti")
+        return rows.drop("_version", "_deleted")
+
+    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add("_version", "long").add("_deleted", "boolean")
+        if not folders:
+            return small_table(self.spark, [], schema)
+        paths = (f"{self.path}/data/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, manifest: _Manifest, version: int, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and give its name for each bucket that got some."""
+        write = f"{version}-{uuid.uuid4().hex[:12]}"
+        rows = rows.withColumns({"_version": F.lit(version).cast("long"), "_bucket": self._bucket(manifest)})
+        rows.hint("rebalance", "_bucket").write.parquet(f"{self.path}/data/{write}", partitionBy="_bucket")
+        names = files.list_names(self.spark, f"{self.path}/data/{write}")
+        return {name: write for name in names if name.startswith("_bucket=")}
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(manifest.n_buckets))
+
+    def _key_schema(self, manifest: _Manifest) -> StructType:
+        return StructType([StructType.fromJson(manifest.schema)[key] for key in self.keys])
+
+    def _versions(self) -> list[int]:
+        names = files.list_names(self.spark, f"{self.path}/_versions")
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = self.version() if version is None else version
+        if version < 0:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        snapshot = max(version for version, kind in markers if kind == _SNAPSHOT)
-        return snapshot, [version for version, _ in markers if version > snapshot]
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folders = [f"{self.path}/{kind}/version={version}" for version in versions]
-        return self.spark.read.option("basePath", f"{self.path}/{kind}").parquet(*folders)
+        return _Manifest(**files.read_json(self.spark, f"{self.path}/_versions/{version}.json"))
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{kind}/version={version}", mode="overwrite")
-        files.touch(self.spark, f"{self.path}/_finished/{version}.{kind}")
+    def _commit(self, version: int, manifest: _Manifest) -> None:
+        files.write_json(self.spark, f"{self.path}/_versions/{version}.json", asdict(manifest))

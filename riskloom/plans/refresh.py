@@ -1,11 +1,14 @@
 """Keeping the stored history, features and scores up to date with a feed of new and corrected statements.
 
 What each refresh writes grows with the feed, not with the stored table, and repeating one changes nothing.
-For each new feed, refresh the features and scores against the stored history first, and merge the feed last.
+A derived table records the version of the history that it reflects. A refresh catches up from there, so feeds can be
+merged before or after it.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +16,14 @@ from riskloom.models.classifiers import RANDOM_FOREST, Classifier, score_side_by
 from riskloom.models.store import ModelStore
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.history import merged_history_of, pending_changes, touched_customers
+from riskloom.operators.joins import lookup
 from riskloom.operators.labels import label_customers
 from riskloom.operators.layout import use_all_cores
-from riskloom.operators.rollup import customer_features
+from riskloom.operators.rollup import FEATURE_COLUMNS, customer_features
 from riskloom.operators.upsert import KeyedTable
 from riskloom.plans.scoring import fit_on_customers
 from riskloom.schema import Roles
-from riskloom.sources.tables import read_parquet, read_statements
+from riskloom.sources.tables import read_parquet, read_statements, union_all
 from riskloom.sources.workspace import materialize
 
 
@@ -33,10 +37,11 @@ def customer_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["customer_id"])
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The statements in a stored history, or in a plain Parquet table."""
+def read_history(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The statements and version of a stored history. A plain Parquet table has the version -1."""
     table = history_table(spark, path)
-    return table.read() if table.version() >= 0 else read_statements(spark, path)
+    version = table.version()
+    return table.read(version) if version >= 0 else read_statements(spark, path), version
 
 
 def store_history(spark: SparkSession, statements_path: str, table_path: str) -> None:
@@ -53,26 +58,64 @@ def merge_feed(spark: SparkSession, feed_path: str, table_path: str) -> None:
 
 def store_features(spark: SparkSession, statements_path: str, table_path: str) -> None:
     """Build the stored feature table from the whole history."""
-    statements = read_history(spark, statements_path)
-    features = customer_features(statements, Roles.of(statements))
-    customer_table(spark, table_path).overwrite(features.withColumn("refreshed", F.lit(False)))
-
-
-def _recompute_touched(history: DataFrame, feed: DataFrame, roles: Roles) -> tuple[DataFrame, DataFrame]:
-    """The customers that a feed touches, and the new features of those among them who still have statements."""
-    changes = materialize(pending_changes(history, feed))
-    touched = materialize(touched_customers(history, changes))
-    return touched, customer_features(merged_history_of(touched, history, changes), roles)
-
-
-def refresh_features(spark: SparkSession, statements_path: str, feed_path: str, table_path: str) -> None:
-    """Recompute the stored features of the customers that a feed touches, and only theirs.
-
-    ``statements_path`` is the history before the feed. A customer left without statements is deleted.
+    statements, version = read_history(spark, statements_path)
+    features = customer_features(statements, Roles.of(statements)).withColumn("refreshed", F.lit(False))
+    customer_table(spark, table_path).overwrite(features, notes={"history_version": version})
+
+
+class _Backlog(NamedTuple):
+    """The customers whose derived rows are stale, all their statements, and the notes to commit with new rows."""
+
+    customers: DataFrame
+    statements: DataFrame
+    notes: dict
+
+
+def _backlog(derived: KeyedTable, statements_path: str, feed_path: str | None) -> _Backlog:
+    spark, reflected = derived.spark, derived.notes()
+    history, version = read_history(spark, statements_path)
+    since = reflected["history_version"]
+    if since > version:
+        raise ValueError(f"{derived.path} was not built from the history in {statements_path}")
+    if since == version and reflected.get("unmerged_feed") not in (None, feed_path):
+        raise ValueError(f"merge {reflected['unmerged_feed']} into the history first: {derived.path} reflects it")
+
+    owners = [history.limit(0)]
+    if since < version:
+        stored = history_table(spark, statements_path)
+        changed = materialize(stored.keys_changed(since, version))
+        owners += [stored.read_keys(changed, since), stored.read_keys(changed, version)]
+    customers = union_all(rows.select("customer_id") for rows in owners).dropna()
+    notes = {"history_version": version}
+    if feed_path is None:
+        customers = materialize(customers.distinct())
+        return _Backlog(customers, lookup(history, customers, ["customer_id"], "left_semi"), notes)
+
+    changes = materialize(pending_changes(history, read_parquet(spark, feed_path)))
+    customers = materialize(customers.union(touched_customers(history, changes)).distinct())
+    notes["unmerged_feed"] = None if changes.isEmpty() else feed_path
+    return _Backlog(customers, merged_history_of(customers, history, changes), notes)
+
+
+def refresh_features(
+    spark: SparkSession, statements_path: str, table_path: str, *, feed_path: str | None = None
+) -> DataFrame:
+    """Recompute the stored features of the customers whose statements changed, and only theirs.
+
+    Those are the customers touched by whatever was merged into the history since the last refresh, and by
+    ``feed_path``, a feed that need not be merged yet. One left without statements is deleted. Gives these customers
+    with their new features and the ``action`` taken: insert, update or delete.
     """
-    history = read_history(spark, statements_path)
-    touched, features = _recompute_touched(history, read_parquet(spark, feed_path), Roles.of(history))
-    customer_table(spark, table_path).upsert(features.withColumn("refreshed", F.lit(True)), delete=touched)
+    table = customer_table(spark, table_path)
+    stale, statements, notes = _backlog(table, statements_path, feed_path)
+    before = table.read_keys(stale).selectExpr("customer_id", "true AS was_stored")
+    features = customer_features(statements, Roles.of(statements)).withColumn("refreshed", F.lit(True))
+    table.upsert(features, delete=stale, notes=notes)
+
+    action = F.when(F.isnull("n_rows"), "delete").when(F.col("was_stored"), "update").otherwise("insert")
+    after = table.read_keys(stale)
+    changed = stale.join(before.hint("merge"), "customer_id", "left").join(after.hint("merge"), "customer_id", "left")
+    return changed.select("customer_id", action.alias("action"), *FEATURE_COLUMNS[1:]).fillna(0, "n_rows")
 
 
 def _scores(features: DataFrame, transform: FeatureTransform, forest: Classifier) -> DataFrame:
@@ -83,28 +126,30 @@ def store_scores(
     spark: SparkSession, statements_path: str, labels_path: str, model_path: str, table_path: str
 ) -> None:
     """Fit and save the transform and a random forest on the labelled customers, and store every customer's score."""
-    statements = read_history(spark, statements_path)
+    statements, version = read_history(spark, statements_path)
     roles = Roles.of(statements)
     features = materialize(customer_features(statements, roles))
     labelled = materialize(label_customers(features, read_parquet(spark, labels_path)))
     transform, (forest,) = fit_on_customers(labelled, roles, [RANDOM_FOREST], ModelStore(spark, model_path))
     scores = _scores(features, transform, forest)
     customer_table(spark, table_path).overwrite(
-        scores.selectExpr("customer_id", "n_rows", "false AS refreshed", "score AS old_score", "score")
+        scores.selectExpr("customer_id", "n_rows", "false AS refreshed", "score AS old_score", "score"),
+        notes={"history_version": version},
     )
 
 
 def refresh_scores(
-    spark: SparkSession, statements_path: str, feed_path: str, model_path: str, table_path: str
+    spark: SparkSession, statements_path: str, model_path: str, table_path: str, *, feed_path: str | None = None
 ) -> None:
-    """Rescore the customers that a feed touches with the saved transform and forest, fitting nothing.
+    """Rescore the customers whose statements changed with the saved transform and forest, fitting nothing.
 
+    They are found as in :func:`refresh_features`.
     ``old_score`` stays the score from when the table was built. A customer left without statements is deleted.
     """
     store, table = ModelStore(spark, model_path), customer_table(spark, table_path)
     transform = FeatureTransform.load(spark, store.transform_path)
-    history, feed = read_history(spark, statements_path), read_parquet(spark, feed_path)
-    touched, features = _recompute_touched(history, feed, transform.roles)
-    scores = _scores(features, transform, store.load(RANDOM_FOREST)).withColumn("refreshed", F.lit(True))
-    old_scores = table.read().select("customer_id", "old_score").hint("merge")
-    table.upsert(scores.join(old_scores, "customer_id", "left"), delete=touched)
+    stale, statements, notes = _backlog(table, statements_path, feed_path)
+    scores = _scores(customer_features(statements, transform.roles), transform, store.load(RANDOM_FOREST))
+    old_scores = table.read_keys(stale).select("customer_id", "old_score").hint("merge")
+    scores = scores.withColumn("refreshed", F.lit(True)).join(old_scores, "customer_id", "left")
+    table.upsert(scores, delete=stale, notes=notes)

@@ -29,11 +29,12 @@ STATEMENTS_UPSERT_SQL = f"WITH {sql.MERGED_HISTORY} SELECT {sql.PACKED}, deliver
 
 
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer features after recomputing only the customers that the feed touches."""
+    """The stored customer features after recomputing only the customers that the feed touches, twice over."""
     statements, feed = _history_and_feed(data_dir)
     table = new_folder(spark, "features_refresh")
     refresh.store_features(spark, statements, table)
-    refresh.refresh_features(spark, statements, feed, table)
+    refresh.refresh_features(spark, statements, table, feed_path=feed)
+    refresh.refresh_features(spark, statements, table, feed_path=feed)
     features = refresh.customer_table(spark, table).read()
     return features.select("customer_id", "refreshed", "n_rows", "stats", "last_codes")
 
@@ -54,5 +55,5 @@ def scores_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     statements, feed = _history_and_feed(data_dir)
     out = new_folder(spark, "scores_refresh")
     refresh.store_scores(spark, statements, table_path(data_dir, "customer_labels"), f"{out}/models", f"{out}/scores")
-    refresh.refresh_scores(spark, statements, feed, f"{out}/models", f"{out}/scores")
+    refresh.refresh_scores(spark, statements, f"{out}/models", f"{out}/scores", feed_path=feed)
     return refresh.customer_table(spark, f"{out}/scores").read()

@@ -37,8 +37,7 @@ class CustomerFeatures(StreamJob):
         def extend(statements: DataFrame, batch_id: int) -> None:
             earlier = None
             if table.version() >= 0:
-                customers = materialize(statements.select("customer_id").distinct())
-                earlier = table.read().join(sized(customers), "customer_id", "left_semi")
+                earlier = table.read_keys(materialize(statements.select("customer_id").distinct()))
             table.upsert(customer_summaries(statements, roles, earlier=earlier), version=batch_id)
 
         return arrivals.writeStream.foreachBatch(extend)

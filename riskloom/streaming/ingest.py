@@ -17,7 +17,7 @@ from riskloom.operators.upsert import KeyedTable
 from riskloom.schema import FEED_TYPES, LINE_TYPES, ddl
 from riskloom.sources.tables import read_parquet
 from riskloom.sources.workspace import materialize
-from riskloom.streaming.runner import StreamJob, append_batch, for_each_batch, upsert_updates
+from riskloom.streaming.runner import StreamJob, append_batch, for_each_batch
 
 _FILE = ("folder", "file_name")
 
@@ -70,7 +70,10 @@ class LabelSplit(StreamJob):
 
 
 class FeedUpsert(StreamJob):
-    """Keep the newest message on every statement, and count its distinct messages in ``n_versions``."""
+    """Keep the newest message on every statement, and count its distinct messages in ``n_versions``.
+
+    The stream remembers only the ids of the messages that it has seen. Their contents are in the stored table.
+    """
 
     types = FEED_TYPES
 
@@ -79,13 +82,19 @@ class FeedUpsert(StreamJob):
         return KeyedTable(self.spark, f"{self.out}/statements", ["statement_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        current = (
-            arrivals.selectExpr("statement_id", "delivery_id", "struct(*) AS message")
-            .dropDuplicates(["delivery_id"])
-            .groupBy("statement_id")
-            .agg(F.max_by("message", "delivery_id").alias("message"), F.count("*").alias("n_versions"))
-        )
-        return upsert_updates(current.select("message.*", "n_versions"), self._table)
+        table = self._table
+
+        def merge(messages: DataFrame, batch_id: int) -> None:
+            # Reading the batch also makes the stream save its state when the table has this batch already.
+            touched = materialize(messages.select("statement_id").distinct())
+            versions = messages.withColumn("n_versions", F.lit(1).cast("long"))
+            if table.version() >= 0:
+                versions = versions.unionByName(table.read_keys(touched))
+            newest = F.max_by(F.struct(*messages.columns), "delivery_id").alias("message")
+            current = versions.groupBy("statement_id").agg(newest, F.sum("n_versions").alias("n_versions"))
+            table.upsert(current.select("message.*", "n_versions"), version=batch_id)
+
+        return for_each_batch(arrivals.dropDuplicates(["delivery_id"]), merge)
 
     def result(self) -> DataFrame:
         return self._table.read()

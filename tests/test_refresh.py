@@ -46,7 +46,7 @@ def test_a_write_that_stops_midway_leaves_the_earlier_table(table, rows, monkeyp
 
     table.overwrite(rows({"a": 1}))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(upsert.files, "touch", stop)
+        patch.setattr(upsert.files, "write_json", stop)
         table.upsert(rows({"a": 2, "lost": 2}))
     assert contents(table) == {"a": 1}
     table.upsert(rows({"a": 3}))
@@ -59,14 +59,34 @@ def test_a_replayed_version_changes_nothing(table, rows):
     assert contents(table) == {"a": 2}
 
 
-def test_changes_are_folded_into_a_new_snapshot(table, rows, monkeypatch):
+def buckets_read(frame) -> set[str]:
+    return {name.split("/")[-2] for name in frame.inputFiles()}
+
+
+def test_one_key_is_read_and_written_in_its_own_bucket_alone(table, rows, tmp_path):
+    table.overwrite(rows({f"c{n}": n for n in range(100)}))
+    table.upsert(rows({"c7": -7}))
+    found = table.read_keys(rows({"c7": 0}))
+    assert found.collect() == [("c7", -7)] and table.read_keys(rows({"c7": 0}), version=0).collect() == [("c7", 7)]
+    assert len(buckets_read(table.read())) == 8
+    assert buckets_read(found) == {folder.name for folder in tmp_path.glob("table/data/1-*/_bucket=*")}
+    assert len(buckets_read(found)) == 1
+
+
+def test_only_crowded_buckets_are_folded_and_what_they_replace_can_be_retired(table, rows, monkeypatch):
     monkeypatch.setattr(upsert, "_MAX_PENDING_CHANGES", 2)
-    table.overwrite(rows({"a": 0, "gone": 0}))
-    table.upsert(rows({"a": 1}), delete=rows({"gone": 0}))
-    table.upsert(rows({"b": 2}))
-    assert all("snapshot/version=2" in name for name in table.read().inputFiles())
-    table.upsert(rows({"b": 3}))
-    assert contents(table) == {"a": 1, "b": 3}
+    expected = {f"c{n}": n for n in range(100)}
+    table.overwrite(rows(expected))
+    table.upsert(rows({"c7": 1}))
+    table.upsert(rows({}), delete=rows({"c7": 0}))
+    writes = [name.split("/")[-3].partition("-")[0] for name in table.read().inputFiles()]
+    assert sorted(writes) == ["0"] * 7 + ["2"]
+
+    assert len(table.superseded_folders()) == 2 and not table.superseded_folders(oldest_needed=1)
+    assert not any(folder in name for folder in table.superseded_folders() for name in table.read().inputFiles())
+    table.upsert(rows({"new": 3}))
+    del expected["c7"]
+    assert contents(table) == expected | {"new": 3}
 
 
 def test_an_older_message_in_a_later_feed_does_not_win(spark, tmp_path):
@@ -85,37 +105,57 @@ def test_a_repeated_feature_refresh_still_equals_a_rebuild(spark, awkward_dir, t
     history, feed = table_path(awkward_dir, "statements"), table_path(awkward_dir, "statement_feed")
     refresh.store_features(spark, history, str(tmp_path))
     for _ in range(2):
-        refresh.refresh_features(spark, history, feed, str(tmp_path))
+        refresh.refresh_features(spark, history, str(tmp_path), feed_path=feed)
     stored = refresh.customer_table(spark, str(tmp_path)).read()
     rebuilt = run_sql(FEATURES_REFRESH_SQL, awkward_dir)
     assert_same_rows(stored.select(*rebuilt.column_names), rebuilt)
     assert stored.where("customer_id = 'moved away'").isEmpty()
 
 
-def test_features_follow_the_stored_history_through_feeds_that_come_out_of_order(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("merge_first", [False, True])
+def test_features_follow_feeds_that_come_out_of_order_whenever_they_are_merged(spark, awkward_dir, tmp_path, merge_first):
     history, features = str(tmp_path / "history"), str(tmp_path / "features")
     refresh.store_history(spark, table_path(awkward_dir, "statements"), history)
     refresh.store_features(spark, history, features)
     for name, condition in [("newer", "delivery_id >= 25"), ("older", "delivery_id < 25")]:
         feed = str(tmp_path / name)
         read_table(spark, awkward_dir, "statement_feed").where(condition).write.parquet(feed)
-        refresh.refresh_features(spark, history, feed, features)
-        refresh.merge_feed(spark, feed, history)
+        if merge_first:
+            refresh.merge_feed(spark, feed, history)
+        refresh.refresh_features(spark, history, features, feed_path=feed)
+        if not merge_first:
+            refresh.merge_feed(spark, feed, history)
     rebuilt = run_sql(FEATURES_REFRESH_SQL, awkward_dir)
     assert_same_rows(refresh.customer_table(spark, features).read().select(*rebuilt.column_names), rebuilt)
 
 
+def test_a_refresh_that_cannot_know_what_is_stale_fails(spark, tmp_path):
+    statements = samples.narrow_portfolio(3)[0]
+    source = samples.write(tmp_path / "source", statements, samples.NARROW_TYPES)
+    feed_types = samples.NARROW_TYPES | {"delivery_id": "bigint"}
+    feed = samples.write(tmp_path / "feed", [statements[0] | {"delivery_id": 1}], feed_types)
+    history, features = str(tmp_path / "history"), str(tmp_path / "features")
+    refresh.store_history(spark, source, history)
+    refresh.store_features(spark, history, features)
+    refresh.refresh_features(spark, history, features, feed_path=feed)
+    with pytest.raises(ValueError, match="into the history first"):
+        refresh.refresh_features(spark, history, features)
+    refresh.store_history(spark, source, history)
+    with pytest.raises(ValueError, match="replaced as a whole"):
+        refresh.refresh_features(spark, history, features)
+
+
 def test_only_touched_customers_are_rescored(spark, awkward_dir, tmp_path):
     history, feed = table_path(awkward_dir, "statements"), table_path(awkward_dir, "statement_feed")
     models, table = str(tmp_path / "models"), refresh.customer_table(spark, str(tmp_path / "scores"))
     refresh.store_scores(spark, history, table_path(awkward_dir, "customer_labels"), models, table.path)
     before = dict(table.read().select("customer_id", "score").collect())
-    refresh.refresh_scores(spark, history, feed, models, table.path)
+    refresh.refresh_scores(spark, history, models, table.path, feed_path=feed)
     after = table.read()
 
     features = refresh.customer_table(spark, str(tmp_path / "features"))
     refresh.store_features(spark, history, features.path)
-    refresh.refresh_features(spark, history, feed, features.path)
+    refresh.refresh_features(spark, history, features.path, feed_path=feed)
     store, rebuilt = ModelStore(spark, models), features.read()
     vectors = FeatureTransform.load(spark, store.transform_path).apply(rebuilt)
     expected = score_side_by_side(vectors, [store.load(RANDOM_FOREST)])
