@@ -4,22 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskloom.concurrency import map_concurrently, run_concurrently
+from riskloom.concurrency import map_concurrently
 from riskloom.functions.draws import SAMPLE_SHARE, SEED, sample_side, split_side
 from riskloom.operators.labels import label_statements
 from riskloom.operators.splits import UNIT_KEYS
+from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.tables import union_named, with_statement_ids, write_parquet
 from riskloom.sources.workspace import materialize
 
+_WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def write_split(labelled: DataFrame, side: Column, train_path: str, test_path: str) -> DataFrame:
-    """Overwrite two Parquet folders with the rows whose ``side`` is train and test, and give them with ``split``."""
-    paths = {"train": train_path, "test": test_path}
-    written = map_concurrently(
-        labelled.sparkSession, lambda name: write_parquet(labelled.where(side == name), paths[name]), paths
-    )
-    return union_named(dict(zip(paths, written)), "split")
+    """Overwrite two Parquet folders with the rows whose ``side`` is train and test, and give them with ``split``.
+
+    The rows are computed and written once, partitioned by side, and each side's files are then moved into its
+    folder. Only folders on different file systems take a pass each.
+    """
+    spark, paths = labelled.sparkSession, {"train": train_path, "test": test_path}
+    if not files.share_a_file_system(spark, *paths.values()):
+        return union_named({name: write_parquet(labelled.where(side == name), paths[name]) for name in paths}, "split")
+
+    for path in paths.values():
+        labelled.limit(0).write.options(**_WITHOUT_SUCCESS_MARKER).parquet(path, mode="overwrite")
+    staging = f"{train_path}/_staging"
+    labelled.withColumn("_side", side).write.options(**_WITHOUT_SUCCESS_MARKER).parquet(staging, partitionBy="_side")
+    for name, path in paths.items():
+        files.move_contents(spark, f"{staging}/_side={name}", path)
+        files.touch(spark, f"{path}/_SUCCESS")
+    return union_named({name: spark.read.schema(labelled.schema).parquet(paths[name]) for name in paths}, "split")
 
 
 def write_sample(labelled: DataFrame, side: Column, train_small_path: str, test_small_path: str) -> DataFrame:
@@ -54,14 +68,9 @@ def prepare(
     """
     history = with_statement_ids(read_csv(spark, history_csv, infer_types=infer_types, multiline=multiline))
     labels = read_csv(spark, labels_csv, multiline=multiline)
-    # Parsing the text and joining the labels are the costly steps, so the four outputs share one run of them.
-    labelled = materialize(label_statements(history, labels))
-
     key = UNIT_KEYS[unit]
+    # Parsing the text and joining the labels are the costly steps, so the sample is drawn from what they wrote.
+    written = write_split(label_statements(history, labels), split_side(key, seed), train_path, test_path)
     small_side = sample_side(key, seed, sample_share)
-    _, written = run_concurrently(
-        spark,
-        lambda: write_sample(labelled, small_side, train_small_path, test_small_path),
-        lambda: write_split(labelled, split_side(key, seed), train_path, test_path),
-    )
+    write_sample(written.drop("split"), small_side, train_small_path, test_small_path)
     return written.select("statement_id", "customer_id", "target", "split", small_side.alias("small_split"))

@@ -96,6 +96,7 @@ class Roles:
     @classmethod
     def of(cls, statements: DataFrame, categorical: Collection[str] = CATEGORICAL) -> Roles:
         """Read the roles off a table, refusing a continuous column that does not hold numbers."""
+        categorical = {name.lower() for name in categorical}
         roles = {name: role_of(name, categorical) for name in statements.columns}
         continuous = tuple(name for name, role in roles.items() if role == "continuous")
         misfits = sorted(set(continuous) - set(numeric_columns(statements, continuous)))

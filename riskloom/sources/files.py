@@ -40,6 +40,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def share_a_file_system(spark: SparkSession, *paths: str) -> bool:
+    """Whether files can be moved between the paths without copying them through Spark."""
+    return len({_locate(spark, path)[0].getUri().toString() for path in paths}) == 1
+
+
+def move_contents(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the files of a folder, which may be missing, into another on the same file system."""
+    for name in list_names(spark, folder):
+        system, location = _locate(spark, f"{folder}/{name}")
+        if not system.rename(location, _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {name} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that is never seen half-written."""
     system, location = _locate(spark, path)
