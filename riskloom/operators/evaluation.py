@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.metrics import CONFUSION, MEASURES, confusion_counts, is_binary, quality_measures, ratio
+from riskloom.functions.metrics import (
+    CONFUSION,
+    MEASURES,
+    confusion_counts,
+    is_binary,
+    is_number,
+    quality_measures,
+    ratio,
+)
 from riskloom.operators.roc import roc_area
 from riskloom.sources.workspace import materialize
 
@@ -31,10 +39,11 @@ def quality(
     return counts.withColumns(quality_measures()).select(*groups, *CONFUSION, *MEASURES, *aggregates)
 
 
-def quality_with_area(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+def quality_with_area(scores: DataFrame, groups: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """:func:`quality` and the exact ROC area ``auc`` of ``score``, computing the scores only once."""
-    scores = materialize(scores.select(*groups, "target", "prediction", "score"))
-    return quality(scores, groups).join(roc_area(scores, groups).select(*groups, "auc"), list(groups), "left")
+    scores = materialize(scores.select(*groups, "target", "prediction", "score", F.lit(weight).alias("weight")))
+    areas = roc_area(scores, groups, F.col("weight")).select(*groups, "auc")
+    return quality(scores, groups, F.col("weight")).join(areas, list(groups), "left")
 
 
 def quality_by_class(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -52,3 +61,51 @@ def quality_by_class(predictions: DataFrame, groups: Sequence[str]) -> DataFrame
             }
         )
     )
+
+
+def calibration(outcomes: DataFrame, groups: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """Per group and band of ``probability``: how the mean probability compares with the rate of defaults.
+
+    ``brier`` and ``calibration_error``, the row-weighted mean gap, cover the whole group and repeat in each band.
+    """
+    probability, target = F.col("probability"), F.col("target")
+    band = F.least(F.floor(n_bands * probability), F.lit(n_bands - 1)).cast("int").alias("band")
+    bands = outcomes.where(probability.between(0, 1)).groupBy(*groups, band)
+    bands = bands.agg(
+        F.count("*").alias("n_rows"),
+        F.sum(target).alias("n_positive"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg(target).alias("default_rate"),
+        F.avg((probability - target) ** 2).alias("brier"),
+    )
+
+    def over_all_bands(value: Column) -> Column:
+        group = Window.partitionBy(*groups)
+        return F.sum(value * F.col("n_rows")).over(group) / F.sum("n_rows").over(group)
+
+    gap = F.abs(F.col("mean_probability") - F.col("default_rate"))
+    return bands.withColumns({"brier": over_all_bands(F.col("brier")), "calibration_error": over_all_bands(gap)})
+
+
+def paired_scores(log: DataFrame) -> DataFrame:
+    """``model_a, model_b, target, score_a, score_b``: the latest raw scores of each two models that scored a customer.
+
+    Only customers with one outcome count. A customer's list holds one score per model, however often it was scored.
+    """
+    outcome = F.when(is_binary("target"), F.col("target"))
+    latest = F.max(F.when(is_number("raw_score"), F.struct("scored_at", "score_id", "raw_score")))["raw_score"]
+    scored = F.when(F.isnotnull("score"), F.struct("model", "score"))
+    return (
+        log.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", "model")
+        .agg(latest.alias("score"), F.min(outcome).alias("lowest"), F.max(outcome).alias("highest"))
+        .groupBy("customer_id")
+        .agg(
+            F.sort_array(F.collect_list(scored)).alias("scores"),
+            F.when(F.min("lowest") == F.max("highest"), F.min("lowest")).alias("target"),
+        )
+        .where("target IS NOT NULL")
+        .select("*", F.posexplode("scores").alias("position", "a"))
+        .withColumn("b", F.explode(F.expr("slice(scores, position + 2, size(scores))")))
+        .selectExpr("a.model AS model_a", "b.model AS model_b", "target", "a.score AS score_a", "b.score AS score_b")
+    )

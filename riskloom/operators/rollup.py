@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions import summaries
 from riskloom.functions.arrays import name_at, number_array, text_array
-from riskloom.operators.history import fill_missing
-from riskloom.schema import CODE_STATS, HISTORY_ORDER, MEASURE_STATS, Roles, quoted
+from riskloom.operators.history import codes_by_column, fill_missing, last_codes
+from riskloom.schema import HISTORY_ORDER, MEASURE_STATS, Roles, quoted
 
 # The kernel travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(summaries)
@@ -117,16 +117,16 @@ def measure_statistics(statements: DataFrame, columns: Sequence[str], *, fill: b
 
 
 def code_statistics(statements: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per customer and categorical column: ``n_values``, ``last_code`` and the exact ``n_unique``."""
-    features = customer_features(statements, Roles(categorical=tuple(columns)))
-    first_stat = F.col("position") * len(CODE_STATS)
-    return features.select("customer_id", "stats", F.posexplode("last_codes").alias("position", "last_code")).select(
-        "customer_id",
-        name_at(columns, F.col("position")).alias("column_name"),
-        F.col("stats")[first_stat].cast("bigint").alias("n_values"),
-        "last_code",
-        F.col("stats")[first_stat + 1].cast("bigint").alias("n_unique"),
+    """One row per customer and categorical column: ``n_values``, ``last_code`` and the exact ``n_unique``.
+
+    These few aggregates need no kernel. Both are partial before their shuffles, and no set of codes is ever held.
+    """
+    codes = codes_by_column(statements.where("customer_id IS NOT NULL"), columns, ["customer_id"])
+    counts = codes.groupBy("customer_id", "column_name").agg(
+        F.count("code").alias("n_values"), F.count_distinct("code").alias("n_unique")
     )
+    with_last = counts.join(last_codes(statements, columns).hint("merge"), ["customer_id", "column_name"])
+    return with_last.selectExpr("customer_id", "column_name", "n_values", "code AS last_code", "n_unique")
 
 
 def to_named_columns(features: DataFrame, roles: Roles, types: Mapping[str, str]) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.metrics import MEASURES
 from riskloom.operators import roc
 from riskloom.operators.evaluation import (
+    calibration,
     logged_outcomes,
     logged_predictions,
+    paired_scores,
     quality,
     quality_by_class,
     quality_with_area,
@@ -103,10 +105,10 @@ SELECT model, threshold, tp, fp, tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curves small enough to plot, however long the log is.
 
-    One row per model with both classes: at most 1,001 points of the true curve, and their area, which is within
-    0.001 of the exact one.
+    One row per model with both classes: at most 1,000 points of the true curve, and their area, which is within
+    0.002 of the exact one.
     """
-    return roc.thinned_roc(_raw_scores(spark, data_dir), ["model"])
+    return roc.binned_roc(_raw_scores(spark, data_dir), ["model"])
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +136,59 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     results = materialize(results.withColumn("line", reports.metrics_line(results.columns)))
     reports.write_report(results, F.col("line"), new_folder(spark, "model_report"))
     return results
+
+
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gaps between the models' ROC areas exceed chance.
+
+    Each pair is compared on the customers that both scored. A gap is beyond chance if its interval excludes 0.
+    """
+    return roc.area_differences(materialize(paired_scores(_log(spark, data_dir))), ["model_a", "model_b"])
+
+
+AUC_DIFFERENCE_TEST_SQL = """
+WITH outcomes AS (
+    SELECT customer_id, min(target) AS target FROM model_scores WHERE target IN (0, 1)
+    GROUP BY customer_id HAVING count(DISTINCT target) = 1
+), latest AS (
+    SELECT customer_id, model, raw_score FROM model_scores WHERE NOT isnan(raw_score)
+    QUALIFY row_number() OVER (PARTITION BY customer_id, model ORDER BY scored_at DESC, score_id DESC) = 1
+), shared AS (
+    SELECT a.model AS model_a, b.model AS model_b, customer_id, target, a.raw_score AS a, b.raw_score AS b
+    FROM latest a JOIN latest b USING (customer_id) JOIN outcomes USING (customer_id) WHERE a.model < b.model
+), placements AS (
+    SELECT model_a, model_b, own.customer_id, own.target,
+        avg(sign(own.a - other.a) * (own.target - other.target) + 1) / 2 AS a,
+        avg(sign(own.b - other.b) * (own.target - other.target) + 1) / 2 AS b
+    FROM shared own JOIN shared other USING (model_a, model_b) WHERE own.target <> other.target GROUP BY ALL
+)
+SELECT model_a, model_b, count(*) FILTER (target = 1) AS n_positive, count(*) FILTER (target = 0) AS n_negative,
+    avg(a) FILTER (target = 1) AS auc_a, avg(b) FILTER (target = 1) AS auc_b, auc_a - auc_b AS difference,
+    sqrt(
+        var_samp(a - b) FILTER (target = 1) / n_positive + var_samp(a - b) FILTER (target = 0) / n_negative
+    ) AS std_error,
+    difference - 1.96 * std_error AS ci_low, difference + 1.96 * std_error AS ci_high
+FROM placements GROUP BY model_a, model_b HAVING least(n_positive, n_negative) >= 2
+"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities can be read as risks: predicted against observed defaults in ten bands."""
+    return calibration(logged_outcomes(_log(spark, data_dir), "probability"), ["model"])
+
+
+SCORE_CALIBRATION_SQL = """
+WITH used AS (
+    SELECT DISTINCT * FROM model_scores WHERE target IN (0, 1) AND probability BETWEEN 0 AND 1
+), bands AS (
+    SELECT model, least(floor(10 * probability), 9)::INTEGER AS band, count(*) AS n_rows,
+        count(*) FILTER (target = 1) AS n_positive, avg(probability) AS mean_probability, avg(target) AS default_rate
+    FROM used GROUP BY ALL
+)
+FROM bands
+JOIN (SELECT model, avg((probability - target) ** 2) AS brier FROM used GROUP BY model) USING (model)
+JOIN (
+    SELECT model, sum(abs(mean_probability - default_rate) * n_rows) / sum(n_rows) AS calibration_error
+    FROM bands GROUP BY model
+) USING (model)
+"""

@@ -57,6 +57,25 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, configure, skewed
     assert "SortMergeJoin" in plan_of(joins.lookup(skewed, wide, ["key"]))
 
 
+@pytest.mark.parametrize("wrapped", ["struct(text)", "array(struct(text))", "map(1, array(text))", "binary(text)"])
+def test_long_values_are_measured_however_they_are_nested(spark, configure, wrapped):
+    configure({joins.BROADCAST_SETTING: "24000"})
+    for length, fits in [(1, True), (10_000, False)]:
+        keys = spark.range(100).selectExpr(f"repeat('k', {length}) AS text").selectExpr(f"{wrapped} AS key")
+        assert joins.can_broadcast(keys) == fits
+
+
+def test_a_type_of_unknown_size_is_refused(spark):
+    with pytest.raises(TypeError, match="variant"):
+        joins.can_broadcast(spark.range(1).selectExpr("parse_json('1')"))
+
+
+def test_the_binned_curve_sorts_no_scores_and_the_code_statistics_need_no_python(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(evaluation.roc, "materialize", lambda frame: frame)
+    assert "rangepartitioning" not in plan_of(evaluation.roc_auc_binned(spark, small_dir))
+    assert not re.search("Arrow|Python|Pandas", plan_of(features.rollup_categorical(spark, small_dir)))
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_one_large_group_is_ranked_in_even_slices(spark):
     rows = spark.range(20_000).selectExpr("'only' AS model", "exp(id / 100) AS score", "id", "1 AS row")
