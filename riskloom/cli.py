@@ -16,7 +16,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import queries
-from riskloom.plans import chain, end_to_end, ensemble, featurize, load, prepare, refresh, scoring, train
+from riskloom.plans import (
+    backtest,
+    chain,
+    end_to_end,
+    ensemble,
+    export,
+    featurize,
+    load,
+    plain_csv,
+    prepare,
+    refresh,
+    scoring,
+    train,
+)
 from riskloom.session import build_session
 from riskloom.sources.tables import write_parquet
 from riskloom.streaming import features, ingest, scores
@@ -25,11 +38,17 @@ JOBS: dict[str, Callable] = {
     "prepare": prepare.prepare,
     "featurize": featurize.featurize,
     "featurize-by-customer": featurize.featurize_by_customer,
+    "featurize-table": featurize.featurize_table,
     "train-evaluate": train.train_evaluate,
     "train-missing": train.train_missing,
     "ensemble": ensemble.ensemble,
     "end-to-end": end_to_end.end_to_end,
     "chain": chain.run_chain,
+    "train-csv": plain_csv.train_from_csv,
+    "score-csv": plain_csv.score_csv,
+    "export-vectors": export.export_vectors,
+    "export-models": export.export_models,
+    "backtest": backtest.monthly_backtest,
     "load-csv": load.load_csv,
     "fit-scorer": scoring.fit_scorer,
     "score-new-customers": scoring.score_new_customers,
@@ -84,6 +103,8 @@ def _add_command(commands: argparse.Action, name: str, job: Callable) -> argpars
             parser.add_argument(flag)
         elif isinstance(default, str | int | float):
             parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        elif all(isinstance(name, str) for name in default):
+            parser.add_argument(flag, nargs="*", default=default, metavar="COLUMN", help="default: %(default)s")
     return parser
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently, run_concurrently
@@ -15,13 +16,10 @@ from riskloom.operators.labels import label_customers
 from riskloom.operators.layout import tasks_for
 from riskloom.operators.rollup import customer_features
 from riskloom.plans.prepare import write_split
-from riskloom.schema import EXAMPLE_TYPES, Roles
-from riskloom.sources.tables import read_parquet, read_statements, union_named, write_parquet
+from riskloom.schema import BOOKKEEPING_ROLES, CATEGORICAL, EXAMPLE_TYPES, HISTORY_ORDER, Roles, quoted
+from riskloom.sources.tables import read_parquet, read_statements, union_named, with_statement_ids, write_parquet
 from riskloom.sources.workspace import materialize
 
-# Vector cells that are written in the time it takes to launch a task and commit its file.
-_WRITTEN_CELLS_PER_LAUNCH = 500_000
-
 # Lots reach their tasks by hash, so many per task even out the load.
 _LOTS_PER_TASK = 16
 
@@ -43,7 +41,7 @@ def example_per_statement(statements: DataFrame, vectors: DataFrame, roles: Role
     customer's copies are dealt out in lots, so that all tasks write about the same number of rows.
     """
     n_rows = vectors.agg(F.sum("n_rows")).first()[0] or 0
-    tasks = tasks_for(n_rows * len(roles.slot_names), _WRITTEN_CELLS_PER_LAUNCH)
+    tasks = tasks_for(vectors.sparkSession, n_rows * len(roles.slot_names))
     lot_size = max(1, n_rows // (tasks * _LOTS_PER_TASK))
     counts = statements.groupBy("customer_id", "target").agg(F.count("*").alias("n_copies"))
     return (
@@ -57,22 +55,25 @@ def example_per_statement(statements: DataFrame, vectors: DataFrame, roles: Role
     )
 
 
-def vectorize_sides(sides: Mapping[str, DataFrame]) -> tuple[FeatureTransform, dict[str, DataFrame]]:
+def vectorize_sides(
+    sides: Mapping[str, DataFrame], categorical: Sequence[str] = CATEGORICAL, saved: FeatureTransform | None = None
+) -> tuple[FeatureTransform, dict[str, DataFrame]]:
     """Roll up each side's labelled statements on their own, and encode all sides as learned from ``train``.
 
     Codes are ranked by the statements, not the customers, that end on them, to match a table with one row per
-    statement. Gives the transform and each side's ``customer_id, n_rows, target, features``.
+    statement. With a ``saved`` transform nothing is learned. Gives the transform and each side's
+    ``customer_id, n_rows, target, features``.
     """
-    roles = Roles.of(sides["train"])
+    roles = saved.roles if saved else Roles.of(sides["train"], categorical)
     for name, statements in sides.items():
-        if set(Roles.of(statements).columns) != set(roles.columns):
+        if set(Roles.of(statements, roles.categorical).columns) != set(roles.columns):
             raise ValueError(f"the {name} statements do not have the same feature columns as the training ones")
 
     def roll_up(statements: DataFrame) -> DataFrame:
         return materialize(customer_features(statements, roles, carry=["target"]))
 
     features = dict(zip(sides, map_concurrently(sides["train"].sparkSession, roll_up, sides.values())))
-    transform = FeatureTransform.fit(features["train"], roles, weight="n_rows")
+    transform = saved or FeatureTransform.fit(features["train"], roles, weight="n_rows")
     return transform, {name: transform.apply(customers) for name, customers in features.items()}
 
 
@@ -84,6 +85,7 @@ def featurize(
     test_vectors_path: str,
     *,
     transform_path: str | None = None,
+    categorical: Sequence[str] = CATEGORICAL,
 ) -> DataFrame:
     """Turn labelled train and test statements into vector tables with one row per statement.
 
@@ -92,7 +94,7 @@ def featurize(
     """
     sides = {"train": read_statements(spark, train_path), "test": read_statements(spark, test_path)}
     paths = {"train": train_vectors_path, "test": test_vectors_path}
-    transform, vectors = vectorize_sides(sides)
+    transform, vectors = vectorize_sides(sides, categorical)
     if transform_path:
         transform.save(transform_path)
 
@@ -103,6 +105,16 @@ def featurize(
     return union_named(vectors, "split").selectExpr("split", "customer_id", "target", "n_rows AS copies", "features")
 
 
+def vectorize_customers(
+    statements: DataFrame, labels: DataFrame, side: Column, categorical: Sequence[str] = CATEGORICAL
+) -> tuple[FeatureTransform, DataFrame]:
+    """A transform learned from the labelled customers whose ``side`` is train, and an example for each of all."""
+    roles = Roles.of(statements, categorical)
+    customers = materialize(labelled_customers(statements, labels, roles))
+    transform = FeatureTransform.fit(customers.where(side == "train"), roles)
+    return transform, example_per_customer(transform.apply(customers))
+
+
 def featurize_by_customer(
     spark: SparkSession,
     statements_path: str,
@@ -112,20 +124,83 @@ def featurize_by_customer(
     transform_path: str,
     *,
     seed: int = SEED,
+    categorical: Sequence[str] = CATEGORICAL,
 ) -> DataFrame:
     """Build leak-free vector tables: one row per labelled customer, who is wholly in train or wholly in test.
 
     Encoding and scaling are fitted on the training customers only, and saved. Gives the rows as written.
     """
-    statements = read_statements(spark, statements_path)
-    roles = Roles.of(statements)
-    customers = materialize(labelled_customers(statements, read_parquet(spark, labels_path), roles))
-    side = split_side("customer_id", seed)
-    transform = FeatureTransform.fit(customers.where(side == "train"), roles)
-    examples = example_per_customer(transform.apply(customers))
+    statements, side = read_statements(spark, statements_path), split_side("customer_id", seed)
+    transform, examples = vectorize_customers(statements, read_parquet(spark, labels_path), side, categorical)
     _, written = run_concurrently(
         spark,
         lambda: transform.save(transform_path),
         lambda: write_split(examples, side, train_vectors_path, test_vectors_path),
     )
     return written.select("customer_id", "split", "target", "features")
+
+
+def featurize_table(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    train_vectors_path: str,
+    test_vectors_path: str,
+    *,
+    key: str = "customer_id",
+    order: Sequence[str] = HISTORY_ORDER,
+    categorical: Sequence[str] = (),
+    label: str = "target",
+    transform_path: str | None = None,
+) -> DataFrame:
+    """Turn any labelled train and test history into vector tables with one row per ``key``.
+
+    ``order`` says which of a key's rows is last, with nulls first. Every column that is not named is a continuous
+    measure and must hold numbers; missing and infinite ones count as 0. Keys without exactly one distinct 0/1
+    ``label`` are left out. Encoding and scaling are fitted on train only. The tables keep the names of the key and
+    the label. Gives their rows with ``split``.
+    """
+    sides = {
+        name: _as_statements(spark.read.parquet(path), key, order, categorical, label)
+        for name, path in (("train", train_path), ("test", test_path))
+    }
+    roles = Roles.of(sides["train"], list(map(_feature_name, categorical)))
+    train, test = map_concurrently(spark, lambda rows: materialize(labelled_customers(rows, rows, roles)), sides.values())
+    transform = FeatureTransform.fit(train, roles)
+    if transform_path:
+        transform.save(transform_path)
+
+    def write(customers: DataFrame, path: str) -> DataFrame:
+        columns = F.col("customer_id").alias(key), F.col("target").alias(label), "features"
+        return write_parquet(transform.apply(customers).select(*columns), path)
+
+    return union_named({"train": write(train, train_vectors_path), "test": write(test, test_vectors_path)}, "split")
+
+
+def _feature_name(column: str) -> str:
+    """A feature's name in lower case, changed if a statement's own columns have it."""
+    name = column.lower().replace(".", "_")
+    return f"feature_{name}" if name in BOOKKEEPING_ROLES else name
+
+
+def _as_statements(
+    history: DataFrame, key: str, order: Sequence[str], categorical: Sequence[str], label: str
+) -> DataFrame:
+    """Any labelled history under the column names of statements. Ties in ``order`` go by a hash of the values."""
+    types = {name.lower(): kind for name, kind in history.dtypes}
+    if missing := [name for name in (key, label, *order, *categorical) if name.lower() not in types]:
+        raise ValueError(f"the history lacks the columns {', '.join(missing)}")
+
+    def feature(name: str) -> Column:
+        value = F.col(quoted(name))
+        finite = F.when(F.abs(value) < math.inf, value) if types[name] in ("float", "double") else value
+        return finite.alias(_feature_name(name))
+
+    named = {name.lower() for name in (key, label, *order)}
+    statements = history.select(
+        F.col(quoted(key)).alias("customer_id"),
+        F.struct(*map(quoted, order)).alias("s_2"),
+        F.col(quoted(label)).try_cast("double").alias("target"),
+        *(feature(name) for name in types if name not in named),
+    )
+    return with_statement_ids(statements)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import encoding, history, rollup
+from riskloom.operators import encoding, feature_checks, history, rollup
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.plans.featurize import labelled_customers
 from riskloom.plans.studies import rank_features_by_auc
@@ -208,3 +208,37 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     statements, roles = _history(spark, data_dir)
     customers = labelled_customers(statements, read_table(spark, data_dir, "customer_labels"), roles)
     return rank_features_by_auc(customers, roles)
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric features are redundant: the correlation of each with all others, over all customers."""
+    statements, roles = _history(spark, data_dir)
+    return feature_checks.correlate_features(materialize(rollup.customer_features(statements, roles)), roles)
+
+
+def feed_range_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the scaling needs refitting: per feature, the feed's customers outside the history's range.
+
+    These are the customers who own a current feed statement, each with its whole merged history.
+    """
+    statements, roles = _history(spark, data_dir)
+    ranges = materialize(encoding.fit_ranges(rollup.customer_features(statements, roles), roles))
+    changes = materialize(history.current_messages(read_table(spark, data_dir, "statement_feed")))
+    merged = history.merged_history_of(changes.select("customer_id").distinct(), statements, changes)
+    return feature_checks.range_overflow(rollup.customer_features(merged, roles), ranges, roles)
+
+
+FEED_RANGE_OVERFLOW_SQL = f"""
+WITH {sql.MERGED_HISTORY}, everyone AS (
+    SELECT *, 'train' AS side FROM statements
+    UNION ALL BY NAME
+    SELECT *, 'feed' AS side FROM merged SEMI JOIN messages USING (customer_id)
+), {sql.roll_up("everyone", split="side")}, {sql.encode()}
+SELECT feature, (i - 1 + {len(CATEGORICAL)})::INTEGER AS slot, min_value, max_value,
+    count(x) AS n_customers, min(x) AS feed_min, max(x) AS feed_max,
+    count(*) FILTER (min_value - x > 1e-9 * (1 + abs(min_value))) AS n_below,
+    count(*) FILTER (x - max_value > 1e-9 * (1 + abs(max_value))) AS n_above
+FROM unnest({sql.STAT_NAMES}) WITH ORDINALITY AS names(feature, i)
+LEFT JOIN ranges USING (i) LEFT JOIN (FROM stats WHERE split = 'feed') USING (i)
+GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ from riskloom.models.classifiers import (
 )
 from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
+from riskloom.operators.labels import label_statements
 from riskloom.plans import studies
 from riskloom.plans.featurize import labelled_customers
 from riskloom.plans.train import fit_and_save, tune_and_save
@@ -143,7 +144,7 @@ def tune_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2-fold weighted F1 of every tree, boosting and forest candidate. The winners are saved.
 
-    A candidate with too few bins for some category slot is found before fitting, and left out.
+    A candidate with too few bins for some category slot fails the search before anything is fitted.
     """
     trees = f"coalesce(trees, IF(model = '{BOOSTED_TREES.name}', {BOOSTED_TREES.defaults['stages']}, 1)) AS trees"
     return _tune(spark, data_dir, [BOOSTED_TREES, RANDOM_FOREST, DECISION_TREE], 2, "model", "depth", "bins", trees)
@@ -189,3 +190,9 @@ def sample_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = read_table(spark, data_dir, "train_vectors"), read_table(spark, data_dir, "test_vectors")
     return studies.compare_sample_sizes(train, test, [LOGISTIC, RANDOM_FOREST], percents=[1, 10, 100])
+
+
+def metrics_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long histories weight the report: the five voters' test quality per customer and per statement."""
+    statements, labels = read_table(spark, data_dir, "statements"), read_table(spark, data_dir, "customer_labels")
+    return studies.compare_grains(label_statements(statements, labels))

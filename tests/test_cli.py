@@ -33,6 +33,11 @@ def test_options_get_the_types_of_their_defaults():
     assert parsed.multiline and not parsed.infer_types
 
 
+def test_column_options_take_several_names():
+    parsed = cli.build_parser().parse_args("featurize-table a b c d --key shop --order day time".split())
+    assert (parsed.key, parsed.order, parsed.categorical) == ("shop", ["day", "time"], ())
+
+
 def test_a_job_runs_with_its_paths(spark, vector_tables, saved_voters, tmp_path):
     run(spark, "ensemble", vector_tables[1], tmp_path, saved_voters.folder, "--overwrite-report")
     assert len(report_lines(tmp_path)) == 1

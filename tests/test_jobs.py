@@ -9,20 +9,29 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from riskloom.functions.draws import every_fifth_statement
-from riskloom.models.classifiers import VOTING_FAMILIES
+from riskloom.models.classifiers import VOTING_FAMILIES, score
 from riskloom.operators.labels import label_statements
+from riskloom.operators.rollup import customer_features
 from riskloom.operators.voting import VOTERS
+from riskloom.plans.backtest import monthly_backtest, monthly_features
 from riskloom.plans.chain import chain_results, run_chain
 from riskloom.plans.end_to_end import end_to_end
 from riskloom.plans.ensemble import ensemble
-from riskloom.plans.featurize import featurize
+from riskloom.plans.export import export_models
+from riskloom.plans.featurize import featurize, featurize_table
+from riskloom.plans.plain_csv import score_csv, train_from_csv
 from riskloom.plans.prepare import prepare, write_split
 from riskloom.plans.scoring import fit_scorer, score_new_customers
 from riskloom.plans.train import train_evaluate, train_missing
+from riskloom.schema import Roles
 from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.tables import read_examples, small_table
 from tests import samples
 from tests.compare import assert_same_rows, modification_times, report_lines
 
@@ -67,6 +76,21 @@ def test_prepare_writes_exactly_the_rows_that_it_reports(spark, portfolio, raw_c
     assert len(list(tmp_path.glob("*_small/*.csv"))) == 2
 
 
+def test_a_split_computes_its_rows_once_and_may_leave_a_side_empty(spark, at):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).toDF("statement_id")
+    written = write_split(rows.mapInArrow(counted, rows.schema), every_fifth_statement(), *at("train", "test"))
+    assert dict(written.groupBy("split").count().collect()) == {"train": 80, "test": 20} and n_computed.value == 100
+    write_split(rows, F.lit("test"), *at("train", "test"))
+    assert [spark.read.parquet(path).count() for path in at("train", "test")] == [0, 100]
+
+
 def test_prepare_takes_unnumbered_files_with_upper_case_headers(spark, portfolio, at):
     history, labels = portfolio[0].drop("statement_id"), portfolio[1]
     history = history.withColumn("b_30", history.b_30.cast("double"))
@@ -93,6 +117,21 @@ def test_featurize_refuses_a_measure_that_is_not_numeric(spark, portfolio, at):
         featurize(spark, *at("train", "test", "train_vectors", "test_vectors"))
 
 
+def test_any_table_is_featurized_under_the_callers_names(spark, at):
+    train = [(1, 1, 1, "a", 0.0, 0), (1, 2, 2, "b", 4.0, 0), (2, 1, 3, "a", 10.0, 1), (2, None, 4, "b", float("inf"), 1)]
+    for rows, path in zip((train, [(3, 1, 5, "new", 8.0, 1)]), at("train", "test"), strict=True):
+        small_table(spark, rows, "Shop int, day int, n int, Kind string, target double, Closed int").write.parquet(path)
+    paths, names = at("train", "test", "train_vectors", "test_vectors"), {"key": "Shop", "label": "Closed"}
+
+    rows = sorted(featurize_table(spark, *paths, **names, order=["day", "n"], categorical=["Kind"]).collect())
+    assert spark.read.parquet(paths[2]).columns == ["Shop", "Closed", "features"]
+    assert [(row.Shop, row.Closed, row.split) for row in rows] == [(1, 0, "train"), (2, 1, "train"), (3, 1, "test")]
+    assert rows[0].features == pytest.approx([1, 0.1, 0.1, 0.5, 0.1, 0.1, 0.5, 0.5])
+    assert rows[2].features == pytest.approx([2, 1.7, 0.1 - 0.8 * 4 / 6, 0.5, *[0.1 + 0.8 * 4 / 6] * 2, 0.5, 0.5])
+    with pytest.raises(TypeError, match="kind"):
+        featurize_table(spark, *paths, **names, order=["day", "n"])
+
+
 def test_train_evaluate_reports_and_a_rerun_fits_nothing(spark, vector_tables, quick_families, at, tmp_path):
     def run(report):
         return train_evaluate(spark, *vector_tables, *at(report, "models"), families=quick_families[:5])
@@ -120,6 +159,7 @@ def test_only_missing_and_half_written_models_are_trained(spark, vector_tables,
         shutil.copytree(f"{saved_voters.folder}/{name}_model", models / f"{name}_model")
     complete = modification_times(models)
     shutil.copytree(f"{saved_voters.folder}/logistic_model/metadata", models / "logistic_model/metadata")
+    (models / "LogisticRegression_model").mkdir()
 
     resumed, again = (train_missing(spark, *vector_tables, str(models), families=quick_families[:5]) for _ in range(2))
     assert {row.model for row in resumed.collect() if row.action == "trained"} == set(VOTERS[2:])
@@ -206,6 +246,88 @@ def test_end_to_end_trains_six_models_on_the_usable_records(spark, quick_familie
     assert spark.read.parquet(*at("quarantine/train")).count() == 1
 
 
+@pytest.fixture
+def ordinary_csv(tmp_path):
+    """Paths of labelled train and test files with their own header, a text column and codes written as decimals."""
+    for side, first in [("train", 0), ("test", 100)]:
+        statements, labels = samples.narrow_portfolio(50, seed=first, first=first)
+        targets = {label["customer_id"]: label["target"] for label in labels}
+        lines = [
+            "{customer_id},{s_2},{p_1},{code}.0,{d_63},{target}".format(
+                **row, code=row["b_30"] or 0, target=targets[row["customer_id"]]
+            )
+            for row in statements
+        ]
+        (tmp_path / f"{side}.csv").write_text("\n".join(["customer_ID,S_2,P_2,B_30,Region,target", *lines]))
+    return [str(tmp_path / f"{side}.csv") for side in ("train", "test")]
+
+
+def test_end_to_end_takes_ordinary_files_resumes_exactly_and_leaves_a_folder_that_scores(
+    spark, ordinary_csv, quick_families, at, tmp_path
+):
+    def run(train_csv, report, models):
+        options = {"n_folds": 2, "categorical": ["B_30", "Region"], "families": quick_families}
+        return end_to_end(spark, train_csv, ordinary_csv[1], *at(report, models, "quarantine"), **options)
+
+    whole = run(ordinary_csv[0], "report", "models")
+    assert {row.width for row in whole.collect()} == {11} and whole.agg(F.median("auc")).first()[0] > 0.9
+
+    stopped_early = shutil.ignore_patterns("random_forest_model", "linear_svm_model")
+    shutil.copytree(tmp_path / "models", tmp_path / "resumed", ignore=stopped_early)
+    assert_same_rows(run(ordinary_csv[0], "second report", "resumed"), whole)
+    # Other training files must not give the saved models another encoding.
+    assert_same_rows(run(ordinary_csv[1], "third report", "models").drop("n_train"), whole.drop("n_train"))
+
+    scores = score_csv(spark, ordinary_csv[1], *at("models", "scores"))
+    flagged = scores.groupBy("model").agg(F.expr("sum(n_rows * bigint(prediction)) AS n"))
+    assert_same_rows(flagged, whole.selectExpr("model", "tp + fp AS n"))
+
+
+def test_files_without_a_schema_train_six_models(spark, ordinary_csv, quick_families, at, tmp_path):
+    paths = *ordinary_csv, *at("report", "models")
+    with pytest.raises(TypeError, match="region"):
+        train_from_csv(spark, *paths)
+    rows = train_from_csv(spark, *paths, categorical=["B_30", "Region"], families=quick_families).collect()
+    assert len(rows) == 6 * 50 and {(row.width, *row.text_columns) for row in rows} == {(11, "Region")}
+    assert sum(row.prediction == row.target for row in rows) > 0.85 * len(rows)
+    assert len(report_lines(tmp_path / "report")) == 6
+
+
+def test_plain_mllib_scores_and_learns_from_what_is_exported(spark, portfolio, quick_families, at):
+    for table, path in zip(portfolio, at("history", "labels"), strict=True):
+        table.write.parquet(path)
+    fresh = export_models(spark, *at("history", "labels", "train", "test", "models"), families=quick_families[:5])
+    test = spark.read.parquet(*at("test"))
+    for member in fresh:
+        plain = PipelineModel.load(*at(f"models/{member.name}_model")).transform(test)
+        ours = score(read_examples(spark, *at("test")), [member])
+        assert_same_rows(plain.select("customer_id", "prediction"), ours.select("customer_id", "prediction"))
+    assert ensemble(spark, *at("test", "report", "models")).count() == test.count()
+
+    is_middle_code = (vector_to_array("features")[0] == 1).cast("int")
+    stump = DecisionTreeClassifier(maxDepth=1).fit(test.withColumn("label", is_middle_code))
+    assert "feature 0 in {" in stump.toDebugString
+
+
+def test_monthly_features_are_those_of_the_history_known_by_then(spark, portfolio, as_at_scale):
+    statements = portfolio[0].withColumn("s_2", F.expr("IF(statement_id % 11 = 0, NULL, s_2)"))
+    statements = statements.withColumn("customer_id", F.expr("IF(statement_id % 3 = 0, 'large', customer_id)"))
+    roles = Roles.of(statements)
+    in_march = statements.where("month(s_2) = 3").select("customer_id")
+    expected = customer_features(statements.where("month(s_2) <= 3"), roles).join(in_march, "customer_id", "left_semi")
+    monthly = monthly_features(statements, roles).where("statement_month = '2022-03-01'")
+    assert_same_rows(monthly.select(*expected.columns), expected)
+
+
+def test_a_backtest_marks_each_customers_first_alert(spark, portfolio, at):
+    for table, path in zip(portfolio, at("history", "labels"), strict=True):
+        table.write.parquet(path)
+    rows = sorted(monthly_backtest(spark, *at("history", "labels", "models", "scores")).collect())
+    first_flagged = {row.customer_id: row for row in reversed(rows) if row.prediction == 1}
+    assert [row for row in rows if row.first_alert] == sorted(first_flagged.values())
+    assert sum(row.prediction == row.target for row in rows) > 0.85 * len(rows)
+
+
 def test_new_customers_are_scored_from_the_saved_files(spark, quick_families, at, tmp_path):
     (known, labels), (new, truth) = samples.narrow_portfolio(150), samples.narrow_portfolio(40, seed=2, first=150)
     new[0] |= {"p_1": 99.0, "b_30": 7, "d_63": "unseen"}

@@ -8,14 +8,50 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
+from riskloom.models import classifiers
 from riskloom.operators.voting import VOTERS
 from riskloom.plans import studies
+from riskloom.queries import jobs, refresh, streams
 from riskloom.queries import training as queries
 from riskloom.queries.features import ENTITY_FEATURES_SQL
 from riskloom.queries.labels import SPLIT_BY_CUSTOMER_SQL
 from riskloom.schema import CATEGORICAL, CONTINUOUS, Roles
 from tests.compare import assert_same_rows, brute_force_auc, run_sql
 
+TREE = {"maxDepth": 5, "maxBins": 32, "minInstancesPerNode": 1, "seed": 2024}
+LINEAR = {"regParam": 0.0, "maxIter": 100, "tol": 1e-6, "fitIntercept": True}
+STANDARD_PARAMETERS = {
+    "boosted_trees": TREE | {"maxIter": 20, "stepSize": 0.1, "lossType": "logistic", "subsamplingRate": 1.0},
+    "linear_svm": LINEAR,
+    "logistic": LINEAR,
+    "decision_tree": TREE | {"impurity": "gini"},
+    "random_forest": TREE | {"numTrees": 20, "bootstrap": True, "impurity": "gini", "featureSubsetStrategy": "auto"},
+    "perceptron": {"maxIter": 100, "blockSize": 128, "seed": 2024, "layers": [73, 37, 19, 2]},
+}
+
+
+@pytest.fixture(scope="module")
+def standard_fits(spark, medium_dir):
+    """By family: the model that its ``train_`` query fitted, and the query's rows in order of their ids."""
+    models, fit = {}, classifiers.fit
+
+    def run(name):
+        rows = getattr(queries, f"train_{name}")(spark, medium_dir).toArrow().sort_by("example_id").to_pandas()
+        return models[name].model, rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(classifiers, "fit", lambda family, rows: models.setdefault(family.name, fit(family, rows)))
+        return dict(zip(STANDARD_PARAMETERS, map_concurrently(spark, run, STANDARD_PARAMETERS), strict=True))
+
+
+@pytest.fixture
+def quick_grids(monkeypatch, quick_families):
+    """Make the searching queries try a few candidates instead of dozens."""
+    for family in quick_families:
+        monkeypatch.setattr(queries, family.name.upper(), family)
+    monkeypatch.setattr(queries, "VOTING_FAMILIES", quick_families[:5])
+
 
 @pytest.fixture(scope="module")
 def train(medium_dir):
@@ -29,7 +65,76 @@ def standardised(x):
     return (x[:, varying] - x[:, varying].mean(axis=0)) / x[:, varying].std(axis=0, ddof=1), varying
 
 
-def test_all_six_models_learn_and_saving_changes_no_score(spark, medium_dir):
+@pytest.mark.parametrize("name", STANDARD_PARAMETERS)
+def test_each_family_is_fitted_at_its_standard_settings_and_ranks_well(standard_fits, name):
+    model, rows = standard_fits[name]
+    assert {param: model.getOrDefault(param) for param in STANDARD_PARAMETERS[name]} == STANDARD_PARAMETERS[name]
+    assert list(rows) == ["example_id", "target", *["width"] * (name == "perceptron"), "score", "prediction"]
+    assert brute_force_auc(rows.target, rows.score) > 0.8
+
+
+def test_the_grids_hold_the_standard_values():
+    tree, linear = {"depth": (2, 5, 10), "bins": (10, 20, 40)}, {"iterations": (10, 100, 1000), "reg": (0.1, 0.01)}
+    assert {family.name: family.grid for family in classifiers.FAMILIES} == {
+        "boosted_trees": tree,
+        "linear_svm": linear,
+        "logistic": linear | {"l1_share": (0, 0.5, 1)},
+        "decision_tree": tree,
+        "random_forest": tree | {"trees": (10, 50, 100)},
+        "perceptron": {"iterations": (100, 200, 300), "block_size": (128, 256)},
+    }
+
+
+@pytest.mark.usefixtures("quick_grids")
+@pytest.mark.parametrize(
+    ("query", "settings", "n_candidates", "n_folds", "floor"),
+    [
+        (queries.tune_linear_models, ["model", "iterations", "reg", "l1_share"], 4, 2, 0.78),
+        (queries.tune_tree_models, ["model", "depth", "bins", "trees"], 8, 2, 0.78),
+        (queries.tune_perceptron, ["iterations", "block_size"], 2, 3, 0.74),
+    ],
+)
+def test_searches_show_every_candidate_and_mark_the_best(
+    spark, medium_dir, train, query, settings, n_candidates, n_folds, floor
+):
+    rows = query(spark, medium_dir).toArrow().to_pandas()
+    assert list(rows) == [*settings, "n_rows", "fold_f1", "mean_f1", "is_best"]
+    assert np.stack(rows.fold_f1).shape == (n_candidates, n_folds) and set(rows.n_rows) == {len(train[1])}
+    assert list(rows.mean_f1) == pytest.approx(np.stack(rows.fold_f1).mean(axis=1))
+    assert rows.mean_f1.max() >= floor
+    for _, own in rows.groupby("model" if "model" in rows else "n_rows"):
+        assert list(own.mean_f1[own.is_best]) == [own.mean_f1.max()]
+
+
+@pytest.mark.usefixtures("quick_grids")
+def test_the_saved_winners_have_values_from_their_grids(spark, small_dir):
+    rows = queries.best_params(spark, small_dir).collect()
+    tried = {"maxDepth": {1, 3}, "maxBins": {10}, "numTrees": {3, 20}, "maxIter": {15}, "regParam": {0.1, 0.01}}
+    tried["elasticNetParam"] = {0.5}
+    assert {row.model for row in rows} == set(VOTERS) and sum(row.is_tuned for row in rows) == 12
+    assert all(float(row.value) in tried[row.parameter] for row in rows if row.is_tuned)
+
+
+def test_the_ensemble_job_and_stream_cast_the_votes_of_the_standard_fits(spark, medium_dir, standard_fits):
+    def run(query):
+        return query(spark, medium_dir).toArrow().sort_by("example_id").to_pandas()
+
+    votes = np.array([standard_fits[name][1].prediction for name in VOTERS]).T
+    by_job, by_stream = map_concurrently(spark, run, [jobs.job_ensemble, streams.stream_ensemble_score])
+    assert (by_job[list(VOTERS)].to_numpy() == votes).all()
+    assert list(by_job.prediction) == list(by_stream.prediction) == list(votes.sum(axis=1) >= 3)
+    assert (by_job.prediction == by_job.target).mean() >= 0.78
+
+
+def test_refreshed_scores_rank_the_labelled_customers(spark, medium_dir):
+    scores = refresh.scores_refresh(spark, medium_dir).toArrow().to_pandas()
+    assert list(scores) == ["customer_id", "n_rows", "refreshed", "old_score", "score"]
+    assert (scores.refreshed | (scores.score == scores.old_score)).all()
+    labelled = scores.merge(run_sql(SPLIT_BY_CUSTOMER_SQL, medium_dir).to_pandas(), on="customer_id")
+    assert brute_force_auc(labelled.target, labelled.score) >= 0.85
+
+
+def test_all_six_models_learn_and_saving_changes_no_score(spark, medium_dir, standard_fits):
     scores = queries.saved_models_batch_score(spark, medium_dir).toArrow().to_pandas()
     assert scores.model.nunique() == 6
     assert (scores.score == scores.fresh_score).all()
@@ -38,9 +143,7 @@ def test_all_six_models_learn_and_saving_changes_no_score(spark, medium_dir):
         assert (rows.prediction == (rows.score > (0 if name == "linear_svm" else 0.5))).all()
         assert brute_force_auc(rows.target, rows.score) > 0.8
         assert (rows.prediction == rows.target).mean() > 1 - rows.target.mean()
-
-    alone = dict(queries.train_random_forest(spark, medium_dir).select("example_id", "score").collect())
-    assert alone == scores[scores.model == "random_forest"].set_index("example_id").score.to_dict()
+        assert list(rows.sort_values("example_id").prediction) == list(standard_fits[name][1].prediction)
 
 
 def test_logistic_weights_meet_the_conditions_for_a_minimum(spark, medium_dir, train):
@@ -142,3 +245,22 @@ def test_a_customers_target_never_reaches_its_own_out_of_fold_votes(spark, vecto
     assert sorted(votes.example_id) == list(range(300))
     assert (votes.prediction == (votes[list(VOTERS)].sum(axis=1) >= 3)).all()
     assert (votes.prediction == votes.target).mean() > 0.8
+
+
+def test_out_of_fold_votes_are_good_but_not_too_good(spark, medium_dir, train):
+    votes = queries.ensemble_out_of_fold(spark, medium_dir).toArrow().to_pandas()
+    assert list(votes) == ["example_id", "customer_id", "target", "fold", *VOTERS, "prediction"]
+    assert len(votes) == len(train[1]) and set(votes.groupby("customer_id").fold.nunique()) == {1}
+    assert 0.8 <= (votes.prediction == votes.target).mean() <= 0.92
+
+
+def test_both_grains_count_the_same_scores(spark, small_dir):
+    rows = {(row.model, row.grain): row for row in queries.metrics_by_grain(spark, small_dir).collect()}
+    test = run_sql(f"{jobs.JOB_FEATURIZE_SQL} WHERE split = 'test'", small_dir).to_pandas()
+    assert len(rows) == 10
+    for name in VOTERS:
+        customers, statements = rows[name, "customer"], rows[name, "statement"]
+        assert (customers.n_test, customers.n_positive) == (len(test), test.target.sum())
+        assert (statements.n_test, statements.n_positive) == (test.copies.sum(), test.copies @ test.target)
+        for cell in ("tn", "fp", "fn", "tp"):
+            assert statements[cell] >= customers[cell] and (statements[cell] == 0) == (customers[cell] == 0)
