@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.vocabularies import JsonEncoder, Vocabulary
 from riskloom.llm.workers import map_blocks, ship_package, whole_text
 from riskloom.operators.layout import shuffle_partitions
-from riskloom.sources.workspace import materialize
 
 # Levels of the tree that are joined per shuffle.
 _LEVELS_PER_ROUND = 4
@@ -69,7 +69,7 @@ def encode(
     short = map_blocks(texts.where(~is_long), encode_whole, schema)
 
     numbered = texts.where(is_long).withColumn("row", F.monotonically_increasing_id())
-    leaves = materialize(map_blocks(numbered, lambda block: _halve(block, leaf_chars), f"{_NODE}, text string"))
+    leaves = checkpoint(map_blocks(numbered, lambda block: _halve(block, leaf_chars), f"{_NODE}, text string"))
     rounds = F.ceil(F.col("depth") / _LEVELS_PER_ROUND)
     n_tasks = shuffle_partitions(documents.sparkSession)
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.workspace import materialize
+from riskloom.llm.checkpoints import checkpoint_round
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges, roots = _pointing_down(links), None
     while True:
-        hooked = _flatten(materialize(edges.groupBy("node").agg(F.min("root").alias("root"))))
-        roots = hooked if roots is None else materialize(with_root(roots, "root", hooked, "root").unionByName(hooked))
+        hooked = _flatten(checkpoint_round(edges.groupBy("node").agg(F.min("root").alias("root"))))
+        roots = hooked if roots is None else checkpoint_round(with_root(roots, "root", hooked, "root").union(hooked))
         edges = _pointing_down(with_root(with_root(edges, "node", hooked, "node"), "root", hooked, "root"))
         if edges.isEmpty():
             return roots
@@ -46,13 +46,13 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 def _pointing_down(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b")
-    return materialize(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    return checkpoint_round(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
 
 
 def _flatten(parents: DataFrame) -> DataFrame:
     """Make every node of a forest point at the root of its tree."""
     while True:
-        jumped = materialize(with_root(parents, "root", parents, "next"))
+        jumped = checkpoint_round(with_root(parents, "root", parents, "next"))
         parents = jumped.select("node", F.col("next").alias("root"))
         if jumped.where("next != root").isEmpty():
             return parents

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.operators.joins import sized
 from riskloom.operators.layout import shuffle_partitions
-from riskloom.sources.workspace import materialize
+from riskloom.schema import quoted
 
 # Groups reach their tasks by hash, and a task's load evens out only if it gets several of them.
 _GROUPS_PER_PARTITION = 2
@@ -30,11 +31,6 @@ def hash_group(n_groups: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_groups))
 
 
-def quoted(name: str) -> str:
-    """A column name that is taken literally, even with dots in it."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that the table does not have."""
     taken = {column.lower() for column in rows.columns}
@@ -59,7 +55,7 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     Only the keys and the repeated rows are shuffled, so a table with unique keys costs one narrow pass.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    repeated = materialize(counts.where("count > 1").select(key))
+    repeated = checkpoint(counts.where("count > 1").select(key))
     if repeated.isEmpty():
         return rows
     repeated = sized(repeated)

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.vocabularies import Encoder, Vocabulary
 from riskloom.llm.words import Words
 from riskloom.llm.workers import BLOCK_BYTES, map_blocks
 from riskloom.operators.joins import lookup
-from riskloom.sources.workspace import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -63,10 +63,12 @@ class BandRules:
     steady_words: int = 100
 
 
-def quality_rules(documents: DataFrame, vocabularies: Sequence[Vocabulary], rules: BandRules = BandRules()) -> DataFrame:
+def quality_rules(
+    documents: DataFrame, vocabularies: Sequence[Vocabulary], rules: BandRules = BandRules()
+) -> DataFrame:
     """:func:`measure` a corpus, :func:`fit_bands` on all of it, and :func:`judge` every row."""
-    measured = materialize(measure(documents, vocabularies))
-    return judge(measured, materialize(fit_bands(measured, rules)), rules)
+    measured = checkpoint(measure(documents, vocabularies))
+    return judge(measured, checkpoint(fit_bands(measured, rules)), rules)
 
 
 def measure(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint, checkpoint_round
 from riskloom.llm.components import component_roots, with_root
-from riskloom.llm.documents import group_count, hash_group, one_row_per_id, quoted
+from riskloom.llm.documents import group_count, hash_group, one_row_per_id
 from riskloom.llm.postings import PARCELS, Exchange
 from riskloom.llm.shingles import Similarity, ranked
 from riskloom.llm.workers import map_blocks, slices
 from riskloom.operators.joins import sized
-from riskloom.sources.workspace import materialize
+from riskloom.schema import quoted
 
 _BUCKET_POSTINGS = 2**19
 
@@ -59,7 +60,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`near_duplicate_groups`, and rows without an id."""
     documents = one_row_per_id(documents, "doc_id", "text")
-    later = materialize(_groups(documents, similarity, tile_tokens).where("doc_id != component_id").select("doc_id"))
+    later = checkpoint(_groups(documents, similarity, tile_tokens).where("doc_id != component_id").select("doc_id"))
     return documents.join(sized(later), "doc_id", "left_anti").select(*map(quoted, documents.columns))
 
 
@@ -70,15 +71,15 @@ def _groups(documents: DataFrame, similarity: Similarity, tile_tokens: int) -> D
         return pa.record_batch({"doc_id": block["doc_id"], "n_shingles": list(map(len, sets)), "digest": digests})
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    members = materialize(map_blocks(texts, describe, "doc_id long, n_shingles long, digest binary"))
+    members = checkpoint(map_blocks(texts, describe, "doc_id long, n_shingles long, digest binary"))
     equal_sets = members.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest")
-    classes = materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")))
+    classes = checkpoint(equal_sets.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")))
 
     n_buckets = group_count(texts, members.agg(F.sum("n_shingles")).first()[0] or 0, _BUCKET_POSTINGS)
     shared = _shared_tokens(texts.where("doc_id IS NOT NULL"), similarity, n_buckets)
     n_shared = F.size("tokens").cast("long")
     sets = shared.join(classes.drop("digest").hint("merge"), "node")
-    sets = materialize(sets.where(similarity.is_met(n_shared, F.col("size"), n_shared)))
+    sets = checkpoint(sets.where(similarity.is_met(n_shared, F.col("size"), n_shared)))
 
     components = with_root(classes, "node", _connect(sets, similarity, tile_tokens), "root").select("digest", "root")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id")
@@ -163,12 +164,12 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
             for rows in slices(batch["size"].to_numpy(), _BUCKET_POSTINGS // 4):
                 yield _signature_rows(batch[rows], similarity)
 
-    rows = materialize(sets.mapInArrow(sign, "signature long, reach long, node long, size long, oddness double"))
+    rows = checkpoint(sets.mapInArrow(sign, "signature long, reach long, node long, size long, oddness double"))
     limits = rows.groupBy("signature").agg(
         F.count("*").alias("n_holders"), F.min("size").alias("smallest"), F.max("reach").alias("farthest")
     )
-    joined = rows.join(materialize(limits.where("n_holders > 1")).hint("merge"), "signature")
-    return materialize(joined.where("reach >= smallest AND size <= farthest").select(*rows.columns))
+    joined = rows.join(checkpoint(limits.where("n_holders > 1")).hint("merge"), "signature")
+    return checkpoint(joined.where("reach >= smallest AND size <= farthest").select(*rows.columns))
 
 
 def _signature_rows(sets: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
@@ -193,22 +194,22 @@ def _signature_rows(sets: pa.RecordBatch, similarity: Similarity) -> pa.RecordBa
 def _pivot_links(index: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify each set against one other: the most typical holder that the most of its signatures name."""
     pivot = F.min(F.struct(~F.col("is_main"), "oddness", "node", "component")).alias("pivot")
-    named = index.join(materialize(index.groupBy("signature").agg(pivot)).hint("merge"), "signature")
+    named = index.join(checkpoint(index.groupBy("signature").agg(pivot)).hint("merge"), "signature")
     pairs = named.where("pivot.component != component").groupBy("node").agg(F.mode("pivot.node", True).alias("other"))
     others = sets.selectExpr("node AS other", "tokens AS other_tokens", "size AS other_size")
     pairs = pairs.join(sets.hint("merge"), "node").join(others.hint("merge"), "other")
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    verified = materialize(pairs.select("node", "other", "size", "other_size", overlap.alias("overlap")))
+    verified = checkpoint(pairs.select("node", "other", "size", "other_size", overlap.alias("overlap")))
     return verified.where(similarity.is_met(*map(F.col, ("overlap", "size", "other_size")))).select("node", "other")
 
 
 def _contested(index: DataFrame, roots: DataFrame) -> DataFrame:
     """The rows of signatures held in several components. ``is_main`` marks the component with the most holders."""
-    rows = materialize(with_root(index.drop("is_main", "n_holders"), "node", roots, "component"))
+    rows = checkpoint(with_root(index.drop("is_main", "n_holders"), "node", roots, "component"))
     parts = rows.groupBy("signature", "component").count().groupBy("signature")
     totals = parts.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n_holders"))
-    joined = rows.join(materialize(totals.where("main.count < n_holders")).hint("merge"), "signature")
-    return materialize(joined.withColumn("is_main", F.expr("component = main.component")).drop("main"))
+    joined = rows.join(checkpoint(totals.where("main.count < n_holders")).hint("merge"), "signature")
+    return checkpoint_round(joined.withColumn("is_main", F.expr("component = main.component")).drop("main"))
 
 
 def _tile_links(index: DataFrame, sets: DataFrame, similarity: Similarity, tile_tokens: int) -> DataFrame:
@@ -218,10 +219,10 @@ def _tile_links(index: DataFrame, sets: DataFrame, similarity: Similarity, tile_
     """
     anchor = F.max_by("signature", F.struct("n_holders", "signature")).alias("anchor")
     anchored = index.groupBy("node", "size").agg(anchor)
-    loads = materialize(anchored.groupBy("anchor").agg(F.ceil(F.sum("size") / tile_tokens).alias("n_blocks")))
+    loads = checkpoint(anchored.groupBy("anchor").agg(F.ceil(F.sum("size") / tile_tokens).alias("n_blocks")))
     block = F.xxhash64("anchor", hash_group(F.col("n_blocks"), "node")).alias("block")
     blocks = anchored.join(loads.hint("merge"), "anchor").select("node", block)
-    index = materialize(index.join(blocks.hint("merge"), "node"))
+    index = checkpoint(index.join(blocks.hint("merge"), "node"))
 
     # Members of a signature's main component have nothing to learn from each other.
     offered_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_main")))).alias("is_main")

@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 _MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
 
@@ -14,9 +16,7 @@ _SUFFICIENT_DECREASE = 1e-4
 _PATIENCE = 3
 
 
-def minimize(
-    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float, max_evaluations: int
-) -> np.ndarray:
+def minimize(evaluate: Objective, point: np.ndarray, tolerance: float, max_evaluations: int) -> np.ndarray:
     """Descend from ``point`` until three steps together lower the loss by less than the share ``tolerance``.
 
     ``evaluate`` gives a loss and its gradient. Not converging within ``max_evaluations`` is an error.

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import lbfgs, ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.text_models import FeatureCounts, sigmoid, top_bits, training_sample
 from riskloom.llm.words import Words, combine
 from riskloom.llm.workers import map_blocks, with_text_measures
 from riskloom.sources import files
-from riskloom.sources.workspace import materialize
 
 _FEATURE_BITS = 17
 
@@ -90,7 +90,9 @@ class OrdinalModel:
         return cls(**{name: np.array(values) for name, values in files.read_json(spark, path).items()})
 
 
-def fit_ordinal(documents: DataFrame, ratings: DataFrame, n_grades: int, fit: OrdinalFit = OrdinalFit()) -> OrdinalModel:
+def fit_ordinal(
+    documents: DataFrame, ratings: DataFrame, n_grades: int, fit: OrdinalFit = OrdinalFit()
+) -> OrdinalModel:
     """Learn from ``ratings`` of ``doc_id, grade``, by penalised maximum likelihood.
 
     Grades run from 0 to ``n_grades - 1``; null, other and conflicting ratings are ignored. One featureless example of
@@ -101,7 +103,7 @@ def fit_ordinal(documents: DataFrame, ratings: DataFrame, n_grades: int, fit: Or
     labels = ratings.select("doc_id", F.col("grade").cast("int").alias("label"))
     examples = training_sample(documents, labels.where(F.col("label").between(0, n_grades - 1)), fit.max_examples)
     n_examples = examples.count() + n_grades
-    blocks = materialize(map_blocks(examples, _store, _STORED_SCHEMA)).coalesce(fit.n_tasks)
+    blocks = checkpoint(map_blocks(examples, _store, _STORED_SCHEMA)).coalesce(fit.n_tasks)
 
     def model_at(point: np.ndarray) -> OrdinalModel:
         """A point holds the first threshold, the logarithms of the gaps to the others, and the weights."""
@@ -157,7 +159,8 @@ def _loss_and_gradient(
     lower, upper = edges[grades], edges[grades + 1]
     losses = np.logaddexp(0, scores - upper) + np.logaddexp(0, lower - scores) - np.log(-np.expm1(lower - upper))
     too_high, too_low, squeeze = sigmoid(scores - upper), sigmoid(lower - scores), 1 / np.expm1(upper - lower)
-    by_edge = np.bincount(grades, too_low + squeeze, len(edges)) - np.bincount(grades + 1, too_high + squeeze, len(edges))
+    by_edge = np.bincount(grades, too_low + squeeze, len(edges))
+    by_edge -= np.bincount(grades + 1, too_high + squeeze, len(edges))
     by_weight = np.bincount(features, (too_high - too_low)[rows] * values, len(model.weights))
     return np.concatenate([[losses.sum()], by_edge[1:-1], by_weight])
 
@@ -165,7 +168,8 @@ def _loss_and_gradient(
 def _vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds, features and values of a block's texts. A value is the root of a count per word.
 
-    Features are the words as written, their shapes such as ``Aa,``, pairs of shapes, and word trigrams that repeat.
+    Features are the words as written, their shapes such as ``Aa,``, pairs of shapes, and two marks of
+    repetition: a word trigram that came before, and a word that follows itself.
     """
     words = Words(texts)
     shapes = _shapes(texts)
@@ -177,7 +181,9 @@ def _vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first_words, trigrams = words.grams((0, 1, 2))
     held = np.sort(words.text_numbers[first_words] << 40 | top_bits(trigrams, 40))
     repeating = held[1:][held[1:] == held[:-1]] >> 40
-    occurrences.append((repeating, np.zeros_like(repeating)))
+    is_doubled = (np.diff(words.hashes) == 0) & (np.diff(words.text_numbers) == 0)
+    for mark, rows in enumerate((repeating, words.text_numbers[1:][is_doubled])):
+        occurrences.append((rows, np.full_like(rows, mark)))
 
     rows, features, counts = FeatureCounts.of(occurrences, _FEATURE_BITS)
     return np.searchsorted(rows, np.arange(len(texts) + 1)), features, np.sqrt(counts / words.counts[rows])

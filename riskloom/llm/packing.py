@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.documents import hash_group, unused_name
 from riskloom.llm.vocabularies import Vocabulary
 from riskloom.llm.workers import map_blocks, ship_package
-from riskloom.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 
@@ -66,7 +66,7 @@ def pack(
     """
     ship_package(pieces.sparkSession)
     number = unused_name(pieces, "item")
-    numbered = materialize(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
+    numbered = checkpoint(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
     n_items, n_valid = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if n_valid < n_items:
         raise ValueError(f"{n_items - n_valid} pieces do not have a length from 1 to {capacity}")
@@ -91,11 +91,12 @@ def _place(items: DataFrame, n_items: int, capacity: int, max_free: int, group_s
     """``item, bin, offset`` for a table of ``item, length``. A bin is named after its first item."""
     n_groups = max(1, math.ceil(n_items / group_size))
     groups = items.withColumn("group", hash_group(n_groups, "item", F.lit(max_free))).groupBy("group")
-    placed = groups.applyInArrow(lambda group: _best_fit(group, capacity), "item long, bin long, offset long, fill long")
+    schema = "item long, bin long, offset long, fill long"
+    placed = groups.applyInArrow(lambda group: _best_fit(group, capacity), schema)
     if n_groups == 1:
         return placed.drop("fill")
 
-    placed = materialize(placed)
+    placed = checkpoint(placed)
     is_underfull = F.col("fill") < capacity - max_free
     residue = placed.where(is_underfull & (F.col("offset") == 0)).select("item", F.col("fill").alias("length"))
     moves = _place(residue, residue.count(), capacity, 4 * max_free + 1, group_size).toDF("bin", "new_bin", "shift")

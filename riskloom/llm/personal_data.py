@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.documents import restore, set_aside
 from riskloom.llm.identifiers import DISCOVERED, SEED_KINDS, candidate_spans, lexical_patterns, seed_spans
 from riskloom.llm.workers import map_blocks, ship_package, whole_text
 from riskloom.operators.joins import sized
-from riskloom.sources.workspace import materialize
 
 # Mentions are Python objects while a block is searched, and a text can consist of nothing else.
 _BLOCK_BYTES = 2**19
@@ -53,7 +53,7 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     kind_order = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind")).alias("kind_order")
     ordered = F.array_sort(F.collect_list(F.struct("start", kind_order, "end", "kind")))
     spans = mentions.where(is_seed).unionByName(discovered).groupBy("digest")
-    spans = materialize(spans.agg(F.transform(ordered, lambda span: span.dropFields("kind_order")).alias("spans")))
+    spans = checkpoint(spans.agg(F.transform(ordered, lambda span: span.dropFields("kind_order")).alias("spans")))
 
     found = set_aside(documents.drop("spans")).select("*", _digest()).join(sized(spans), "digest", "left")
     return restore(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
@@ -87,7 +87,7 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 
     texts = documents.where(F.col("text").rlike("[0-9@]")).select(_digest(), "text")
     schema = "digest binary, start long, end long, kind string, instance string, patterns array<string>"
-    return materialize(map_blocks(texts, search, schema, _BLOCK_BYTES).distinct())
+    return checkpoint(map_blocks(texts, search, schema, _BLOCK_BYTES).distinct())
 
 
 def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
@@ -96,12 +96,12 @@ def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tupl
     A pattern or instance that is everywhere is only ever the key of a partial aggregate or of a join to unique rows,
     which adaptive execution splits.
     """
-    edges = materialize(mentions.select("instance", "kind", F.explode("patterns").alias("pattern")).distinct())
+    edges = checkpoint(mentions.select("instance", "kind", F.explode("patterns").alias("pattern")).distinct())
     counts = edges.groupBy("pattern").agg(
         F.count_if(F.col("kind") != DISCOVERED).alias("n_seeds"), F.count("*").alias("n_instances")
     )
     best_confidence = F.col("n_instances") / (F.col("n_instances") + bootstrap.prior)
-    counts = materialize(counts.where(best_confidence >= bootstrap.min_confidence))
+    counts = checkpoint(counts.where(best_confidence >= bootstrap.min_confidence))
     open_edges = edges.where(F.col("kind") == DISCOVERED)
 
     # Rounding keeps the order of summation from deciding a tie with the threshold.
@@ -110,8 +110,8 @@ def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tupl
     supported = counts.withColumn("support", F.lit(0.0))
     for _ in range(max(bootstrap.max_rounds, 1)):
         patterns = supported.select("pattern", confidence.alias("confidence"))
-        patterns = materialize(patterns.where(F.col("confidence") >= bootstrap.min_confidence))
-        instances = materialize(open_edges.join(patterns.hint("merge"), "pattern").groupBy("instance").agg(score))
+        patterns = checkpoint(patterns.where(F.col("confidence") >= bootstrap.min_confidence))
+        instances = checkpoint(open_edges.join(patterns.hint("merge"), "pattern").groupBy("instance").agg(score))
         if instances.isEmpty():
             break
         vouched = open_edges.join(instances.hint("merge"), "instance")

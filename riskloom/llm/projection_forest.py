@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.components import component_roots, local_roots, with_root
 from riskloom.llm.documents import hash_group, one_row_per_id
 from riskloom.llm.workers import ship_package
 from riskloom.operators.joins import lookup
 from riskloom.sources.tables import union_all
-from riskloom.sources.workspace import materialize
 
 _LEVELS_PER_ROUND = 6
 _MAX_ROUNDS = 8
@@ -68,10 +68,10 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.98, forest: Fo
     rows = vectors.select(F.col("vec_id").cast("long"), F.struct("embedding", "label").alias("vector"))
     rows = one_row_per_id(rows, "vec_id", "vector")
     equal_vectors = rows.where(_can_link()).groupBy("vector")
-    points = materialize(equal_vectors.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
+    points = checkpoint(equal_vectors.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
 
     leaves = _grow(_project(points, forest), math.sqrt(2 - 2 * threshold), forest)
-    found = materialize(_compare(points, leaves, threshold, forest.tile_rows))
+    found = checkpoint(_compare(points, leaves, threshold, forest.tile_rows))
     counts = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     linked = with_root(points, "point", component_roots(found.select("point", "root")), "root")
     linked = linked.join(counts.hint("merge"), "point", "left").where("copies > 1 OR n_links > 0")
@@ -137,11 +137,11 @@ def _grow(rows: DataFrame, link_distance: float, forest: Forest) -> DataFrame:
 
     leaves = []
     while True:
-        rows = materialize(rows)
+        rows = checkpoint(rows)
         nodes = rows.groupBy("node").agg(
             F.count("*").alias("n_rows"), n_levels.alias("n_levels"), F.array(*cuts).alias("cuts")
         )
-        nodes = materialize(nodes.where("n_rows > 1"))
+        nodes = checkpoint(nodes.where("n_rows > 1"))
         rows = lookup(rows, nodes, ["node"])
         leaves.append(rows.where("n_levels = 0").select("point", F.col("node").alias("leaf"), "n_rows"))
         if nodes.where("n_levels > 0").isEmpty():

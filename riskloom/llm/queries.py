@@ -20,20 +20,25 @@ from riskloom.llm.shingles import Similarity
 from riskloom.llm.text_models import is_held_out
 from riskloom.llm.toxicity import fit_toxicity
 from riskloom.llm.vocabularies import BYTE_BPE, PIECE_BPE, WORD_BPE, Vocabulary
+from riskloom.operators.layout import use_all_cores
 from riskloom.sources.tables import read_table
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(spark, WORD_BPE))
+    pieces = packing.token_pieces(_documents(spark, data_dir), Vocabulary.load(spark, WORD_BPE))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the text decoded from them."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), Vocabulary.load(spark, BYTE_BPE), with_decoded=True)
+    encoded = bpe.encode(_documents(spark, data_dir), Vocabulary.load(spark, BYTE_BPE), with_decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -61,7 +66,7 @@ FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier ones, with a digest of the words that stay."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
@@ -75,7 +80,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return find_personal_data(_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         *map(count_of, SEED_KINDS),
         F.sha2(listed(F.filter("spans", lambda span: span["kind"] != DISCOVERED)), 256).alias("base_sha256"),
@@ -87,7 +92,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the base rules and its language's fertility bands for two public vocabularies."""
     vocabularies = [Vocabulary.load(spark, name) for name in (PIECE_BPE, BYTE_BPE)]
-    judged = quality_rules(read_table(spark, data_dir, "documents"), vocabularies)
+    judged = quality_rules(_documents(spark, data_dir), vocabularies)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
@@ -97,7 +102,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The labels give three grades: 0 for poor text, 1 for sound but toxic text, and 2 for sound and harmless text.
     """
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic")).alias("grade")
     ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade)
     graded = fit_ordinal(documents, ratings, n_grades=3).grade(documents)
@@ -106,14 +111,14 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, from a model that has not seen the held-out labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
     return model.score(documents).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked by a Jaccard index of 0.85 on 4-word shingles."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, threshold=0.85))
+    return near_duplicate_groups(_documents(spark, data_dir), Similarity(shingle_words=4, threshold=0.85))
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

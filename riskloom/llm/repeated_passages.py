@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.documents import group_count, hash_group, one_row_per_id, restore, set_aside, text_bytes
 from riskloom.llm.postings import PARCELS, Exchange
 from riskloom.llm.words import Words
 from riskloom.llm.workers import BLOCK_BYTES, map_blocks, slices
-from riskloom.sources.workspace import materialize
 
 # The fields of a posting. Places count words from 1, and a source place of 0 means that no source is known yet.
 # A negative place marks a window that its document holds more than once; it becomes a passage by itself.
@@ -56,7 +56,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, *, shard_by
     doc_id = F.col("doc_id").cast("long")
 
     recurring = _recurring_passages(documents.select(doc_id, "text").where("doc_id IS NOT NULL"), window, n_shards)
-    wanted = materialize(recurring.withColumn("shard", hash_group(n_shards, "doc_id")).drop("doc_id").distinct())
+    wanted = checkpoint(recurring.withColumn("shard", hash_group(n_shards, "doc_id")).drop("doc_id").distinct())
 
     shard = hash_group(n_shards, F.coalesce(doc_id, F.xxhash64("text"))).alias("shard")
     shards = set_aside(documents).select(shard, doc_id, F.make_valid_utf8("text").alias("text"), "row")
@@ -144,7 +144,7 @@ def _read_passages(ranges: pa.Table, shard: pa.Table) -> pa.Table:
     rows = pc.index_in(ranges["source"], shard["doc_id"].combine_chunks()).to_numpy()
     first_words = words.bounds[rows] + ranges["start"].to_numpy()
     spans = zip(spaces[first_words], spaces[first_words + ranges["length"].to_numpy()] + 1, strict=True)
-    return ranges.append_column("passage", pa.array((content[start:end].tobytes() for start, end in spans), pa.binary()))
+    return ranges.append_column("passage", pa.array([content[start:end].tobytes() for start, end in spans]))
 
 
 def _clean_shard(patterns: pa.Table, shard: pa.Table) -> pa.Table:

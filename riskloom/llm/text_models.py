@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.workers import whole_text
-from riskloom.sources.workspace import materialize
 
 # Ids and labels of a sample are broadcast, at 24 bytes each.
 _MAX_SAMPLE = 2_000_000
@@ -61,4 +61,4 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     one_per_id = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return materialize(one_per_id.select("text", "label").distinct())
+    return checkpoint(one_per_id.select("text", "label").distinct())

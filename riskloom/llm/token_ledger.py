@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.vocabularies import Vocabulary
 from riskloom.llm.workers import map_blocks
 from riskloom.operators.joins import sized
 from riskloom.sources import files
 from riskloom.sources.tables import small_table, union_all
-from riskloom.sources.workspace import materialize
 
 _DIMENSIONS = ("source", "lang", "tokenizer")
 _AMOUNTS = ("n_documents", "n_bytes", "n_tokens")
@@ -119,11 +119,11 @@ class TokenLedger:
 
 def _signed_entries(held: DataFrame, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
     nothing = held.limit(0)
-    added = nothing if counts is None else materialize(counts.withColumn("n_documents", F.lit(1)).to(held.schema))
+    added = nothing if counts is None else checkpoint(counts.withColumn("n_documents", F.lit(1)).to(held.schema))
     deleted = nothing if deleted is None else deleted
     # A null tokenizer stands for all of them.
     touched = added.select("doc_id", "tokenizer").unionByName(deleted.select("doc_id"), allowMissingColumns=True)
-    touched = materialize(touched.where("doc_id IS NOT NULL").distinct().toDF("touched_id", "touched_tokenizer"))
+    touched = checkpoint(touched.where("doc_id IS NOT NULL").distinct().toDF("touched_id", "touched_tokenizer"))
     in_range = F.col("doc_id").between(*touched.agg(F.min("touched_id"), F.max("touched_id")).first())
     is_touched = F.expr("doc_id = touched_id AND (touched_tokenizer IS NULL OR touched_tokenizer = tokenizer)")
     replaced = held.where(in_range).join(sized(touched), is_touched, "left_semi")

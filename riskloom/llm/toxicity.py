@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
+from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.documents import group_count, hash_group, restore, set_aside, text_bytes
 from riskloom.llm.postings import PARCELS, Exchange
 from riskloom.llm.text_models import FeatureCounts, sigmoid, top_bits, training_sample
 from riskloom.llm.words import Words, mix
 from riskloom.llm.workers import BLOCK_BYTES, map_blocks, with_text_measures
 from riskloom.sources import files
-from riskloom.sources.workspace import materialize
 
 # The word offsets of each kind of feature: words, bigrams, and bigrams that skip a word.
 _GRAMS = ((0,), (0, 1), (0, 2))
@@ -119,11 +119,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -
     def vectorize(block: pa.RecordBatch) -> pa.RecordBatch:
         rows, slots, values = _vectors(block["text"], features)
         bounds = np.searchsorted(rows, np.arange(len(block) + 1))
-        vectors = {"slots": ragged.list_array(slots, bounds), "values": ragged.list_array(values * scales[slots], bounds)}
-        return pa.record_batch({"key": block["key"], "label": block["label"]} | vectors)
+        slots, values = ragged.list_array(slots, bounds), ragged.list_array(values * scales[slots], bounds)
+        return pa.record_batch({"key": block["key"], "label": block["label"], "slots": slots, "values": values})
 
     keyed = examples.withColumn("key", F.xxhash64("text", "label"))
-    vectors = materialize(map_blocks(keyed, vectorize, "key long, label int, slots array<long>, values array<double>"))
+    vectors = checkpoint(map_blocks(keyed, vectorize, "key long, label int, slots array<long>, values array<double>"))
     state = np.zeros((2, len(features) + 1))
     for number in range(ftrl.passes):
         state[:, -1:] = ftrl.step(*state[:, -1:], np.ones(1), 0)

@@ -31,7 +31,8 @@ def test_pairs_just_above_the_threshold_survive_deep_trees_and_those_below_never
     rng = np.random.default_rng(1)
     planes = np.linalg.qr(rng.normal(size=(1_500, 32, 2)))[0]
     cosines = np.where(np.arange(1_500) < 1_000, 0.98001, 0.97999)[:, None]
-    vectors = np.concatenate([planes[..., 0], 3 * (cosines * planes[..., 0] + (1 - cosines**2) ** 0.5 * planes[..., 1])])
+    partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    vectors = np.concatenate([planes[..., 0], 3 * partners])
     labels = np.zeros(len(vectors), int)
     found, expected = (
         np.array([row[1] for row in rows])
