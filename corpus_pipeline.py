@@ -6,6 +6,8 @@ written as Parquet and read again, so a lost executor never costs more than the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,15 @@ from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.text_models import is_held_out
 from riskloom.llm.toxicity import fit_toxicity
 from riskloom.llm.vocabularies import WORD_BPE, Vocabulary
+from riskloom.operators.layout import use_all_cores
+from riskloom.session import build_session
+from riskloom.sources import files
 from riskloom.sources.tables import read_table, write_parquet
 from riskloom.sources.workspace import new_folder
 
+# Shorter repeats are mostly single stock sentences, and cutting those would break up sound texts for little gain.
+MIN_PASSAGE_WORDS = 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents predicts toxic. Held-out labels stay unseen."""
@@ -33,8 +41,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 13 words or more that an earlier document holds. A document that loses every word goes."""
-    cleaned = remove_repeated_passages(set_aside(docs))
+    """Cut passages that an earlier document holds. A document that loses every word goes."""
+    cleaned = remove_repeated_passages(set_aside(docs), MIN_PASSAGE_WORDS)
     return _with_new_lengths(restore(cleaned.where("n_removed = 0 OR n_removed < n_words")))
 
 
@@ -61,13 +69,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``. Their results go to a new folder in ``spark.checkpoint.dir``."""
-    folder = new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    return run_in(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, work_path: str) -> DataFrame:
+    """Apply the stages with one result folder each under ``work_path``. A rerun skips the finished ones."""
+    docs, is_resuming = read_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = f"{work_path}/{name}"
+        is_resuming = is_resuming and files.exists(spark, f"{path}/_SUCCESS")
+        if is_resuming:
+            docs = spark.read.parquet(path)
+        else:
+            docs = write_parquet(stage(spark, use_all_cores(docs, "doc_id"), sf_dir), path)
     return docs
 
 
 def _with_new_lengths(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with texts that were edited."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("sf_dir", metavar="data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("work_path", help="where each stage's result is written")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as session:
+        run_in(session, **vars(arguments))
