@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from riskloom.llm.vocabularies import WORD_BPE
 from riskloom.sources.tables import table_path
+from tests.compare import modification_times
 from tests.llm.corpus import ODD_TEXTS, edited, library_tokenizer, prose, table, with_columns_named
 
 CLASHING_NAMES = ("score", "predicted", "row", "n_words", "n_removed", "spans", "digest", "offset", "a.b")
@@ -60,5 +61,10 @@ def test_every_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path
     assert packed == {doc_id: [*library.encode(text or "").ids, 1] for doc_id, text in expected.items()}
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_a_rerun_redoes_only_unfinished_stages(spark, tmp_path):
     assert not any(run_on(spark, tmp_path, [], []).values())
+    before = modification_times(tmp_path / "stages")
+    (tmp_path / "stages/personal_data/_SUCCESS").unlink()
+    corpus_pipeline.run_in(spark, str(tmp_path), str(tmp_path / "stages"))
+    rewritten = modification_times(tmp_path / "stages").items() - before.items()
+    assert {path.parent.name for path, _ in rewritten} == {"personal_data", "packing"}
