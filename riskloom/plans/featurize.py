@@ -160,12 +160,10 @@ def featurize_table(
     ``label`` are left out. Encoding and scaling are fitted on train only. The tables keep the names of the key and
     the label. Gives their rows with ``split``.
     """
-    sides = {
-        name: _as_statements(spark.read.parquet(path), key, order, categorical, label)
-        for name, path in (("train", train_path), ("test", test_path))
-    }
-    roles = Roles.of(sides["train"], list(map(_feature_name, categorical)))
-    train, test = map_concurrently(spark, lambda rows: materialize(labelled_customers(rows, rows, roles)), sides.values())
+    histories = map(spark.read.parquet, (train_path, test_path))
+    sides = [_as_statements(history, key, order, categorical, label) for history in histories]
+    roles = Roles.of(sides[0], list(map(_feature_name, categorical)))
+    train, test = map_concurrently(spark, lambda rows: materialize(labelled_customers(rows, rows, roles)), sides)
     transform = FeatureTransform.fit(train, roles)
     if transform_path:
         transform.save(transform_path)

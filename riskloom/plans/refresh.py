@@ -143,8 +143,8 @@ def refresh_scores(
 ) -> None:
     """Rescore the customers whose statements changed with the saved transform and forest, fitting nothing.
 
-    They are found as in :func:`refresh_features`.
-    ``old_score`` stays the score from when the table was built. A customer left without statements is deleted.
+    They are found as in :func:`refresh_features`. ``old_score`` stays the score from when the table was built. A
+    customer left without statements is deleted.
     """
     store, table = ModelStore(spark, model_path), customer_table(spark, table_path)
     transform = FeatureTransform.load(spark, store.transform_path)

@@ -118,7 +118,8 @@ def test_featurize_refuses_a_measure_that_is_not_numeric(spark, portfolio, at):
 
 
 def test_any_table_is_featurized_under_the_callers_names(spark, at):
-    train = [(1, 1, 1, "a", 0.0, 0), (1, 2, 2, "b", 4.0, 0), (2, 1, 3, "a", 10.0, 1), (2, None, 4, "b", float("inf"), 1)]
+    train = [(1, 1, 1, "a", 0.0, 0), (1, 2, 2, "b", 4.0, 0)]
+    train += [(2, 1, 3, "a", 10.0, 1), (2, None, 4, "b", float("inf"), 1)]
     for rows, path in zip((train, [(3, 1, 5, "new", 8.0, 1)]), at("train", "test"), strict=True):
         small_table(spark, rows, "Shop int, day int, n int, Kind string, target double, Closed int").write.parquet(path)
     paths, names = at("train", "test", "train_vectors", "test_vectors"), {"key": "Shop", "label": "Closed"}

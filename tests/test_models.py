@@ -88,7 +88,8 @@ def test_a_slot_stays_unordered_with_fewer_rows_than_its_largest_code(spark, tmp
 def test_fits_spread_over_tasks_that_grow_with_the_data(examples, training, configure):
     assert training.rows.select(F.spark_partition_id()).distinct().count() > 1
     configure({CELLS_PER_TASK_SETTING: "500"})
-    assert [TrainingSet.of(rows).rows.rdd.getNumPartitions() for rows in (examples, examples.union(examples))] == [9, 18]
+    once, twice = TrainingSet.of(examples), TrainingSet.of(examples.union(examples))
+    assert (once.rows.rdd.getNumPartitions(), twice.rows.rdd.getNumPartitions()) == (9, 18)
 
 
 def test_a_vector_that_is_a_third_of_a_table_without_ids_is_spread_evenly(spark, tmp_path):

@@ -113,7 +113,7 @@ def test_a_repeated_feature_refresh_still_equals_a_rebuild(spark, awkward_dir, t
 
 
 @pytest.mark.parametrize("merge_first", [False, True])
-def test_features_follow_feeds_that_come_out_of_order_whenever_they_are_merged(spark, awkward_dir, tmp_path, merge_first):
+def test_features_follow_feeds_out_of_order_whenever_they_are_merged(spark, awkward_dir, tmp_path, merge_first):
     history, features = str(tmp_path / "history"), str(tmp_path / "features")
     refresh.store_history(spark, table_path(awkward_dir, "statements"), history)
     refresh.store_features(spark, history, features)
