@@ -7,7 +7,7 @@ the weights, so the chances can never contradict each other, and a rare grade bo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,9 @@ from riskloom.sources import files
 
 _FEATURE_BITS = 17
 
+# Roughly how the loss of an example curves with its score, once most examples are fitted well.
+_CURVATURE = 0.05
+
 
 def _shape_of(byte: int) -> int:
     character = chr(byte)
@@ -105,18 +108,25 @@ def fit_ordinal(
     n_examples = examples.count() + n_grades
     blocks = checkpoint(map_blocks(examples, _store, _STORED_SCHEMA)).coalesce(fit.n_tasks)
 
+    # Each weight is measured in its own unit, so that rare words are learnt as fast as common shapes.
+    mean_squares = _summed_over(blocks, _squared_values, 2**_FEATURE_BITS) / n_examples
+    units = np.sqrt(_CURVATURE / (_CURVATURE * mean_squares + fit.l2))
+
     def model_at(point: np.ndarray) -> OrdinalModel:
         """A point holds the first threshold, the logarithms of the gaps to the others, and the weights."""
-        return OrdinalModel(point[n_grades - 1 :], np.cumsum([point[0], *np.exp(point[1 : n_grades - 1])]))
+        return OrdinalModel(point[n_grades - 1 :] * units, np.cumsum([point[0], *np.exp(point[1 : n_grades - 1])]))
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_at(point)
         no_features = np.zeros(n_grades + 1, int), np.zeros(0, int), np.zeros(0)
-        sums = _summed_over(blocks, model) + _loss_and_gradient(model, np.arange(n_grades), *no_features)
+        sums = _loss_and_gradient(model, np.arange(n_grades), *no_features)
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+        sums += _summed_over(blocks, lambda *block: _loss_and_gradient(shared.value, *block), len(sums))
+        shared.destroy()
         (loss,), by_threshold, by_weight = np.split(sums / n_examples, [1, n_grades])
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(model.thresholds)]
         penalty = fit.l2 / 2 * (model.weights @ model.weights)
-        return loss + penalty, np.concatenate([by_gap, by_weight + fit.l2 * model.weights])
+        return loss + penalty, np.concatenate([by_gap, (by_weight + fit.l2 * model.weights) * units])
 
     start = np.zeros(n_grades - 1 + 2**_FEATURE_BITS)
     return model_at(lbfgs.minimize(evaluate, start, fit.tolerance, fit.max_evaluations))
@@ -132,23 +142,25 @@ def _store(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({name: [array.astype(kind).tobytes()] for (name, kind), array in arrays})
 
 
-def _summed_over(blocks: DataFrame, model: OrdinalModel) -> np.ndarray:
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
-    size = 1 + len(model.thresholds) + len(model.weights)
+def _summed_over(blocks: DataFrame, measure: Callable[..., np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``measure`` over the arrays of all stored blocks. Each task returns one partial sum."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size)
         for batch in batches:
             for row in range(len(batch)):
                 arrays = (np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _STORED.items())
-                sums += _loss_and_gradient(shared.value, *arrays)
+                sums += measure(*arrays)
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     parts = blocks.mapInArrow(add_up, "sums binary").collect()
-    shared.destroy()
     return sum((np.frombuffer(part.sums) for part in parts), np.zeros(size))
 
 
+def _squared_values(grades: np.ndarray, bounds: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(features, values**2, 2**_FEATURE_BITS)
+
+
 def _loss_and_gradient(
     model: OrdinalModel, grades: np.ndarray, bounds: np.ndarray, features: np.ndarray, values: np.ndarray
 ) -> np.ndarray:
