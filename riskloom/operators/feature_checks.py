@@ -21,7 +21,7 @@ def correlate_features(features: DataFrame, roles: Roles) -> DataFrame:
     """Per statistic of materialized customer features: its Pearson ``correlations`` with all, in slot order.
 
     An entry is null if either statistic ``is_constant``, and ``max_other`` is the greatest absolute one off the
-    diagonal. Tasks sum their own products, so only the matrix reaches the driver. Scaling by the range first keeps
+    diagonal. Tasks sum their own products, so only the matrix is collected. Scaling by the range first keeps
     statistics with tiny spreads exact.
     """
     ranges = sorted(fit_ranges(features, roles).fillna(0).collect(), key=lambda row: row.slot)
