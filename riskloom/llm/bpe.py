@@ -12,7 +12,6 @@ characters around it, fewer than the agreeing tokens span.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -133,14 +132,13 @@ def _join_all(encoder: JsonEncoder, siblings: pa.Table) -> pa.ListArray:
 def _join(encoder: JsonEncoder, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The encoding of two texts end to end, from the encoding of each."""
     ids = np.concatenate([left, right])
-    starts_inside_character = _starts_inside_character(encoder)
     margin = 2 * (_CONTEXT_BYTES + encoder.longest_added_token)
     left_reach = right_reach = 2 * margin
     while True:
         start, end = max(len(left) - left_reach, 0), min(len(left) + right_reach, len(ids))
-        while start > 0 and starts_inside_character[ids[start]]:
+        while start > 0 and encoder.starts_inside_character[ids[start]]:
             start -= 1
-        while end < len(ids) and starts_inside_character[ids[end]]:
+        while end < len(ids) and encoder.starts_inside_character[ids[end]]:
             end += 1
         before = ids[start:end]
         after, _ = encoder.encode(_decode(encoder, pa.ListArray.from_arrays([0, len(before)], before)))
@@ -150,9 +148,3 @@ def _join(encoder: JsonEncoder, left: np.ndarray, right: np.ndarray) -> np.ndarr
             return np.concatenate([ids[:start], after, ids[end:]])
         left_reach *= 1 if left_agrees else 2
         right_reach *= 1 if right_agrees else 2
-
-
-@lru_cache(maxsize=1)
-def _starts_inside_character(encoder: JsonEncoder) -> np.ndarray:
-    content, bounds = ragged.byte_rows(encoder.token_bytes)
-    return content[bounds[:-1]] & 0xC0 == 0x80

@@ -9,15 +9,22 @@ from riskloom.sources.workspace import materialize
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark sizes its batches for short rows. With documents they take tens of megabytes, on both sides of the worker.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the shared folder, and free the shuffles behind it at once.
+    """Compute a DataFrame once into the shared folder, in small batches, and free the shuffles behind it at once.
 
-    A query takes that setting when it is declared, which is why a copy is declared here.
+    A query takes that last setting when it is declared, which is why a copy is declared here.
     """
     with temporary_settings(frame.sparkSession, _FREE_SHUFFLES):
         final = frame.select("*")
-    return materialize(final)
+    with temporary_settings(frame.sparkSession, _SMALL_BATCHES):
+        return materialize(final)
 
 
 def checkpoint_round(frame: DataFrame) -> DataFrame:

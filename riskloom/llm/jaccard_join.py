@@ -131,7 +131,8 @@ def _hot_tokens(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, n
         return pa.record_batch({"token": tokens[bounds[runs]], "n": bounds[runs + 1] - bounds[runs]})
 
     totals = map_blocks(texts, recurring, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    hottest = totals.where(F.col("n") >= _HOT_DOCUMENTS).orderBy(F.desc("n"), "token").limit(_MAX_HOT_TOKENS)
+    hot = checkpoint(totals.where(F.col("n") >= _HOT_DOCUMENTS))
+    hottest = hot.orderBy(F.desc("n"), "token").limit(_MAX_HOT_TOKENS)
     tokens, frequencies = (column.to_numpy() for column in hottest.toArrow().sort_by("token").columns)
     return tokens, ranked(tokens, frequencies)
 

@@ -37,8 +37,8 @@ _KEY, _DOC, _PLACE, _SOURCE, _SOURCE_PLACE = range(5)
 # number of patterns that can end at one word is bounded.
 _PASSAGE_WINDOWS = 48
 
-# A trie takes about 80 bytes per character. A shard with more than this is searched in several passes.
-_AUTOMATON_CHARS = 2**20
+# A trie takes over 100 bytes per character. A shard with more than this is searched in several passes.
+_AUTOMATON_CHARS = 2**18
 _MATCHES_AT_ONCE = 2**18
 
 
@@ -180,12 +180,17 @@ def _occurrences(patterns: pa.Table, words: Words) -> Iterator[tuple[np.ndarray,
     # Latin-1 makes a character of each byte, so the automaton reports byte offsets.
     stream = str(content, "latin-1")
     for part in slices(sizes, _AUTOMATON_CHARS):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, passage in enumerate(patterns["passage"][part].to_pylist(), part.start):
-            automaton.add_word(passage.decode("latin-1"), number)
-        automaton.make_automaton()
-        matches = chain.from_iterable(automaton.iter(stream))
-        while len(found := np.fromiter(islice(matches, 2 * _MATCHES_AT_ONCE), np.int64)):
-            last_bytes, numbers = found[::2], found[1::2]
-            starts = np.searchsorted(spaces, last_bytes - sizes[numbers] + 1)
-            yield starts, np.searchsorted(spaces, last_bytes), sources[numbers]
+        for last_bytes, numbers in _matches(patterns["passage"][part].to_pylist(), stream):
+            starts = np.searchsorted(spaces, last_bytes - sizes[part][numbers] + 1)
+            yield starts, np.searchsorted(spaces, last_bytes), sources[part][numbers]
+
+
+def _matches(passages: list[bytes], stream: str) -> Iterator[np.ndarray]:
+    """Compile an automaton, and give the last offsets and the numbers of the passages that it finds."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, passage in enumerate(passages):
+        automaton.add_word(passage.decode("latin-1"), number)
+    automaton.make_automaton()
+    matches = chain.from_iterable(automaton.iter(stream))
+    while len(found := np.fromiter(islice(matches, 2 * _MATCHES_AT_ONCE), np.int64)):
+        yield found.reshape(-1, 2).T

@@ -37,7 +37,7 @@ _USUAL_WORDS = 300
 _SPACE_FOR_MARKS = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
 
 # Counting holds several features per word.
-_COUNTED_BYTES = BLOCK_BYTES // 3
+_COUNTED_BYTES = BLOCK_BYTES // 2
 
 
 @dataclass(frozen=True)

@@ -31,9 +31,8 @@ PIECE_BPE = "piece_bpe_32k.model"
 
 _MAX_FILE_BYTES = 64 * 2**20
 
-# A worker keeps this many tokenizers loaded, and each remembers about 60 MB of short segments.
-_MAX_LOADED = 2
-_MAX_REMEMBERED = 340_000
+# A loaded tokenizer remembers about 45 MB of short segments.
+_MAX_REMEMBERED = 250_000
 _MAX_REMEMBERED_BYTES = 32
 
 _SEGMENTS_PER_CALL = 256
@@ -155,6 +154,12 @@ class JsonEncoder(Encoder):
     def is_byte_fallback(self) -> np.ndarray:
         return np.array([token.decode(errors="ignore").encode() != token for token in self.token_bytes.to_pylist()])
 
+    @cached_property
+    def starts_inside_character(self) -> np.ndarray:
+        """By id, whether a token's first byte continues a UTF-8 character."""
+        content, bounds = ragged.byte_rows(self.token_bytes)
+        return content[bounds[:-1]] & 0xC0 == 0x80
+
     @cached_property
     def longest_added_token(self) -> int:
         """The bytes of the longest token that is matched in a text before any splitting."""
@@ -184,7 +189,14 @@ class PieceEncoder(Encoder):
         return np.array(self._model.is_byte(ids)) | np.array(self._model.is_unknown(ids))
 
 
-_loaded: dict[str, Encoder] = {}
+@dataclass(frozen=True)
+class _TokenizerFile:
+    kind: type[JsonEncoder | PieceEncoder]
+    content: bytes
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return self.kind(self.content)
 
 
 @dataclass(frozen=True)
@@ -195,8 +207,7 @@ class Vocabulary:
     """
 
     version: str
-    kind: type[JsonEncoder | PieceEncoder]
-    content: Broadcast
+    file: Broadcast[_TokenizerFile]
 
     @classmethod
     def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
@@ -207,12 +218,8 @@ class Vocabulary:
         content = path.read_bytes()
         kind = PieceEncoder if path.suffix == ".model" else JsonEncoder
         version = f"{path.stem}@{hashlib.sha256(content).hexdigest()[:12]}"
-        return cls(version, kind, spark.sparkContext.broadcast(content))
+        return cls(version, spark.sparkContext.broadcast(_TokenizerFile(kind, content)))
 
     def encoder(self) -> Encoder:
-        """This process's loaded tokenizer, which is kept from one task to the next."""
-        if self.version not in _loaded:
-            if len(_loaded) == _MAX_LOADED:
-                del _loaded[next(iter(_loaded))]
-            _loaded[self.version] = self.kind(self.content.value)
-        return _loaded[self.version]
+        """The loaded tokenizer. Like the broadcast, a worker keeps it for as long as its tasks use it."""
+        return self.file.value.encoder

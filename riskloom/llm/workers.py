@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
@@ -20,8 +22,8 @@ from pyspark.sql.types import StructType
 from riskloom.sources import files
 from riskloom.sources.workspace import new_folder
 
-# Kernels hold some tens of bytes per byte of text, so this keeps a worker near 100 MB whatever the Arrow batch size.
-BLOCK_BYTES = 3 * 2**20
+# Kernels hold some tens of bytes per byte of text, so this keeps them under 100 MB whatever the Arrow batch size.
+BLOCK_BYTES = 2 * 2**20
 
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -58,11 +60,20 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _return_freed_memory() -> None:
+    """Workers are reused, and their allocators would otherwise hold on to the peaks of all earlier kernels."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of some batches, in blocks of at most ``limit`` bytes of ``text``."""
+    _return_freed_memory()
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
+    _return_freed_memory()
 
 
 def whole_text() -> Column:
