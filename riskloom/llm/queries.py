@@ -67,7 +67,7 @@ FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier ones, with a digest of the words that stay."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

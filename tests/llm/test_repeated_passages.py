@@ -70,6 +70,8 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(numbered(spark, [])).collect() == []
 
 
-def test_the_query_equals_its_sql(spark, medium_dir):
-    expected = run_sql(queries.REPEATED_PASSAGES_SQL, medium_dir, tables=["documents"])
-    assert_same_rows(queries.repeated_passages(spark, medium_dir), expected)
+def test_the_query_equals_its_sql_on_sample_and_odd_texts(spark, medium_dir, tmp_path):
+    numbered(spark, [*ODD_TEXTS, *ODD_TEXTS]).write.parquet(str(tmp_path / "documents.parquet"))
+    for data_dir in (medium_dir, str(tmp_path)):
+        expected = run_sql(queries.REPEATED_PASSAGES_SQL, data_dir, tables=["documents"])
+        assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
