@@ -18,7 +18,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.llm import ragged
@@ -55,6 +55,28 @@ def near_duplicate_groups(
     return _groups(one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text"), similarity, tile_tokens)
 
 
+def near_duplicate_links(
+    documents: DataFrame, similarity: Similarity = Similarity(), *, tile_tokens: int = 2**18
+) -> DataFrame:
+    """The :func:`near_duplicate_groups` with ``n_links``, the number of other documents that each is similar to.
+
+    Documents with equal sets are counted without being compared. Every other candidate pair is verified, in exactly
+    one tile, so a large group of near copies costs far more here than when only its members are asked for. A text
+    without words and a row without an id have no links.
+    """
+    documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
+    members, classes, sets = _distinct_sets(documents, similarity)
+    all_apart = _contested(_index(sets, similarity), sets.selectExpr("node", "node AS root").limit(0))
+    tiles = _tiles(all_apart, sets, tile_tokens)
+    found = tiles.applyInArrow(lambda tile: _count_tile(tile, similarity), "node long, root long, n_others long")
+    found = checkpoint(found)
+
+    classes = classes.join(found.groupBy("node").agg(F.sum("n_others").alias("n_others")).hint("merge"), "node", "left")
+    n_links = F.when(F.col("doc_id").isNotNull(), F.zeroifnull("n_others") + F.col("copies") - 1)
+    grouped = _with_components(members, classes, component_roots(found.select("node", "root")))
+    return grouped.select("doc_id", "n_shingles", "component_id", F.zeroifnull(n_links).alias("n_links"))
+
+
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), *, tile_tokens: int = 2**18
 ) -> DataFrame:
@@ -65,6 +87,24 @@ def drop_near_duplicates(
 
 
 def _groups(documents: DataFrame, similarity: Similarity, tile_tokens: int) -> DataFrame:
+    members, classes, sets = _distinct_sets(documents, similarity)
+    grouped = _with_components(members, classes, _connect(sets, similarity, tile_tokens))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def _with_components(members: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each document its ``component_id`` and the columns of its class."""
+    joined = members.join(with_root(classes, "node", roots, "root").hint("merge"), "digest", "left")
+    return joined.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")))
+
+
+def _distinct_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents, their classes of equal sets, and the sets that share enough tokens to have a partner.
+
+    Their columns are ``doc_id, n_shingles, digest``; ``digest, node, size, copies``, where a class's node is its
+    smallest id; and ``node, tokens, size, copies``.
+    """
+
     def describe(block: pa.RecordBatch) -> pa.RecordBatch:
         sets = similarity.token_sets(block["text"])
         digests = [xxhash.xxh3_128_digest(tokens) for tokens in sets]
@@ -73,17 +113,15 @@ def _groups(documents: DataFrame, similarity: Similarity, tile_tokens: int) -> D
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     members = checkpoint(map_blocks(texts, describe, "doc_id long, n_shingles long, digest binary"))
     equal_sets = members.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest")
-    classes = checkpoint(equal_sets.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")))
+    classes = checkpoint(
+        equal_sets.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
+    )
 
     n_buckets = group_count(texts, members.agg(F.sum("n_shingles")).first()[0] or 0, _BUCKET_POSTINGS)
     shared = _shared_tokens(texts.where("doc_id IS NOT NULL"), similarity, n_buckets)
     n_shared = F.size("tokens").cast("long")
     sets = shared.join(classes.drop("digest").hint("merge"), "node")
-    sets = checkpoint(sets.where(similarity.is_met(n_shared, F.col("size"), n_shared)))
-
-    components = with_root(classes, "node", _connect(sets, similarity, tile_tokens), "root").select("digest", "root")
-    component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id")
-    return members.join(components.hint("merge"), "digest", "left").select("doc_id", "n_shingles", component_id)
+    return members, classes, checkpoint(sets.where(similarity.is_met(n_shared, F.col("size"), n_shared)))
 
 
 def _shared_tokens(texts: DataFrame, similarity: Similarity, n_buckets: int) -> DataFrame:
@@ -151,7 +189,9 @@ def _connect(sets: DataFrame, similarity: Similarity, tile_tokens: int) -> DataF
         if n_candidates <= _CANDIDATES_FOR_TILES * n_rows or n_candidates > 0.75 * n_candidates_before:
             break
         index, n_candidates_before = index.withColumn("oddness", F.xxhash64("node", F.lit(attempt))), n_candidates
-    return component_roots(_tile_links(index, sets, similarity, tile_tokens).union(roots))
+    tiles = _tiles(index, sets, tile_tokens)
+    links = tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "component long, other long")
+    return component_roots(links.union(roots))
 
 
 def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -213,8 +253,8 @@ def _contested(index: DataFrame, roots: DataFrame) -> DataFrame:
     return checkpoint_round(joined.withColumn("is_main", F.expr("component = main.component")).drop("main"))
 
 
-def _tile_links(index: DataFrame, sets: DataFrame, similarity: Similarity, tile_tokens: int) -> DataFrame:
-    """Verify all remaining candidates. A set visits only the blocks in which it has one.
+def _tiles(index: DataFrame, sets: DataFrame, tile_tokens: int) -> GroupedData:
+    """Pairs of blocks, in exactly one of which any two candidates meet. A set visits only blocks in which it has one.
 
     Sets are put in blocks by their most widely held signature, so that candidates mostly lie in few blocks.
     """
@@ -235,13 +275,33 @@ def _tile_links(index: DataFrame, sets: DataFrame, similarity: Similarity, tile_
     visits = visits.groupBy("node", "component", "block", "other")
     visits = visits.agg(held["signature"].alias("signatures"), held["reach"].alias("reaches"))
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = visits.join(sets.hint("merge"), "node").withColumns(corners).groupBy(*corners)
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "component long, other long")
+    return visits.join(sets.hint("merge"), "node").withColumns(corners).groupBy(*corners)
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Links between the components of two blocks. A pair is skipped once its sets are connected some other way."""
-    sizes, components = tile["size"].to_numpy(), tile["component"].to_numpy().copy()
+    links, components = [], tile["component"].to_numpy().copy()
+    for row, similar in _similar_rows(tile, similarity, components):
+        for other in np.unique(components[similar]):
+            links.append((components[row], other))
+            components[components == other] = components[row]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["component", "other"])
+
+
+def _count_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """For each set with links in a tile: a node that they lead to, and how many documents hold the linked sets."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    roots, n_others = nodes.copy(), np.zeros(len(tile), np.int64)
+    for row, similar in _similar_rows(tile, similarity, nodes):
+        n_others[row] += copies[similar].sum()
+        n_others[similar] += copies[row]
+        roots[np.isin(roots, roots[similar])] = roots[row]
+    return pa.table({"node": nodes, "root": roots, "n_others": n_others}).filter(n_others > 0)
+
+
+def _similar_rows(tile: pa.Table, similarity: Similarity, components: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows with their similar rows in other ``components``, each pair once. The caller may merge components between."""
+    sizes = tile["size"].to_numpy()
     in_low, is_waiting = (tile["block"].to_numpy() == tile[corner].to_numpy() for corner in ("low", "high"))
     tokens, token_bounds = ragged.list_rows(tile["tokens"])
     codes, lengths = np.unique(tokens, return_inverse=True)[1], np.diff(token_bounds)
@@ -249,7 +309,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     holders, order = ragged.row_numbers(bounds), np.argsort(signatures)
     firsts, ends = (np.searchsorted(signatures[order], signatures, side) for side in ("left", "right"))
 
-    links, is_held = [], np.zeros(len(tokens), bool)
+    is_held = np.zeros(len(tokens), bool)
     for row in np.flatnonzero(in_low):
         is_waiting[row] = False
         own = slice(bounds[row], bounds[row + 1])
@@ -263,7 +323,4 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         in_common = is_held[codes[ragged.ranges(token_bounds[others], lengths[others])]]
         is_held[own_codes] = False
         overlaps = ragged.row_sums(in_common, ragged.bounds_of(lengths[others]))
-        for other in np.unique(components[others[similarity.is_met(overlaps, sizes[row], sizes[others])]]):
-            links.append((components[row], other))
-            components[components == other] = components[row]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["component", "other"])
+        yield row, others[similarity.is_met(overlaps, sizes[row], sizes[others])]

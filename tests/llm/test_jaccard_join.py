@@ -10,13 +10,17 @@ import numpy as np
 import pytest
 
 from riskloom.llm import jaccard_join, queries
-from riskloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from riskloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from riskloom.llm.shingles import Similarity, ranked
 from riskloom.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, edited, numbered, prose, smallest_reachable, table, with_columns_named, words_of
 
 
 def brute_force(texts, shingle_words: int, percent: int) -> list[tuple[int, int, int]]:
+    return [row[:3] for row in brute_force_with_links(texts, shingle_words, percent)]
+
+
+def brute_force_with_links(texts, shingle_words: int, percent: int) -> list[tuple[int, int, int, int]]:
     sets = []
     for text in texts:
         words = [word.encode().lower() for word in words_of(text)]
@@ -27,8 +31,9 @@ def brute_force(texts, shingle_words: int, percent: int) -> list[tuple[int, int,
         overlap = len(left & right)
         return overlap > 0 and 100 * overlap >= percent * (len(left) + len(right) - overlap)
 
-    links = ((a, b) for a, b in combinations(range(len(sets)), 2) if is_similar(sets[a], sets[b]))
-    return list(zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links), strict=True))
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if is_similar(sets[a], sets[b])]
+    n_links, components = Counter(end for link in links for end in link), smallest_reachable(len(sets), links)
+    return [(number, len(held), components[number], n_links[number]) for number, held in enumerate(sets)]
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.85, 1.0])
@@ -89,8 +94,20 @@ def test_a_pair_exactly_on_the_threshold_links_and_repeated_ids_are_one_document
     assert Counter(row[:2] for row in kept.collect()) == Counter([*rows[::2], (None, "same")])
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicate_groups(numbered(spark, [])).collect() == []
+def test_every_link_is_counted_once_however_many_signatures_and_copies_share_it(spark):
+    rng = random.Random(4)
+    texts = [edited(rng, text, rng.randint(1, 4)) for text in (prose(rng, 30), prose(rng, 80)) for _ in range(60)]
+    texts += texts[::7] * 3 + [prose(rng, rng.randrange(10), 3) for _ in range(100)] + [*ODD_TEXTS, *ODD_TEXTS]
+    expected = brute_force_with_links(texts, 2, 85)
+    documents = with_columns_named(table(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])]), "n_links")
+    found = near_duplicate_links(documents, Similarity(2, 0.85, (4, 32)), tile_tokens=400)
+    assert Counter(map(tuple, found.collect())) == Counter([*expected, (None, expected[0][1], None, 0)])
+    assert len({row[3] for row in expected}) > 10
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, near_duplicate_links])
+def test_an_empty_table_gives_no_rows(spark, operator):
+    assert operator(numbered(spark, [])).collect() == []
 
 
 def test_the_query_equals_brute_force(spark, medium_dir):
