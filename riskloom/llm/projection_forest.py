@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from riskloom.llm import ragged
 from riskloom.llm.checkpoints import checkpoint
 from riskloom.llm.components import component_roots, local_roots, with_root
-from riskloom.llm.documents import hash_group, one_row_per_id
+from riskloom.llm.crowded_leaves import cut_into_blocks, unit_vectors
+from riskloom.llm.documents import one_row_per_id
 from riskloom.llm.workers import ship_package
 from riskloom.operators.joins import lookup
 from riskloom.sources.tables import union_all
@@ -46,7 +47,8 @@ class Forest:
 
     At the standard spill a cut parts a pair on the threshold with a chance of 3% at most, and closer pairs far less
     often. Eight trees then find such a pair 99.99% of the time at depth 10, and 98% at depth 30, which billions of
-    vectors of one label take. A leaf of more than ``tile_rows`` vectors is compared in blocks of that size.
+    vectors of one label take. A leaf of more than ``tile_rows`` vectors is compared in blocks of that size, but for
+    the pairs that their distances from its centre already decide.
     """
 
     n_trees: int = 8
@@ -93,13 +95,6 @@ def _can_link() -> Column:
     return F.col("vec_id").isNotNull() & F.col("vector.label").isNotNull() & is_finite & has_direction
 
 
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A matrix of vectors of one length. Scaling by the largest value first keeps the squares in range."""
-    matrix = ragged.list_rows(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _project(points: DataFrame, forest: Forest) -> DataFrame:
     """``point, node, heights`` per tree: the root, and where the point lies along each level's random direction."""
     depth = _MAX_ROUNDS * _LEVELS_PER_ROUND
@@ -110,7 +105,7 @@ def _project(points: DataFrame, forest: Forest) -> DataFrame:
             for width in np.unique(widths):
                 rows = batch.filter(widths == width)
                 directions = np.random.default_rng(forest.seed).standard_normal((width, forest.n_trees * depth))
-                heights = (_unit_vectors(rows["embedding"]) @ directions).astype(np.float32).ravel()
+                heights = (unit_vectors(rows["embedding"]) @ directions).astype(np.float32).ravel()
                 bounds = np.arange(len(rows) + 1) * forest.n_trees * depth
                 yield rows.drop_columns("embedding").append_column("heights", ragged.list_array(heights, bounds))
 
@@ -160,18 +155,33 @@ def _descend(rows: DataFrame, spill: float) -> DataFrame:
 
 
 def _compare(points: DataFrame, leaves: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """``point, n_links, root`` for each tile in which a point has links: how many, and a point that they lead to."""
-    memberships = leaves.groupBy("point").agg(F.collect_list(F.struct("leaf", "n_rows")).alias("leaves"))
+    """``point, n_links, root`` for each tile or core in which a point has links: how many, and a point they lead to."""
+    is_crowded = F.col("n_rows") > tile_rows
+    whole = leaves.where(~is_crowded).selectExpr("point", "leaf", "bigint(NULL) AS core", "0L AS block")
+    whole = whole.withColumns({"first": F.col("block"), "end": F.col("block") + 1})
+    if leaves.where(is_crowded).isEmpty():
+        return _compare_blocks(points, whole, threshold)
+    crowded = leaves.where(is_crowded).join(points.select("point", "copies", "vector.embedding").hint("merge"), "point")
+    blocks, core_links = cut_into_blocks(crowded, threshold, tile_rows)
+    return _compare_blocks(points, whole.unionByName(blocks), threshold).unionByName(core_links)
+
+
+def _compare_blocks(points: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """Send each point to the tiles of the blocks that it must meet. One without a core is a core by itself."""
+    memberships = blocks.groupBy("point").agg(
+        F.collect_list(F.struct("leaf", "block", "first", "end")).alias("leaves"),
+        F.coalesce(F.min("core"), F.col("point")).alias("core"),
+    )
     members = points.join(memberships.hint("merge"), "point").select("*", F.inline("leaves"))
-    n_blocks = F.ceil(F.col("n_rows") / tile_rows)
-    members = members.select(
+    members = members.where(F.col("first") < F.col("end")).select(
         "point",
         "copies",
+        "core",
         "vector.*",
         "leaf",
         F.filter("leaves.leaf", lambda other: other < F.col("leaf")).alias("earlier_leaves"),
-        hash_group(n_blocks, "point").alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"),
+        "block",
+        F.explode(F.sequence("first", F.col("end") - 1)).alias("other"),
     )
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     tiles = members.withColumns(corners).groupBy("label", "leaf", *corners)
@@ -182,10 +192,10 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """A pair counts only in the first leaf that holds both, so counts add up without a table of distinct pairs."""
     tile = tile.sort_by("point")
     in_low, in_high = (tile["block"].to_numpy() == tile[corner].to_numpy() for corner in ("low", "high"))
-    units = _unit_vectors(tile["embedding"])
+    units, cores = unit_vectors(tile["embedding"]), tile["core"].to_numpy()
     linked = np.zeros((len(tile), len(tile)), bool)
     linked[np.ix_(in_low, in_high)] = units[in_low] @ units[in_high].T >= threshold
-    linked = np.triu(linked | linked.T, 1)
+    linked = np.triu(linked | linked.T, 1) & (cores[:, None] != cores)
 
     leaves, bounds = ragged.list_rows(tile["earlier_leaves"])
     holders = ragged.row_numbers(bounds)

@@ -6,9 +6,12 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskloom.llm import queries
+from riskloom.llm.crowded_leaves import cut_into_blocks
 from riskloom.llm.projection_forest import Forest, embedding_duplicates
+from riskloom.llm.workers import ship_package
 from riskloom.sources.tables import read_table
 from tests.llm.corpus import smallest_reachable, table, with_columns_named
 
@@ -51,6 +54,28 @@ def test_links_of_dense_clusters_and_copies_are_counted_once(spark, as_at_scale)
     assert search(spark, vectors, labels, Forest(leaf_size=32, tile_rows=40)) == brute_force(vectors, labels)
 
 
+def test_neighbouring_cores_with_rims_strays_and_extreme_lengths_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    centre, aside = np.eye(8)[:2]
+    parts = [rng.normal(centre + shift * aside, 0.015, (120, 8)) for shift in (0, 0.1, 0.22)]
+    parts += [rng.normal(centre, 0.08, (80, 8)), rng.normal(size=(60, 8)), parts[0][:30]]
+    vectors = rng.permutation(np.concatenate(parts))
+    labels = np.zeros(len(vectors), int)
+    lengths = rng.choice([1, 1e200, 1e-200], (len(vectors), 1), p=[0.9, 0.05, 0.05])
+    assert search(spark, vectors * lengths, labels, Forest(leaf_size=32, tile_rows=60)) == brute_force(vectors, labels)
+
+
+def test_a_tight_cluster_is_counted_without_meeting_any_block(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.normal(np.eye(16)[0], 0.01, (2_000, 16)), rng.normal(size=(20, 16))])
+    rows = [(point, 2, vector, 7, len(vectors)) for point, vector in enumerate(vectors.tolist())]
+    members = table(spark, rows, "point long, copies long, embedding array<double>, leaf long, n_rows long")
+    ship_package(spark)
+    blocks, core_links = cut_into_blocks(members, 0.98, 50)
+    assert sorted(core_links.collect()) == [(point, 3_998, 0) for point in range(2_000)]
+    assert blocks.agg(F.sum(F.col("end") - F.col("first"))).first()[0] == 20
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(100 + n, embedding, 1) for n, embedding in enumerate(unusable)]
