@@ -8,7 +8,8 @@ from the run's last row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,12 @@ _STATS_PER_CODE = 2
 # Keeps the working matrices at a few megabytes, whatever the session's Arrow batch size.
 _CHUNK_ROWS = 2048
 
+# Unsorted rows are put in order this many at a time.
+_WINDOW_ROWS = 16_384
+
+# Compressed results beyond this size wait in a temporary file of the task.
+_HELD_BYTES = 64 * 2**20
+
 
 class _Runs:
     """Consecutive rows of one customer each."""
@@ -68,6 +75,47 @@ def fold_sorted(batches: Iterable[pa.RecordBatch], fill: bool, min_run: int) ->
     yield from unfinished
 
 
+def fold_unsorted(
+    batches: Iterable[pa.RecordBatch], order: Sequence[str], fill: bool, min_run: int
+) -> Iterator[pa.RecordBatch]:
+    """Like :func:`fold_sorted` for rows in any order, one window at a time. A customer may get several summaries."""
+    keys = [(name, "ascending") for name in ("customer_id", *order)]
+    for window in _windows(batches):
+        places = pc.sort_indices(window, keys, null_placement="at_start")
+        chunks = (window.take(places.slice(offset, _CHUNK_ROWS)) for offset in range(0, len(window), _CHUNK_ROWS))
+        yield from fold_sorted(chunks, fill, min_run)
+
+
+def held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, given only once the last has been computed.
+
+    A task's input and results share one socket. Filled in both directions at once, it can stall for good.
+    """
+    batches = iter(batches)
+    if (first := next(batches, None)) is None:
+        return
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with tempfile.SpooledTemporaryFile(_HELD_BYTES) as held:
+        with pa.ipc.new_stream(held, first.schema, options=options) as writer:
+            writer.write_batch(first)
+            for batch in batches:
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from pa.ipc.open_stream(held, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered, n_rows = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _WINDOW_ROWS:
+            window, gathered, n_rows = pa.concat_batches(gathered), [], 0
+            yield window
+    if n_rows:
+        yield pa.concat_batches(gathered)
+
+
 def _fold_runs(rows: pa.RecordBatch, runs: _Runs, fill: bool) -> pa.RecordBatch:
     is_summary = pc.list_value_length(rows["stats"]).to_numpy() > 0
     n_observed, measure_stats = _fold_measures(rows, runs, is_summary, fill)

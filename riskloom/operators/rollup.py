@@ -2,9 +2,9 @@
 
 A full-width history needs over 900 aggregates. As built-in expressions they are far past the limit of
 whole-stage code generation and spend most of their time being compiled, so the arithmetic is done on Arrow
-matrices instead. Spark still does the distributing: each scan task sorts its rows and folds long runs, one
-shuffle brings each customer's pieces together, and a second fold finishes them. A customer with a third of all
-rows therefore crosses the shuffle as one row per scan task.
+matrices instead. Spark still does the distributing: each scan task folds the long runs in each window of its rows,
+one shuffle brings each customer's pieces together, and a second fold finishes them. A customer with a third of all
+rows therefore crosses the shuffle as one row per window.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from riskloom.functions import summaries
 from riskloom.functions.arrays import name_at, number_array, text_array
@@ -30,6 +30,9 @@ FEATURE_COLUMNS = ("customer_id", "n_rows", "stats", "last_codes")
 # A summary is about as large as seven statements, so shorter runs are cheaper to shuffle as they are.
 _MIN_RUN_BEFORE_SHUFFLE = 8
 
+# The types that Arrow puts in the same order as Spark.
+_SORTED_ALIKE = (IntegralType, DateType, TimestampType, TimestampNTZType)
+
 
 def customer_features(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> DataFrame:
     """One row per customer: ``customer_id, n_rows, stats, last_codes``. Missing numbers count as 0.
@@ -73,16 +76,26 @@ def _pieces(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> D
 def _fold_by_customer(
     pieces: DataFrame, columns: Sequence[str], *, fill: bool, earlier: DataFrame | None = None
 ) -> DataFrame:
-    partial = _fold_partitions(pieces, pieces.columns, fill=fill, min_run=_MIN_RUN_BEFORE_SHUFFLE)
+    partial = _fold_long_runs(pieces, fill=fill)
     if earlier is not None:
         partial = partial.unionByName(earlier)
     return _fold_partitions(partial.repartition("customer_id"), columns, fill=fill)
 
 
+def _fold_long_runs(pieces: DataFrame, *, fill: bool) -> DataFrame:
+    """The fold before the shuffle. A split's rows are many times its size on disk, so sorting them all would spill."""
+    if not all(isinstance(pieces.schema[name].dataType, _SORTED_ALIKE) for name in HISTORY_ORDER):
+        return _fold_partitions(pieces, pieces.columns, fill=fill, min_run=_MIN_RUN_BEFORE_SHUFFLE)
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summaries.held_back(summaries.fold_unsorted(batches, HISTORY_ORDER, fill, _MIN_RUN_BEFORE_SHUFFLE))
+
+    return pieces.mapInArrow(fold, pieces.schema.toNullable())
+
+
 def _fold_partitions(pieces: DataFrame, columns: Sequence[str], *, fill: bool, min_run: int = 1) -> DataFrame:
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in summaries.fold_sorted(batches, fill, min_run):
-            yield batch.select(columns)
+        return summaries.held_back(batch.select(columns) for batch in summaries.fold_sorted(batches, fill, min_run))
 
     schema = StructType([pieces.schema[name] for name in columns]).toNullable()
     return pieces.sortWithinPartitions("customer_id", *HISTORY_ORDER).mapInArrow(fold, schema)
