@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,9 @@ _WORD_TYPES = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.Datet
 # Pieces reach their tasks by hash, so each is only a fraction of an average partition.
 _PIECES_PER_PARTITION = 8
 
+# Consecutive rows of a file that share one bitmap of 64-bit words.
+_BLOCK_ROWS = 1024
+
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     """The size of a value in Spark's row format, where each takes a word besides whatever it points to."""
@@ -68,6 +72,53 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted_join(rows, table, keys, how)
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`lookup`, for wide rows and a table that only selects among them or adds one of a few values."""
+    if can_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    joined = join_in_place(rows, keys, lambda narrow: narrow.join(table.hint("merge"), list(keys), how))
+    return salted_join(rows, table, keys, how) if joined is None else joined
+
+
+def join_in_place(rows: DataFrame, columns: Sequence[str], join: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The rows of ``join(rows)`` without shuffling them, for a join that reads ``columns`` and repeats no row.
+
+    Only those columns are joined, with a bitmap of where in the files their values stand. The outcome, a bit per row
+    and added value, is broadcast to a second scan. Gives None if even that is too large, or if the rows do not each
+    have a place of their own in a Parquet file.
+    """
+    placed = _with_places(rows)
+    if placed is None:
+        return None
+    words = [f"_word_{n}" for n in range(_BLOCK_ROWS // 64)]
+    bits = [F.expr(f"IF(_place DIV 64 = {n}, shiftleft(1L, _place % 64), 0) AS {word}") for n, word in enumerate(words)]
+    narrow, pooled = placed.select(*columns, "_block", *bits), [F.bit_or(word).alias(word) for word in words]
+    blocks = narrow.groupBy("_block").agg(F.count("*").alias("_n_rows"), *pooled)
+    if not blocks.where(F.col("_n_rows") != sum(map(F.bit_count, words))).isEmpty():
+        return None
+
+    joined = join(narrow.groupBy(*columns, "_block").agg(*pooled))
+    marks = joined.groupBy(F.col("_block").alias("_marked"), *joined.drop(*narrow.columns).columns)
+    marks = materialize(marks.agg(F.array(*map(F.bit_or, words)).alias("_words")))
+    if not can_broadcast(marks):
+        return None
+    is_marked = F.expr("_block = _marked AND getbit(_words[_place DIV 64], _place % 64) = 1")
+    return placed.join(F.broadcast(marks), is_marked).drop("_block", "_place", "_marked", "_words")
+
+
+def _with_places(rows: DataFrame) -> DataFrame | None:
+    """Append each row's ``_block`` of its file and its ``_place`` there, or give None if the source tells neither."""
+    try:
+        source = rows.metadataColumn("_metadata")
+        if "row_index" not in rows.select(source).schema[0].dataType.names:
+            return None
+    except AnalysisException:
+        return None
+    place = source["row_index"] % _BLOCK_ROWS
+    block = F.xxhash64(source["file_path"], source["row_index"] - place)
+    return rows.select("*", block.alias("_block"), place.cast("int").alias("_place"))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is cut into as many pieces as its size calls for.
 

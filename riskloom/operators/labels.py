@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import is_binary
-from riskloom.operators.joins import lookup, sized
+from riskloom.operators.joins import lookup_in_place, sized
 
 
 def sole_target() -> Column:
@@ -23,7 +23,7 @@ def trusted_labels(labels: DataFrame) -> DataFrame:
 
 def label_statements(statements: DataFrame, labels: DataFrame) -> DataFrame:
     """The statements of labelled customers with ``target`` appended. Repeated labels never multiply rows."""
-    return lookup(statements, trusted_labels(labels), ["customer_id"]).select(*statements.columns, "target")
+    return lookup_in_place(statements, trusted_labels(labels), ["customer_id"]).select(*statements.columns, "target")
 
 
 def label_customers(customers: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:

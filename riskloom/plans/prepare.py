@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.draws import SAMPLE_SHARE, SEED, sample_side, split_side
 from riskloom.operators.labels import label_statements
 from riskloom.operators.splits import UNIT_KEYS
+from riskloom.session import temporary_settings
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.tables import union_named, with_statement_ids, write_parquet
@@ -15,6 +18,10 @@ from riskloom.sources.workspace import materialize
 
 _WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# A task that may keep both sides' files open need not sort its rows by side. One write at a time changes the setting.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+_writing = threading.Lock()
+
 
 def write_split(labelled: DataFrame, side: Column, train_path: str, test_path: str) -> DataFrame:
     """Overwrite two Parquet folders with the rows whose ``side`` is train and test, and give them with ``split``.
@@ -29,7 +36,9 @@ def write_split(labelled: DataFrame, side: Column, train_path: str, test_path: s
     for path in paths.values():
         labelled.limit(0).write.options(**_WITHOUT_SUCCESS_MARKER).parquet(path, mode="overwrite")
     staging = f"{train_path}/_staging"
-    labelled.withColumn("_side", side).write.options(**_WITHOUT_SUCCESS_MARKER).parquet(staging, partitionBy="_side")
+    writer = labelled.withColumn("_side", side).write.options(**_WITHOUT_SUCCESS_MARKER)
+    with _writing, temporary_settings(spark, _WITHOUT_SORTING):
+        writer.parquet(staging, partitionBy="_side")
     for name, path in paths.items():
         files.move_contents(spark, f"{staging}/_side={name}", path)
         files.touch(spark, f"{path}/_SUCCESS")

@@ -10,10 +10,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.operators import joins, ranking, rollup
+from riskloom.operators.labels import label_statements
 from riskloom.operators.splits import split_with_exact_quota
 from riskloom.queries import evaluation, features, labels, voting
 from riskloom.schema import Roles
 from riskloom.sources import workspace
+from riskloom.sources.tables import write_parquet
 from tests import samples
 from tests.compare import assert_same_rows
 
@@ -57,6 +59,35 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, configure, skewed
     assert "SortMergeJoin" in plan_of(joins.lookup(skewed, wide, ["key"]))
 
 
+@pytest.fixture
+def stored(skewed, configure, tmp_path):
+    """The skewed rows in Parquet files, under a limit that lets bitmaps of them be broadcast, but not their keys."""
+    configure({joins.BROADCAST_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return write_parquet(skewed.repartition(3), str(tmp_path / "stored"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_stored_rows_meet_a_large_table_without_being_shuffled(stored, one_per_key, how):
+    flags = one_per_key.withColumn("value", F.col("value") % 2)
+    joined = joins.lookup_in_place(stored.where("id > 70"), flags, ["key"], how)
+    assert not joins.can_broadcast(flags) and "Exchange hashpartitioning" not in plan_of(joined)
+    assert_same_rows(joined, stored.where("id > 70").join(flags, "key", how).select(*joined.columns))
+
+
+def test_rows_without_a_place_of_their_own_are_joined_by_a_shuffle(stored, skewed, one_per_key):
+    exploded, keys = stored.selectExpr("id", "explode(array(key, 'other')) AS key"), one_per_key.select("key")
+    for rows in (exploded, skewed, stored.union(stored)):
+        assert_same_rows(joins.lookup_in_place(rows, keys, ["key"]), rows.join(keys, "key"))
+
+
+def test_many_labels_are_put_on_statements_where_they_lie(stored, one_per_key):
+    statements = stored.toDF("statement_id", "customer_id")
+    targets = one_per_key.selectExpr("key AS customer_id", "int(value % 2) AS target")
+    labelled = label_statements(statements, targets)
+    assert "Exchange hashpartitioning" not in plan_of(labelled)
+    assert_same_rows(labelled, statements.join(targets, "customer_id").select(*labelled.columns))
+
+
 @pytest.mark.parametrize("wrapped", ["struct(text)", "array(struct(text))", "map(1, array(text))", "binary(text)"])
 def test_long_values_are_measured_however_they_are_nested(spark, configure, wrapped):
     configure({joins.BROADCAST_SETTING: "24000"})
