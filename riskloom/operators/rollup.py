@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZTy
 from riskloom.functions import summaries
 from riskloom.functions.arrays import name_at, number_array, text_array
 from riskloom.operators.history import codes_by_column, fill_missing, last_codes
+from riskloom.operators.joins import can_broadcast
 from riskloom.schema import HISTORY_ORDER, MEASURE_STATS, Roles, quoted
 
 # The kernel travels with each task, so executors need no copy of this package.
@@ -34,13 +35,21 @@ _MIN_RUN_BEFORE_SHUFFLE = 8
 _SORTED_ALIKE = (IntegralType, DateType, TimestampType, TimestampNTZType)
 
 
-def customer_features(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> DataFrame:
+def customer_features(
+    statements: DataFrame,
+    roles: Roles,
+    carry: Sequence[str] = (),
+    *,
+    attach: DataFrame | None = None,
+) -> DataFrame:
     """One row per customer: ``customer_id, n_rows, stats, last_codes``. Missing numbers count as 0.
 
     ``stats`` follows ``roles.stat_names`` and ``last_codes`` follows ``roles.categorical``. Columns named in
-    ``carry`` are taken from the customer's last statement. Rows without a customer are left out.
+    ``carry`` are taken from the customer's last statement. Rows without a customer are left out. ``attach`` is a
+    narrow table with one row per customer, which is left-joined without shuffling the features a second time.
     """
-    return _fold_by_customer(_pieces(statements, roles, carry), [*FEATURE_COLUMNS, *carry], fill=True)
+    pieces = _pieces(statements, roles, carry)
+    return _fold_by_customer(pieces, [*FEATURE_COLUMNS, *carry], fill=True, attach=attach)
 
 
 def customer_summaries(statements: DataFrame, roles: Roles, earlier: DataFrame | None = None) -> DataFrame:
@@ -74,12 +83,25 @@ def _pieces(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> D
 
 
 def _fold_by_customer(
-    pieces: DataFrame, columns: Sequence[str], *, fill: bool, earlier: DataFrame | None = None
+    pieces: DataFrame,
+    columns: Sequence[str],
+    *,
+    fill: bool,
+    earlier: DataFrame | None = None,
+    attach: DataFrame | None = None,
 ) -> DataFrame:
     partial = _fold_long_runs(pieces, fill=fill)
     if earlier is not None:
         partial = partial.unionByName(earlier)
-    return _fold_partitions(partial.repartition("customer_id"), columns, fill=fill)
+    together = partial.repartition("customer_id")
+    if attach is None:
+        return _fold_partitions(together, columns, fill=fill)
+    if can_broadcast(attach):
+        return _fold_partitions(together, columns, fill=fill).join(F.broadcast(attach), "customer_id", "left")
+    # With ids of one type the join leaves the pieces in their partitions, and as a hash join it does not sort them.
+    attach = attach.withColumn("customer_id", F.col("customer_id").cast(pieces.schema["customer_id"].dataType))
+    together = together.join(attach.hint("shuffle_hash"), "customer_id", "left")
+    return _fold_partitions(together, [*columns, *attach.drop("customer_id").columns], fill=fill)
 
 
 def _fold_long_runs(pieces: DataFrame, *, fill: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from riskloom.concurrency import map_concurrently, run_concurrently
 from riskloom.functions.draws import SEED, split_side
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.joins import sized
-from riskloom.operators.labels import label_customers
+from riskloom.operators.labels import trusted_labels
 from riskloom.operators.layout import tasks_for
 from riskloom.operators.rollup import customer_features
 from riskloom.plans.prepare import write_split
@@ -25,8 +25,8 @@ _LOTS_PER_TASK = 16
 
 
 def labelled_customers(statements: DataFrame, labels: DataFrame, roles: Roles) -> DataFrame:
-    """The features and ``target`` of every labelled customer. Labelling after the roll-up meets no hot key."""
-    return label_customers(customer_features(statements, roles), labels)
+    """The features and ``target`` of every labelled customer. Labelling folded histories meets no hot key."""
+    return customer_features(statements, roles, attach=trusted_labels(labels)).where("target IS NOT NULL")
 
 
 def example_per_customer(vectors: DataFrame) -> DataFrame:

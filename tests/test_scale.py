@@ -10,8 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.operators import joins, ranking, rollup
-from riskloom.operators.labels import label_statements
+from riskloom.operators.labels import label_customers, label_statements
 from riskloom.operators.splits import split_with_exact_quota
+from riskloom.plans import featurize
 from riskloom.queries import evaluation, features, labels, voting
 from riskloom.schema import Roles
 from riskloom.sources import workspace
@@ -116,6 +117,16 @@ def test_one_large_group_is_ranked_in_even_slices(spark):
     assert totals.where("row_so_far = id + 1 AND row_total = 20000").count() == 20_000
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_features_are_not_shuffled_again_to_meet_their_labels(spark):
+    rows, targets = samples.narrow_portfolio(50)
+    statements = samples.frame(spark, rows, samples.NARROW_TYPES)
+    targets, roles = samples.frame(spark, targets[5:], samples.LABEL_TYPES), Roles.of(statements)
+    customers = featurize.labelled_customers(statements, targets, roles)
+    assert "Exchange" not in plan_of(customers).partition("MapInArrow")[0]
+    assert_same_rows(customers, label_customers(rollup.customer_features(statements, roles), targets))
+
+
 def test_results_survive_tasks_that_die_halfway(spark):
     def die_on_the_first_attempt(batches):
         for batch in batches:
