@@ -17,7 +17,7 @@ from riskloom.models.classifiers import BOOSTED_TREES, DECISION_TREE, LOGISTIC,
 from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators.evaluation import quality
-from riskloom.operators.layout import CELLS_PER_TASK_SETTING
+from riskloom.operators.layout import CELLS_PER_TASK_SETTING, tasks_for
 from riskloom.schema import EXAMPLE_TYPES
 from riskloom.sources.tables import read_examples
 from tests import samples
@@ -92,6 +92,12 @@ def test_fits_spread_over_tasks_that_grow_with_the_data(examples, training, conf
     assert (once.rows.rdd.getNumPartitions(), twice.rows.rdd.getNumPartitions()) == (9, 18)
 
 
+def test_a_task_of_a_large_fit_holds_more_numbers_than_the_histograms_it_hands_on(spark):
+    n_nodes, n_bins, n_sums = 31, 32, 3
+    assert 3_000_000 / tasks_for(spark, 3_000_000, 918) > 10 * n_nodes * n_bins * n_sums
+    assert tasks_for(spark, 30_000_000, 918) == pytest.approx(10 * tasks_for(spark, 3_000_000, 918), rel=0.02)
+
+
 def test_a_vector_that_is_a_third_of_a_table_without_ids_is_spread_evenly(spark, tmp_path):
     rows = spark.range(6_000).selectExpr("array(IF(id % 3 = 0, 0D, id)) AS features", "int(id % 2) AS target")
     rows.write.parquet(str(tmp_path / "vectors"))
