@@ -98,6 +98,10 @@ def test_a_task_of_a_large_fit_holds_more_numbers_than_the_histograms_it_hands_o
     assert tasks_for(spark, 30_000_000, 918) == pytest.approx(10 * tasks_for(spark, 3_000_000, 918), rel=0.02)
 
 
+def test_a_large_fit_on_narrow_vectors_gathers_few_task_results_per_iteration(spark):
+    assert [tasks_for(spark, n_rows, 83) for n_rows in (10_000, 1_000_000, 10_000_000)] == [4, 12, 100]
+
+
 def test_a_vector_that_is_a_third_of_a_table_without_ids_is_spread_evenly(spark, tmp_path):
     rows = spark.range(6_000).selectExpr("array(IF(id % 3 = 0, 0D, id)) AS features", "int(id % 2) AS target")
     rows.write.parquet(str(tmp_path / "vectors"))
