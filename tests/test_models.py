@@ -18,6 +18,7 @@ from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators.evaluation import quality
 from riskloom.operators.layout import CELLS_PER_TASK_SETTING, tasks_for
+from riskloom.operators.profiles import VectorShape
 from riskloom.schema import EXAMPLE_TYPES
 from riskloom.sources.tables import read_examples
 from tests import samples
@@ -110,6 +111,18 @@ def test_a_vector_that_is_a_third_of_a_table_without_ids_is_spread_evenly(spark,
     assert len(sizes) > 1 and max(sizes) < 1.25 * 6_000 / len(sizes)
 
 
+def test_examples_of_a_known_shape_are_computed_once(spark, examples):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    prepared = TrainingSet.of(examples.mapInArrow(counted, examples.schema), VectorShape(300, 15))
+    assert prepared.rows.count() == n_computed.value == 300
+
+
 def test_weights_that_have_not_converged_are_refused(training):
     with pytest.raises(ArithmeticError, match="did not converge"):
         inspection.penalty_path(LOGISTIC, training, max_iterations=2)
