@@ -133,6 +133,14 @@ def test_nothing_to_train_on_is_an_error(examples):
         TrainingSet.of(examples.limit(0))
 
 
+def test_fits_on_a_fold_do_not_draw_it_again(training):
+    folds = tuning.make_folds(training, 2)
+    assert sum(fold.training.n_rows for fold in folds) == training.n_rows
+    for fold in folds:
+        assert "md5" not in fold.training.rows._jdf.queryExecution().executedPlan().toString()
+        assert fold.training.rows.schema["target"].metadata == training.rows.schema["target"].metadata
+
+
 def test_every_fold_score_is_that_of_an_independent_fit_on_rows_with_repeats(spark, examples, quick_families):
     copies = examples.withColumn("copy", F.explode(F.expr("sequence(0, IF(example_id = 1, 150, target))")))
     copies = copies.withColumn("example_id", F.expr("example_id * 1000 + copy")).drop("copy")
