@@ -37,24 +37,36 @@ def example_per_customer(vectors: DataFrame) -> DataFrame:
 def example_per_statement(statements: DataFrame, vectors: DataFrame, roles: Roles) -> DataFrame:
     """A vector table with one row per statement: its own target and its customer's vector.
 
-    Statements are counted rather than joined, and the copies are only made after the last shuffle. A large
-    customer's copies are dealt out in lots, so that all tasks write about the same number of rows.
+    ``vectors`` are as :func:`vectorize_sides` gives them. Statements are counted rather than joined, and the copies
+    are only made after the last shuffle. Only a large customer's vector is shuffled: its copies are dealt out in
+    lots, so that all tasks write about the same number of rows.
     """
     n_rows = vectors.agg(F.sum("n_rows")).first()[0] or 0
     tasks = tasks_for(vectors.sparkSession, n_rows, len(roles.slot_names))
     lot_size = max(1, n_rows // (tasks * _LOTS_PER_TASK))
+    lots, is_large = _lots(statements, vectors, lot_size), F.col("n_rows") > lot_size
+    return _copies(lots.where(~is_large).union(lots.where(is_large).repartition(tasks, "customer_id", "first_copy")))
+
+
+def _lots(statements: DataFrame, vectors: DataFrame, lot_size: int) -> DataFrame:
+    """Each vector once per target and lot of its customer's statements, from ``first_copy`` to ``last_copy``."""
     counts = statements.groupBy("customer_id", "target").agg(F.count("*").alias("n_copies"))
+    counts = counts.groupBy("customer_id").agg(F.collect_list(F.struct("target", "n_copies")).alias("by_target"))
+    # A vector's own row has the target and the count, unless the customer's statements differ in their targets.
+    by_target = "inline(coalesce(by_target, array(struct(target, n_rows AS n_copies))))"
     return (
-        vectors.select("customer_id", "features")
-        .join(sized(counts), "customer_id")
+        vectors.join(sized(materialize(counts.where("size(by_target) > 1"))), "customer_id", "left")
+        .selectExpr("customer_id", "n_rows", "features", by_target)
         .withColumn("first_copy", F.explode(F.expr(f"sequence(1L, n_copies, {lot_size}L)")))
-        .repartition(tasks, "customer_id", "first_copy")
-        .withColumn("copy", F.explode(F.expr(f"sequence(first_copy, least(first_copy + {lot_size - 1}L, n_copies))")))
-        .withColumn("example_id", F.xxhash64("customer_id", "target", "copy"))
-        .select(*EXAMPLE_TYPES)
+        .withColumn("last_copy", F.expr(f"least(first_copy + {lot_size - 1}L, n_copies)"))
     )
 
 
+def _copies(lots: DataFrame) -> DataFrame:
+    copies = lots.withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
+    return copies.withColumn("example_id", F.xxhash64("customer_id", "target", "copy")).select(*EXAMPLE_TYPES)
+
+
 def vectorize_sides(
     sides: Mapping[str, DataFrame], categorical: Sequence[str] = CATEGORICAL, saved: FeatureTransform | None = None
 ) -> tuple[FeatureTransform, dict[str, DataFrame]]:
@@ -99,7 +111,9 @@ def featurize(
         transform.save(transform_path)
 
     def write(name: str) -> None:
-        write_parquet(example_per_statement(sides[name], vectors[name], transform.roles), paths[name])
+        examples = example_per_statement(sides[name], vectors[name], transform.roles)
+        # Snappy looks back over a few vectors only, and so stores the same one again and again.
+        write_parquet(examples, paths[name], compression="zstd")
 
     map_concurrently(spark, write, sides)
     return union_named(vectors, "split").selectExpr("split", "customer_id", "target", "n_rows AS copies", "features")

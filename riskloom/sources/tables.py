@@ -40,9 +40,11 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     return with_statement_ids(read_parquet(spark, path))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, compression: str | None = None
+) -> DataFrame:
     """Overwrite a Parquet table and give its rows as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

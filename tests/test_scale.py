@@ -127,6 +127,26 @@ def test_features_are_not_shuffled_again_to_meet_their_labels(spark):
     assert_same_rows(customers, label_customers(rollup.customer_features(statements, roles), targets))
 
 
+@pytest.fixture
+def vectorized(spark):
+    """Labelled statements, their customers' vectors and the roles. A large and a small customer have two targets."""
+    customer = "IF(id % 3 = 0, 'large', string(id % 500)) AS customer_id"
+    target = "int(id % 9 = 0 OR id = 1) AS target"
+    statements = spark.range(3000).selectExpr("id AS statement_id", customer, "date(NULL) AS s_2", "id AS p_1", target)
+    transform, vectors = featurize.vectorize_sides({"train": statements})
+    return statements, vectors["train"], transform.roles
+
+
+def test_vectors_are_copied_per_statement_without_a_shuffle_join(configure, vectorized):
+    configure({joins.BROADCAST_SETTING: "1000"})
+    statements, vectors, _ = vectorized
+    examples = featurize.example_per_statement(*vectorized)
+    assert "SortMergeJoin" not in plan_of(examples)
+    expected = statements.join(vectors.drop("target"), "customer_id").select("customer_id", "features", "target")
+    assert_same_rows(examples.drop("example_id"), expected)
+    assert examples.select("example_id").distinct().count() == 3000
+
+
 def test_results_survive_tasks_that_die_halfway(spark):
     def die_on_the_first_attempt(batches):
         for batch in batches:
