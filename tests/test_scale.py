@@ -7,9 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.operators import joins, ranking, rollup
+from riskloom.operators import joins, layout, ranking, rollup
 from riskloom.operators.labels import label_customers, label_statements
 from riskloom.operators.splits import split_with_exact_quota
 from riskloom.plans import featurize
@@ -147,6 +148,15 @@ def test_vectors_are_copied_per_statement_without_a_shuffle_join(configure, vect
     assert examples.select("example_id").distinct().count() == 3000
 
 
+def test_a_large_fit_gets_every_statements_copy_without_storing_it(configure, vectorized):
+    configure({layout.CELLS_PER_TASK_SETTING: "2000"})
+    training = featurize.training_per_statement(*vectorized)
+    assert "Generate" in plan_of(training.rows) and "Exchange" not in plan_of(training.rows)
+    assert training.n_rows == 3000 and largest_share(training.rows, F.spark_partition_id()) < 2 / 8
+    rows = training.rows.withColumn("features", vector_to_array("features"))
+    assert_same_rows(rows, featurize.example_per_statement(*vectorized))
+
+
 def test_results_survive_tasks_that_die_halfway(spark):
     def die_on_the_first_attempt(batches):
         for batch in batches:
