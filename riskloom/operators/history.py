@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import name_at, number_array, text_array
-from riskloom.operators.joins import lookup, sized
+from riskloom.operators.joins import lookup, lookup_in_place, sized
 from riskloom.schema import HISTORY_ORDER, Roles
 from riskloom.sources.workspace import materialize
 
@@ -91,8 +91,8 @@ def touched_customers(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def merged_history_of(customers: DataFrame, history: DataFrame, changes: DataFrame) -> DataFrame:
     """The statements of the touched ``customers`` once ``changes``, one row per statement, are applied."""
-    theirs = lookup(history, customers, ["customer_id"], "left_semi")
-    unchanged = theirs.join(sized(changes.select("statement_id")), "statement_id", "left_anti")
+    theirs = lookup_in_place(history, customers, ["customer_id"], "left_semi")
+    unchanged = lookup_in_place(theirs, changes.select("statement_id"), ["statement_id"], "left_anti")
     return unchanged.unionByName(changes.drop(*set(changes.columns) - set(history.columns)))
 
 

@@ -9,7 +9,7 @@ rows therefore crosses the shuffle as one row per window.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,21 +35,27 @@ _MIN_RUN_BEFORE_SHUFFLE = 8
 _SORTED_ALIKE = (IntegralType, DateType, TimestampType, TimestampNTZType)
 
 
+def _by_customer(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition("customer_id")
+
+
 def customer_features(
     statements: DataFrame,
     roles: Roles,
     carry: Sequence[str] = (),
     *,
     attach: DataFrame | None = None,
+    shuffle: Callable[[DataFrame], DataFrame] = _by_customer,
 ) -> DataFrame:
     """One row per customer: ``customer_id, n_rows, stats, last_codes``. Missing numbers count as 0.
 
     ``stats`` follows ``roles.stat_names`` and ``last_codes`` follows ``roles.categorical``. Columns named in
     ``carry`` are taken from the customer's last statement. Rows without a customer are left out. ``attach`` is a
     narrow table with one row per customer, which is left-joined without shuffling the features a second time.
+    ``shuffle`` brings each customer's rows together, for a caller that needs the result partitioned in its own way.
     """
     pieces = _pieces(statements, roles, carry)
-    return _fold_by_customer(pieces, [*FEATURE_COLUMNS, *carry], fill=True, attach=attach)
+    return _fold_by_customer(pieces, [*FEATURE_COLUMNS, *carry], fill=True, attach=attach, shuffle=shuffle)
 
 
 def customer_summaries(
@@ -95,11 +101,12 @@ def _fold_by_customer(
     fill: bool,
     earlier: DataFrame | None = None,
     attach: DataFrame | None = None,
+    shuffle: Callable[[DataFrame], DataFrame] = _by_customer,
 ) -> DataFrame:
     partial = _fold_long_runs(pieces, fill=fill)
     if earlier is not None:
         partial = partial.unionByName(earlier)
-    together = partial.repartition("customer_id")
+    together = shuffle(partial)
     if attach is None:
         return _fold_partitions(together, columns, fill=fill)
     if can_broadcast(attach):

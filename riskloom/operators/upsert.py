@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.joins import sized
+from riskloom.operators.joins import can_broadcast, join_in_place
 from riskloom.operators.layout import shuffle_partitions
 from riskloom.sources import files
 from riskloom.sources.tables import small_table
@@ -41,6 +41,14 @@ class _Manifest:
         return snapshots, [f"{write}/{bucket}" for bucket in buckets for write in self.pending.get(bucket, [])]
 
 
+def _select(rows: DataFrame, columns: Sequence[str], keys: DataFrame, on: Column, how: str) -> DataFrame:
+    """A semi or anti join on some ``columns`` of stored rows, which are shuffled only as a last resort."""
+    if can_broadcast(keys):
+        return rows.join(F.broadcast(keys), on, how)
+    selected = join_in_place(rows, columns, lambda narrow: narrow.join(keys.hint("merge"), on, how))
+    return rows.join(keys.hint("merge"), on, how) if selected is None else selected
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept in hash buckets that each have a Parquet snapshot and the changes since.
@@ -70,9 +78,10 @@ class KeyedTable:
         """The rows with some keys, read from their buckets alone. ``wanted`` should be cheap to read repeatedly."""
         manifest = self._manifest(version)
         wanted = wanted.to(self._key_schema(manifest)).distinct()
-        buckets = [f"_bucket={number}" for (number,) in wanted.select(self._bucket(manifest)).distinct().collect()]
-        wanted = sized(wanted.select(F.struct(*self.keys).alias("_key")))
-        return self._rows(manifest, buckets).join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
+        numbers = wanted.select(self._bucket(manifest.n_buckets)).distinct().collect()
+        buckets = [f"_bucket={number}" for (number,) in numbers]
+        wanted, is_wanted = wanted.select(F.struct(*self.keys).alias("_key")), F.struct(*self.keys) == F.col("_key")
+        return _select(self._rows(manifest, buckets), self.keys, wanted, is_wanted, "left_semi")
 
     def keys_changed(self, after: int, until: int) -> DataFrame:
         """The keys that were upserted or deleted in a range of versions. Fails if the table was overwritten in it."""
@@ -82,12 +91,24 @@ class KeyedTable:
         folders = [folder for own in changes for folder in own]
         return self._scan(self._manifest(until), folders).select(*self.keys).distinct()
 
-    def overwrite(self, rows: DataFrame, *, version: int | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        """Replace all rows. ``notes`` are committed together with them."""
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows with this table's keys to one task per bucket. What these compute can be written ``placed``."""
+        n_buckets = self._manifest().n_buckets if self.version() >= 0 else self._new_bucket_count()
+        return rows.repartitionById(n_buckets, self._bucket(n_buckets).cast("int"))
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        *,
+        version: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+        placed: bool = False,
+    ) -> None:
+        """Replace all rows. ``notes`` are committed together with them. Rows that are ``placed`` are not shuffled."""
         version = self.version() + 1 if version is None else version
-        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark))))
+        n_buckets = self._new_bucket_count()
         empty = _Manifest(n_buckets, rows.schema.toNullable().jsonValue(), {}, {}, None, dict(notes or {}))
-        self._commit(version, replace(empty, snapshots=self._write(empty, version, rows)))
+        self._commit(version, replace(empty, snapshots=self._write(empty, version, rows, placed)))
 
     def upsert(
         self,
@@ -96,6 +117,7 @@ class KeyedTable:
         delete: DataFrame | None = None,
         version: int | None = None,
         notes: Mapping[str, Any] | None = None,
+        placed: bool = False,
     ) -> None:
         """Remove the keys in ``delete``, then insert or replace ``rows``, which hold each key at most once.
 
@@ -106,15 +128,15 @@ class KeyedTable:
         if version <= current:
             return
         if current < 0:
-            self.overwrite(rows, version=version, notes=notes)
+            self.overwrite(rows, version=version, notes=notes, placed=placed)
             return
 
         earlier = self._manifest(current)
         changes = rows.to(StructType.fromJson(earlier.schema))
         if delete is not None:
             deletions = delete.to(self._key_schema(earlier)).withColumn("_deleted", F.lit(True))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(earlier, version, changes)
+            changes = changes.unionByName(self.by_bucket(deletions) if placed else deletions, allowMissingColumns=True)
+        written = self._write(earlier, version, changes, placed)
         grown = {bucket: [*earlier.pending.get(bucket, []), write] for bucket, write in written.items()}
         own_changes = [f"{write}/{bucket}" for bucket, write in written.items()]
         manifest = replace(earlier, pending=earlier.pending | grown, own_changes=own_changes, notes=dict(notes or {}))
@@ -146,9 +168,9 @@ class KeyedTable:
         rows = self._scan(manifest, snapshots + changes)
         if changes:
             by_key = self._scan(manifest, changes).groupBy(F.struct(*self.keys).alias("_changed"))
-            newest = sized(by_key.agg(F.max("_version").alias("_newest")))
+            newest = by_key.agg(F.max("_version").alias("_newest"))
             is_replaced = (F.struct(*self.keys) == F.col("_changed")) & (F.col("_version") < F.col("_newest"))
-            rows = rows.where("_deleted IS NULL").join(newest, is_replaced, "left_anti")
+            rows = _select(rows.where("_deleted IS NULL"), [*self.keys, "_version"], newest, is_replaced, "left_anti")
         return rows.drop("_version", "_deleted")
 
     def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
@@ -158,16 +180,20 @@ class KeyedTable:
         paths = (f"{self.path}/data/{folder}" for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, manifest: _Manifest, version: int, rows: DataFrame) -> dict[str, str]:
+    def _write(self, manifest: _Manifest, version: int, rows: DataFrame, placed: bool = False) -> dict[str, str]:
         """Write rows to a new folder, and give its name for each bucket that got some."""
         write = f"{version}-{uuid.uuid4().hex[:12]}"
-        rows = rows.withColumns({"_version": F.lit(version).cast("long"), "_bucket": self._bucket(manifest)})
-        rows.hint("rebalance", "_bucket").write.parquet(f"{self.path}/data/{write}", partitionBy="_bucket")
+        rows = rows.withColumns({"_version": F.lit(version).cast("long"), "_bucket": self._bucket(manifest.n_buckets)})
+        rows = rows if placed else rows.hint("rebalance", "_bucket")
+        rows.write.parquet(f"{self.path}/data/{write}", partitionBy="_bucket", compression="zstd")
         names = files.list_names(self.spark, f"{self.path}/data/{write}")
         return {name: write for name in names if name.startswith("_bucket=")}
 
-    def _bucket(self, manifest: _Manifest) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(manifest.n_buckets))
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
+
+    def _new_bucket_count(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark))))
 
     def _key_schema(self, manifest: _Manifest) -> StructType:
         return StructType([StructType.fromJson(manifest.schema)[key] for key in self.keys])

@@ -59,8 +59,9 @@ def merge_feed(spark: SparkSession, feed_path: str, table_path: str) -> None:
 def store_features(spark: SparkSession, statements_path: str, table_path: str) -> None:
     """Build the stored feature table from the whole history."""
     statements, version = read_history(spark, statements_path)
-    features = customer_features(statements, Roles.of(statements)).withColumn("refreshed", F.lit(False))
-    customer_table(spark, table_path).overwrite(features, notes={"history_version": version})
+    table = customer_table(spark, table_path)
+    features = customer_features(statements, Roles.of(statements), shuffle=table.by_bucket)
+    table.overwrite(features.withColumn("refreshed", F.lit(False)), notes={"history_version": version}, placed=True)
 
 
 class _Backlog(NamedTuple):
@@ -109,8 +110,8 @@ def refresh_features(
     table = customer_table(spark, table_path)
     stale, statements, notes = _backlog(table, statements_path, feed_path)
     before = table.read_keys(stale).selectExpr("customer_id", "true AS was_stored")
-    features = customer_features(statements, Roles.of(statements)).withColumn("refreshed", F.lit(True))
-    table.upsert(features, delete=stale, notes=notes)
+    features = customer_features(statements, Roles.of(statements), shuffle=table.by_bucket)
+    table.upsert(features.withColumn("refreshed", F.lit(True)), delete=stale, notes=notes, placed=True)
 
     action = F.when(F.isnull("n_rows"), "delete").when(F.col("was_stored"), "update").otherwise("insert")
     after = table.read_keys(stale)

@@ -8,6 +8,7 @@ from riskloom.models.classifiers import RANDOM_FOREST, score_side_by_side
 from riskloom.models.store import ModelStore
 from riskloom.operators import upsert
 from riskloom.operators.encoding import FeatureTransform
+from riskloom.operators.joins import BROADCAST_SETTING
 from riskloom.operators.upsert import KeyedTable
 from riskloom.plans import refresh
 from riskloom.queries.refresh import FEATURES_REFRESH_SQL
@@ -73,6 +74,24 @@ def test_one_key_is_read_and_written_in_its_own_bucket_alone(table, rows, tmp_pa
     assert len(buckets_read(found)) == 1
 
 
+def shuffles(frame) -> int:
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_many_keys_are_changed_and_read_without_shuffling_the_stored_rows(table, rows, configure):
+    configure({BROADCAST_SETTING: "8000"})
+    first, changes = {f"c{n}": n for n in range(3000)}, {f"c{n}": -n for n in range(2000, 4000)} | {None: 0}
+    table.overwrite(table.by_bucket(rows(first | {None: 1})), placed=True)
+    assert len(table.read().inputFiles()) == 8
+    table.upsert(table.by_bucket(rows(changes)), delete=rows({"c2": 0, "c2000": 0}), placed=True)
+    expected = {key: value for key, value in (first | changes).items() if key != "c2"}
+    wanted = {key: value for key, value in expected.items() if value % 2 == 0}
+    found = table.read_keys(rows(wanted | {"c2": 0}))
+    assert shuffles(table.read()) == shuffles(found) == 0
+    assert contents(table) == expected
+    assert_same_rows(found, rows(wanted))
+
+
 def test_only_crowded_buckets_are_folded_and_what_they_replace_can_be_retired(table, rows, monkeypatch):
     monkeypatch.setattr(upsert, "_MAX_PENDING_CHANGES", 2)
     expected = {f"c{n}": n for n in range(100)}
