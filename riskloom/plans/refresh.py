@@ -16,7 +16,7 @@ from riskloom.models.classifiers import RANDOM_FOREST, Classifier, score_side_by
 from riskloom.models.store import ModelStore
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.history import merged_history_of, pending_changes, touched_customers
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import lookup_in_place
 from riskloom.operators.labels import label_customers
 from riskloom.operators.layout import use_all_cores
 from riskloom.operators.rollup import FEATURE_COLUMNS, customer_features
@@ -90,7 +90,7 @@ def _backlog(derived: KeyedTable, statements_path: str, feed_path: str | None) -
     notes = {"history_version": version}
     if feed_path is None:
         customers = materialize(customers.distinct())
-        return _Backlog(customers, lookup(history, customers, ["customer_id"], "left_semi"), notes)
+        return _Backlog(customers, lookup_in_place(history, customers, ["customer_id"], "left_semi"), notes)
 
     changes = materialize(pending_changes(history, read_parquet(spark, feed_path)))
     customers = materialize(customers.union(touched_customers(history, changes)).distinct())

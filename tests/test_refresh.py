@@ -148,6 +148,21 @@ def test_features_follow_feeds_out_of_order_whenever_they_are_merged(spark, awkw
     assert_same_rows(refresh.customer_table(spark, features).read().select(*rebuilt.column_names), rebuilt)
 
 
+def test_the_history_of_many_stale_customers_is_picked_out_without_a_shuffle(spark, configure, tmp_path):
+    configure({BROADCAST_SETTING: "4000"})
+    statements = samples.narrow_portfolio(500)[0]
+    messages = [row | {"delivery_id": n, "p_1": 0.0} for n, row in enumerate(statements[:1500:2])]
+    feed = samples.write(tmp_path / "feed", messages, samples.NARROW_TYPES | {"delivery_id": "bigint"})
+    history, features = str(tmp_path / "history"), str(tmp_path / "features")
+    refresh.store_history(spark, samples.write(tmp_path / "source", statements, samples.NARROW_TYPES), history)
+    refresh.store_features(spark, history, features)
+    refresh.merge_feed(spark, feed, history)
+    theirs = refresh._backlog(refresh.customer_table(spark, features), history, None).statements
+    merged = refresh.history_table(spark, history).read()
+    assert shuffles(theirs) == 0
+    assert_same_rows(theirs, merged.where(merged.customer_id.isin({row["customer_id"] for row in messages})))
+
+
 def test_a_refresh_that_cannot_know_what_is_stale_fails(spark, tmp_path):
     statements = samples.narrow_portfolio(3)[0]
     source = samples.write(tmp_path / "source", statements, samples.NARROW_TYPES)
