@@ -64,13 +64,14 @@ def customer_summaries(
     earlier: DataFrame | None = None,
     *,
     attach: DataFrame | None = None,
+    shuffle: Callable[[DataFrame], DataFrame] = _by_customer,
 ) -> DataFrame:
     """Like :func:`customer_features`, with the state needed to add more statements later.
 
     ``earlier`` holds such summaries of other statements, to be extended by these.
     """
     pieces = _pieces(statements, roles)
-    return _fold_by_customer(pieces, pieces.columns, fill=True, earlier=earlier, attach=attach)
+    return _fold_by_customer(pieces, pieces.columns, fill=True, earlier=earlier, attach=attach, shuffle=shuffle)
 
 
 def merge_summaries(parts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -38,7 +38,8 @@ class CustomerFeatures(StreamJob):
             earlier = None
             if table.version() >= 0:
                 earlier = table.read_keys(materialize(statements.select("customer_id").distinct()))
-            table.upsert(customer_summaries(statements, roles, earlier=earlier), version=batch_id)
+            summaries = customer_summaries(statements, roles, earlier=earlier, shuffle=table.by_bucket)
+            table.upsert(summaries, version=batch_id, placed=True)
 
         return arrivals.writeStream.foreachBatch(extend)
 

@@ -9,9 +9,11 @@ from riskloom.models.store import ModelStore
 from riskloom.operators import upsert
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.joins import BROADCAST_SETTING
+from riskloom.operators.rollup import FEATURE_COLUMNS, customer_features, customer_summaries
 from riskloom.operators.upsert import KeyedTable
 from riskloom.plans import refresh
 from riskloom.queries.refresh import FEATURES_REFRESH_SQL
+from riskloom.schema import Roles
 from riskloom.sources.tables import read_table, small_table, table_path
 from tests import samples
 from tests.compare import assert_same_rows, run_sql
@@ -92,6 +94,14 @@ def test_many_keys_are_changed_and_read_without_shuffling_the_stored_rows(table,
     assert_same_rows(found, rows(wanted))
 
 
+def test_summaries_go_from_the_roll_up_straight_into_one_file_per_bucket(spark, tmp_path):
+    statements = samples.frame(spark, samples.narrow_portfolio(200)[0], samples.NARROW_TYPES)
+    roles, table = Roles.of(statements), refresh.customer_table(spark, str(tmp_path))
+    table.upsert(customer_summaries(statements, roles, shuffle=table.by_bucket), placed=True)
+    assert len(table.read().inputFiles()) == 8
+    assert_same_rows(table.read().select(*FEATURE_COLUMNS), customer_features(statements, roles))
+
+
 def test_only_crowded_buckets_are_folded_and_what_they_replace_can_be_retired(table, rows, monkeypatch):
     monkeypatch.setattr(upsert, "_MAX_PENDING_CHANGES", 2)
     expected = {f"c{n}": n for n in range(100)}
