@@ -17,7 +17,7 @@ from riskloom.models.store import ModelStore
 from riskloom.operators.encoding import FeatureTransform
 from riskloom.operators.history import merged_history_of, pending_changes, touched_customers
 from riskloom.operators.joins import lookup_in_place
-from riskloom.operators.labels import label_customers
+from riskloom.operators.labels import trusted_labels
 from riskloom.operators.layout import use_all_cores
 from riskloom.operators.rollup import FEATURE_COLUMNS, customer_features
 from riskloom.operators.upsert import KeyedTable
@@ -129,8 +129,9 @@ def store_scores(
     """Fit and save the transform and a random forest on the labelled customers, and store every customer's score."""
     statements, version = read_history(spark, statements_path)
     roles = Roles.of(statements)
-    features = materialize(customer_features(statements, roles))
-    labelled = materialize(label_customers(features, read_parquet(spark, labels_path)))
+    labels = trusted_labels(read_parquet(spark, labels_path))
+    features = materialize(customer_features(statements, roles, attach=labels))
+    labelled = features.where("target IS NOT NULL")
     transform, (forest,) = fit_on_customers(labelled, roles, [RANDOM_FOREST], ModelStore(spark, model_path))
     scores = _scores(features, transform, forest)
     customer_table(spark, table_path).overwrite(

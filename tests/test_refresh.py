@@ -189,6 +189,16 @@ def test_a_refresh_that_cannot_know_what_is_stale_fails(spark, tmp_path):
         refresh.refresh_features(spark, history, features)
 
 
+def test_one_copy_of_the_features_serves_to_fit_and_to_score(spark, tmp_path, monkeypatch):
+    statements, labels = samples.narrow_portfolio(60)
+    history = samples.write(tmp_path / "history", statements, samples.NARROW_TYPES)
+    labels = samples.write(tmp_path / "labels", labels[10:], samples.LABEL_TYPES)
+    stored, materialize = [], refresh.materialize
+    monkeypatch.setattr(refresh, "materialize", lambda frame: stored.append(frame) or materialize(frame))
+    refresh.store_scores(spark, history, labels, str(tmp_path / "models"), str(tmp_path / "scores"))
+    assert len(stored) == 1 and refresh.customer_table(spark, str(tmp_path / "scores")).read().count() == 60
+
+
 def test_only_touched_customers_are_rescored(spark, awkward_dir, tmp_path):
     history, feed = table_path(awkward_dir, "statements"), table_path(awkward_dir, "statement_feed")
     models, table = str(tmp_path / "models"), refresh.customer_table(spark, str(tmp_path / "scores"))
