@@ -42,7 +42,17 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def latest_statements(statements: DataFrame) -> DataFrame:
-    """Each customer's most recent statement, unchanged."""
+    """Each customer's most recent statement, unchanged.
+
+    It is found from three narrow columns. Only rows that share its fingerprint are then sorted at full width.
+    """
+    fingerprint = F.xxhash64("customer_id", *HISTORY_ORDER).alias("_fingerprint")
+    wanted = materialize(_last_rows(statements.select("customer_id", *HISTORY_ORDER)).select(fingerprint))
+    candidates = lookup_in_place(statements.select("*", fingerprint), wanted, ["_fingerprint"], "left_semi")
+    return _last_rows(candidates.drop("_fingerprint"))
+
+
+def _last_rows(statements: DataFrame) -> DataFrame:
     return newest_rows(statements.where("customer_id IS NOT NULL"), ["customer_id"], HISTORY_ORDER)
 
 
@@ -72,7 +82,7 @@ def codes_by_column(statements: DataFrame, columns: Sequence[str], keep: Sequenc
 
 def last_codes(statements: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``customer_id, column_name, code`` from each customer's last statement."""
-    latest = latest_statements(statements.select("customer_id", *HISTORY_ORDER, *columns))
+    latest = _last_rows(statements.select("customer_id", *HISTORY_ORDER, *columns))
     return codes_by_column(latest, columns, ["customer_id"])
 
 

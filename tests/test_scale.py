@@ -191,6 +191,11 @@ def test_the_latest_statement_is_narrowed_down_before_the_shuffle(spark, small_d
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(features.latest_statement(spark, small_dir)))
 
 
+def test_only_the_latest_statements_are_sorted_at_full_width(spark, small_dir):
+    below_the_first_sort = plan_of(features.latest_statement(spark, small_dir)).rpartition("Sort [")[2]
+    assert "LeftSemi" in below_the_first_sort
+
+
 @pytest.mark.parametrize("query", [labels.class_balance, labels.split_exact_quota, features.rollup_categorical])
 def test_queries_that_need_no_measures_read_none(spark, small_dir, query):
     assert "p_1" not in plan_of(query(spark, small_dir))
