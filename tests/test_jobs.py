@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.draws import every_fifth_statement
 from riskloom.models.classifiers import VOTING_FAMILIES, score
+from riskloom.operators import joins
 from riskloom.operators.labels import label_statements
 from riskloom.operators.rollup import customer_features
 from riskloom.operators.voting import VOTERS
@@ -76,6 +77,13 @@ def test_prepare_writes_exactly_the_rows_that_it_reports(spark, portfolio, raw_c
     assert len(list(tmp_path.glob("*_small/*.csv"))) == 2
 
 
+def test_prepare_does_not_shuffle_the_history_to_meet_many_labels(spark, raw_csv, at, configure, monkeypatch):
+    expected = prepare(spark, *raw_csv, *at(*OUTPUTS)).toArrow()
+    configure({joins.BROADCAST_SETTING: "3000"})
+    monkeypatch.setattr(joins, "salted_join", lambda *_: pytest.fail("the history was shuffled"))
+    assert_same_rows(prepare(spark, *raw_csv, *at(*OUTPUTS)), expected)
+
+
 def test_a_split_computes_its_rows_once_and_may_leave_a_side_empty(spark, at):
     n_computed = spark.sparkContext.accumulator(0)
 
