@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import constant_numbers
 from riskloom.operators.encoding import fit_ranges
 from riskloom.schema import Roles
 from riskloom.sources.tables import small_table
@@ -28,9 +28,7 @@ def correlate_features(features: DataFrame, roles: Roles) -> DataFrame:
     spans = np.array([row.max_value - row.min_value for row in ranges])
     varies, matrix = spans > _NOISE, np.zeros((len(spans), len(spans)))
     if varies.any():
-        low, span = constant_numbers(row.min_value for row in ranges), constant_numbers(np.maximum(spans, _NOISE))
-        scaled = array_to_vector(F.transform("stats", lambda value, i: (value - low[i]) / span[i]))
-        matrix = Correlation.corr(features.select(scaled.alias("scaled")), "scaled").first()[0].toArray()
+        matrix = _correlations(features, np.array([row.min_value for row in ranges]), np.maximum(spans, _NOISE))
 
     correlations = np.ma.masked_array(matrix.clip(-1, 1), ~np.outer(varies, varies))
     max_others = np.ma.masked_where(np.eye(len(spans)), abs(correlations)).max(axis=1)
@@ -43,6 +41,30 @@ def correlate_features(features: DataFrame, roles: Roles) -> DataFrame:
     )
 
 
+def _correlations(features: DataFrame, lows: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The Pearson matrix of ``stats``, in one pass. A last column of ones puts sums and count among the products."""
+    if not np.isfinite(spans).all():
+        raise ValueError("statistics must be finite to be correlated")
+    size = len(lows) + 1
+
+    def sum_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            stats = batch["stats"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(lows))
+            scaled = np.column_stack([(stats - lows) / spans, np.ones(len(stats))])
+            sums += scaled.T @ scaled
+        yield pa.record_batch({"position": np.arange(size), "sums": list(sums)})
+
+    total = f"reduce(collect_list(sums), array_repeat(0D, {size}), (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS sums"
+    by_task = features.select("stats").mapInArrow(sum_products, "position long, sums array<double>")
+    products = np.array([row.sums for row in sorted(by_task.groupBy("position").agg(F.expr(total)).collect())])
+    centred = products[:-1, :-1] - np.outer(products[-1, :-1], products[-1, :-1]) / products[-1, -1]
+    spreads = np.sqrt(centred.diagonal().clip(min=_NOISE))
+    matrix = centred / np.outer(spreads, spreads)
+    np.fill_diagonal(matrix, 1)
+    return matrix
+
+
 def range_overflow(features: DataFrame, ranges: DataFrame, roles: Roles) -> DataFrame:
     """Append to fitted ``ranges`` the extremes of some customers' statistics, and how many lie below and above."""
     values = features.select(F.posexplode("stats").alias("position", "value"))
