@@ -141,6 +141,21 @@ def test_fits_on_a_fold_do_not_draw_it_again(training):
         assert fold.training.rows.schema["target"].metadata == training.rows.schema["target"].metadata
 
 
+def test_candidates_are_scored_without_drawing_the_held_out_rows_again(training, monkeypatch):
+    judged = {}
+
+    def note(family, settings, fold):
+        judged[fold.number] = fold.held_out
+        return 0.5
+
+    monkeypatch.setattr(tuning, "_score", note)
+    tuning.tune(training, [replace(DECISION_TREE, grid={"depth": (1,)})], n_folds=2)
+    for number in range(2):
+        assert "md5" not in judged[number]._jdf.queryExecution().executedPlan().toString()
+        expected = training.rows.where(fold_of("customer_id", 2) == number).select("features", "target")
+        assert judged[number].collect() == expected.collect()
+
+
 def test_every_fold_score_is_that_of_an_independent_fit_on_rows_with_repeats(spark, examples, quick_families):
     copies = examples.withColumn("copy", F.explode(F.expr("sequence(0, IF(example_id = 1, 150, target))")))
     copies = copies.withColumn("example_id", F.expr("example_id * 1000 + copy")).drop("copy")
