@@ -86,6 +86,26 @@ def fold_unsorted(
         yield from fold_sorted(chunks, fill, min_run)
 
 
+def accumulate(batches: Iterable[pa.RecordBatch], key: str, fill: bool) -> Iterator[pa.RecordBatch]:
+    """Fold into each summary all earlier ones of its ``key``. They must be sorted by that key and then by age."""
+    carried = []
+    for batch in batches:
+        rows = pa.concat_batches([*carried, batch])
+        lengths = np.diff(pc.run_end_encode(rows[key]).run_ends.to_numpy(), prepend=0)
+        places = [np.cumsum(lengths) - lengths]
+        totals = [rows.take(places[0])]
+        # Each step extends the total of every key that has another summary by that one.
+        while (longer := np.flatnonzero(lengths > len(totals))).size:
+            lengths = lengths[longer]
+            places.append(places[-1][longer] + 1)
+            both = pa.concat_batches([totals[-1].take(longer), rows.take(places[-1])])
+            pairs = both.take(np.arange(len(both)).reshape(2, -1).T.ravel())
+            totals.append(_fold_runs(pairs, _Runs(np.full(len(longer), 2)), fill))
+        in_order = pa.concat_batches(totals).take(np.argsort(np.concatenate(places)))
+        yield in_order[len(carried) :]
+        carried = [in_order[-1:]]
+
+
 def held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same batches, given only once the last has been computed.
 

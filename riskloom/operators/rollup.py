@@ -79,6 +79,26 @@ def merge_summaries(parts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return _fold_partitions(parts.repartition("customer_id"), [*FEATURE_COLUMNS, *carry], fill=True)
 
 
+def running_features(statements: DataFrame, roles: Roles, period: str) -> DataFrame:
+    """Customer features as they stood at the end of each ``period`` in which the customer has a statement.
+
+    ``period`` names a column without nulls that never falls as the date rises. Each statement is folded once, into
+    its period's summary, and each such summary once into the customer's total so far.
+    """
+    owned = statements.where("customer_id IS NOT NULL").withColumn("_owner", F.col("customer_id"))
+    by_period = owned.withColumn("customer_id", F.concat_ws(" ", period, "_owner"))
+    pieces = _fold_long_runs(_pieces(by_period, roles, ["_owner", period]), fill=True)
+    columns = ["_owner", *FEATURE_COLUMNS[1:], period]
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = summaries.accumulate(summaries.fold_sorted(batches, fill=True, min_run=1), "_owner", fill=True)
+        return summaries.held_back(batch.select(columns) for batch in totals)
+
+    schema = StructType([pieces.schema[name] for name in columns]).toNullable()
+    in_order = pieces.repartition("_owner").sortWithinPartitions("_owner", *HISTORY_ORDER)
+    return in_order.mapInArrow(fold, schema).withColumnRenamed("_owner", "customer_id")
+
+
 def _pieces(statements: DataFrame, roles: Roles, carry: Sequence[str] = ()) -> DataFrame:
     # Empty rather than null: Spark takes quadratic time to put a column of null lists into an Arrow batch.
     state = {name: F.array().cast(kind) for name, kind in summaries.SUMMARY_LISTS.items()}

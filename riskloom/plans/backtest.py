@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.draws import SEED, split_side
 from riskloom.models.classifiers import RANDOM_FOREST, score
 from riskloom.models.store import ModelStore
-from riskloom.operators.joins import lookup
 from riskloom.operators.labels import label_customers
 from riskloom.operators.layout import use_all_cores
-from riskloom.operators.rollup import customer_features
+from riskloom.operators.rollup import running_features
 from riskloom.plans.featurize import labelled_customers
 from riskloom.plans.scoring import fit_on_customers
 from riskloom.schema import Roles
@@ -22,17 +21,10 @@ from riskloom.sources.workspace import materialize
 def monthly_features(statements: DataFrame, roles: Roles) -> DataFrame:
     """Customer features as they stood at the end of each ``statement_month`` in which the customer has a statement.
 
-    A statement counts towards its own month and the customer's later ones, and each customer and month is then rolled
-    up like a customer. The calendar bounds the copies, and a large customer's are folded before the shuffle. Undated
-    statements never count.
+    Undated statements never count.
     """
-    dated, own_month = statements.dropna(subset=["customer_id", "s_2"]), F.trunc("s_2", "month")
-    months = materialize(dated.groupBy("customer_id").agg(F.collect_set(own_month).alias("months")))
-    from_then_on = F.explode(F.filter("months", lambda month: month >= own_month)).alias("statement_month")
-    known = lookup(dated, months, ["customer_id"]).select("*", F.col("customer_id").alias("owner"), from_then_on)
-    known = known.withColumn("customer_id", F.concat_ws(" ", "statement_month", "owner"))
-    features = customer_features(known, roles, carry=["owner", "statement_month"])
-    return features.drop("customer_id").withColumnRenamed("owner", "customer_id")
+    dated = statements.where("s_2 IS NOT NULL").withColumn("statement_month", F.trunc("s_2", "month"))
+    return running_features(dated, roles, "statement_month")
 
 
 def monthly_backtest(
