@@ -128,6 +128,18 @@ def test_features_are_not_shuffled_again_to_meet_their_labels(spark):
     assert_same_rows(customers, label_customers(rollup.customer_features(statements, roles), targets))
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_large_history_is_rolled_up_in_tasks_that_grow_with_it(spark, configure):
+    columns = "id AS statement_id", "string(id % 60) AS customer_id", "date(NULL) AS s_2", "id AS p_1"
+    statements = spark.range(0, 600, 1, 2).selectExpr(*columns)
+    targets = spark.range(50).selectExpr("string(id) AS customer_id", "int(id % 2) AS target")
+    _, expected = featurize.vectorize_customers(statements, targets, F.lit("train"))
+    configure({layout.CELLS_PER_TASK_SETTING: "50"})
+    _, examples = featurize.vectorize_customers(statements, targets, F.lit("train"))
+    assert examples.rdd.getNumPartitions() == 12
+    assert_same_rows(examples, expected)
+
+
 @pytest.fixture
 def vectorized(spark):
     """Labelled statements, their customers' vectors and the roles. A large and a small customer have two targets."""
