@@ -51,6 +51,11 @@ class Family:
         """Whether it splits on binned slots, and so treats category slots as unordered."""
         return hasattr(self.estimator, "maxBins")
 
+    @property
+    def is_linear(self) -> bool:
+        """Whether it fits one weight per slot, from plain sums over the rows."""
+        return hasattr(self.model, "coefficients")
+
     def candidates(self) -> list[Settings]:
         """Every combination of the grid's values."""
         return [dict(zip(self.grid, values)) for values in itertools.product(*self.grid.values())]
@@ -190,7 +195,7 @@ def fit(
     estimator = family.estimator(labelCol="target", **params)
     if family.is_tree:
         return Classifier(family, estimator.fit(training.rows_for_trees), chosen, training.renumbering)
-    return Classifier(family, estimator.fit(training.rows), chosen)
+    return Classifier(family, estimator.fit(training.rows_for_sums if family.is_linear else training.rows), chosen)
 
 
 def _of_fitted_width(features: Column, classifiers: Sequence[Classifier]) -> Column:

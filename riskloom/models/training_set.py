@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import constant_numbers
 from riskloom.operators.encoding import MAX_LISTED_CODES, categorical_slots
-from riskloom.operators.layout import tasks_for
+from riskloom.operators.layout import tasks_for, tasks_for_sums
 from riskloom.operators.profiles import VectorShape, vector_shape
 from riskloom.sources.workspace import materialize
 
@@ -94,6 +94,15 @@ class TrainingSet:
         """The :attr:`codes` if some slot's have gaps, which trees must not see, and otherwise nothing."""
         return self.codes if any(known != list(range(len(known))) for known in self.codes) else []
 
+    @cached_property
+    def rows_for_sums(self) -> DataFrame:
+        """The rows for a fit that only adds up over them, so that their layout matters to nothing but rounding.
+
+        Every task of every iteration reports back, so a large table's partitions are merged, without a shuffle.
+        """
+        tasks = tasks_for_sums(self.rows.sparkSession, self.n_rows, self.width)
+        return self.rows.coalesce(tasks) if self.rows.rdd.getNumPartitions() > tasks else self.rows
+
     @cached_property
     def rows_for_trees(self) -> DataFrame:
         """The rows with their category slots marked as unordered.

@@ -39,6 +39,12 @@ def tasks_for(spark: SparkSession, n_rows: int, width: int) -> int:
     return math.ceil(max(_MIN_TASKS, small_tasks, n_rows * width / cells_per_task(spark), n_rows / _MAX_ROWS_PER_TASK))
 
 
+def tasks_for_sums(spark: SparkSession, n_rows: int, width: int) -> int:
+    """The most tasks worth having for a sum over vectors: one per core, unless that makes them too large."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(_MAX_SMALL_TASKS, cores, math.ceil(n_rows * width / cells_per_task(spark)))
+
+
 def use_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
     """Spread a Parquet scan that would keep few cores busy, before costly work on each row.
 
