@@ -44,12 +44,21 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def latest_statements(statements: DataFrame) -> DataFrame:
     """Each customer's most recent statement, unchanged.
 
-    It is found from three narrow columns. Only rows that share its fingerprint are then sorted at full width.
+    It is found from three narrow columns, and picked out of the scan by their fingerprint. Only where several rows
+    of a customer match, as copies of a statement do, are those sorted at full width.
     """
     fingerprint = F.xxhash64("customer_id", *HISTORY_ORDER).alias("_fingerprint")
+    marked = statements.where("customer_id IS NOT NULL").select("*", fingerprint)
+
+    def matching(fingerprints: DataFrame) -> DataFrame:
+        return lookup_in_place(marked, fingerprints, ["_fingerprint"], "left_semi")
+
     wanted = materialize(_last_rows(statements.select("customer_id", *HISTORY_ORDER)).select(fingerprint))
-    candidates = lookup_in_place(statements.select("*", fingerprint), wanted, ["_fingerprint"], "left_semi")
-    return _last_rows(candidates.drop("_fingerprint"))
+    matches = matching(wanted).groupBy("customer_id", "_fingerprint").count()
+    matches = matches.withColumn("n_matches", F.sum("count").over(Window.partitionBy("customer_id")))
+    contested = materialize(matches.where("n_matches > 1").select("_fingerprint").distinct())
+    settled = materialize(wanted.join(sized(contested), "_fingerprint", "left_anti"))
+    return matching(settled).unionByName(_last_rows(matching(contested))).drop("_fingerprint")
 
 
 def _last_rows(statements: DataFrame) -> DataFrame:
