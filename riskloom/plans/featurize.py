@@ -186,7 +186,7 @@ def featurize_by_customer(
     _, written = run_concurrently(
         spark,
         lambda: transform.save(transform_path),
-        lambda: write_split(examples, side, train_vectors_path, test_vectors_path),
+        lambda: write_split(examples, side, train_vectors_path, test_vectors_path, compression="zstd"),
     )
     return written.select("customer_id", "split", "target", "features")
 

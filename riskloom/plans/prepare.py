@@ -24,7 +24,9 @@ _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 _writing = threading.Lock()
 
 
-def write_split(labelled: DataFrame, side: Column, train_path: str, test_path: str) -> DataFrame:
+def write_split(
+    labelled: DataFrame, side: Column, train_path: str, test_path: str, *, compression: str | None = None
+) -> DataFrame:
     """Overwrite two Parquet folders with the rows whose ``side`` is train and test, and give them with ``split``.
 
     The rows are computed and written once, partitioned by side, and each side's files are then moved into its
@@ -32,14 +34,18 @@ def write_split(labelled: DataFrame, side: Column, train_path: str, test_path: s
     """
     spark, paths = labelled.sparkSession, {"train": train_path, "test": test_path}
     if not files.share_a_file_system(spark, *paths.values()):
-        return union_named({name: write_parquet(labelled.where(side == name), paths[name]) for name in paths}, "split")
+        written = {
+            name: write_parquet(labelled.where(side == name), path, compression=compression)
+            for name, path in paths.items()
+        }
+        return union_named(written, "split")
 
     for path in paths.values():
         labelled.limit(0).write.options(**_WITHOUT_SUCCESS_MARKER).parquet(path, mode="overwrite")
     staging = f"{train_path}/_staging"
     writer = labelled.withColumn("_side", side).write.options(**_WITHOUT_SUCCESS_MARKER)
     with _writing, temporary_settings(spark, _WITHOUT_SORTING):
-        writer.parquet(staging, partitionBy="_side")
+        writer.parquet(staging, partitionBy="_side", compression=compression)
     for name, path in paths.items():
         files.move_contents(spark, f"{staging}/_side={name}", path)
         files.touch(spark, f"{path}/_SUCCESS")
