@@ -28,6 +28,9 @@ _STATS_PER_CODE = 2
 # Keeps the working matrices at a few megabytes, whatever the session's Arrow batch size.
 _CHUNK_ROWS = 2048
 
+# A running fold reads each row once per later run of its key, so it takes fewer at a time.
+_RUNNING_ROWS = 128
+
 # Unsorted rows are put in order this many at a time.
 _WINDOW_ROWS = 16_384
 
@@ -86,24 +89,28 @@ def fold_unsorted(
         yield from fold_sorted(chunks, fill, min_run)
 
 
-def accumulate(batches: Iterable[pa.RecordBatch], key: str, fill: bool) -> Iterator[pa.RecordBatch]:
-    """Fold into each summary all earlier ones of its ``key``. They must be sorted by that key and then by age."""
-    carried = []
+def fold_running(batches: Iterable[pa.RecordBatch], key: str, fill: bool) -> Iterator[pa.RecordBatch]:
+    """Fold each run of one ``customer_id`` together with all earlier rows of its ``key``.
+
+    The rows must be sorted by that key and then by age. A short history is folded from its statements each time, so
+    that it rounds as in :func:`fold_sorted` and a value on a tree's threshold falls on the same side. A long one
+    goes on from its summary, which keeps the work linear.
+    """
+    earlier, unfinished = [], []
     for batch in batches:
-        rows = pa.concat_batches([*carried, batch])
-        lengths = np.diff(pc.run_end_encode(rows[key]).run_ends.to_numpy(), prepend=0)
-        places = [np.cumsum(lengths) - lengths]
-        totals = [rows.take(places[0])]
-        # Each step extends the total of every key that has another summary by that one.
-        while (longer := np.flatnonzero(lengths > len(totals))).size:
-            lengths = lengths[longer]
-            places.append(places[-1][longer] + 1)
-            both = pa.concat_batches([totals[-1].take(longer), rows.take(places[-1])])
-            pairs = both.take(np.arange(len(both)).reshape(2, -1).T.ravel())
-            totals.append(_fold_runs(pairs, _Runs(np.full(len(longer), 2)), fill))
-        in_order = pa.concat_batches(totals).take(np.argsort(np.concatenate(places)))
-        yield in_order[len(carried) :]
-        carried = [in_order[-1:]]
+        for offset in range(0, len(batch), _RUNNING_ROWS):
+            rows = pa.concat_batches([*earlier, batch.slice(offset, _RUNNING_ROWS)])
+            ends, key_ends = (pc.run_end_encode(rows[name]).run_ends.to_numpy() for name in ("customer_id", key))
+            ends = ends[ends >= sum(map(len, earlier))]
+            starts = np.append(0, key_ends)[np.searchsorted(key_ends, ends)]
+            runs = _Runs(ends - starts)
+            places = np.arange(len(runs.of_row)) + (ends - 1 - runs.last_rows)[runs.of_row]
+            totals = _fold_runs(rows.take(places), runs, fill)
+            if len(totals) > 1:
+                yield totals[:-1]
+            unfinished = [totals[-1:]]
+            earlier = [rows.slice(starts[-1])] if runs.lengths[-1] <= _RUNNING_ROWS else unfinished
+    yield from unfinished
 
 
 def held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

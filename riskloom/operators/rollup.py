@@ -82,8 +82,8 @@ def merge_summaries(parts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def running_features(statements: DataFrame, roles: Roles, period: str) -> DataFrame:
     """Customer features as they stood at the end of each ``period`` in which the customer has a statement.
 
-    ``period`` names a column without nulls that never falls as the date rises. Each statement is folded once, into
-    its period's summary, and each such summary once into the customer's total so far.
+    ``period`` names a column without nulls that never falls as the date rises. A statement crosses the shuffle
+    once, however many periods it counts towards, and a large customer's are folded by period before that.
     """
     owned = statements.where("customer_id IS NOT NULL").withColumn("_owner", F.col("customer_id"))
     by_period = owned.withColumn("customer_id", F.concat_ws(" ", period, "_owner"))
@@ -91,7 +91,7 @@ def running_features(statements: DataFrame, roles: Roles, period: str) -> DataFr
     columns = ["_owner", *FEATURE_COLUMNS[1:], period]
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = summaries.accumulate(summaries.fold_sorted(batches, fill=True, min_run=1), "_owner", fill=True)
+        totals = summaries.fold_running(batches, "_owner", fill=True)
         return summaries.held_back(batch.select(columns) for batch in totals)
 
     schema = StructType([pieces.schema[name] for name in columns]).toNullable()
