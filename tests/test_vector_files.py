@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.plans.export import export_vectors
 from riskloom.plans.featurize import featurize_by_customer
 from tests import samples
 
@@ -30,3 +31,10 @@ def codecs(folder) -> set[str]:
 def test_customer_vectors_are_tightly_compressed(spark, paths, tmp_path):
     assert featurize_by_customer(spark, *paths, str(tmp_path / "transform")).count() == 40
     assert [codecs(tmp_path / side) for side in SIDES] == [{"ZSTD"}, {"ZSTD"}]
+
+
+def test_exported_vectors_are_tightly_compressed_and_still_describe_their_slots(spark, paths, tmp_path):
+    width = len(export_vectors(spark, *paths).roles.slot_names)
+    for side in SIDES:
+        assert codecs(tmp_path / side) == {"ZSTD"}
+        assert spark.read.parquet(str(tmp_path / side)).schema["features"].metadata["ml_attr"]["num_attrs"] == width
