@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from riskloom.models.classifiers import LINEAR_SVM, LOGISTIC, fit
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators import layout
+from riskloom.plans.studies import vote_out_of_fold
 
 
 @pytest.fixture
@@ -37,3 +40,14 @@ def test_a_linear_fit_reaches_the_same_weights_in_fewer_tasks(examples, monkeypa
     weights = fit(family, training, {"iterations": 3}).model.coefficients
     assert seen == [(30, 300), (12, 300)]
     assert weights.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-9)
+
+
+def test_out_of_fold_votes_come_from_linear_fits_in_few_tasks(examples, monkeypatch, quick_families):
+    brief = {"iterations": 2, "depth": 1}
+    families = [
+        replace(family, defaults={name: brief.get(name, value) for name, value in family.defaults.items()})
+        for family in quick_families[:5]
+    ]
+    seen = watch_fits(monkeypatch, LOGISTIC)
+    assert vote_out_of_fold(examples, 2, families).count() == 300
+    assert [tasks for tasks, _ in seen] == [12, 12] and sum(n_rows for _, n_rows in seen) == 300
