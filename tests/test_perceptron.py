@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import perceptron
+from riskloom.models import perceptron, tuning
 from riskloom.models.classifiers import PERCEPTRON, fit, score
 from riskloom.models.store import ModelStore
 from riskloom.models.training_set import TrainingSet
@@ -16,7 +18,7 @@ from tests.compare import assert_same_rows
 
 @pytest.fixture(scope="module")
 def examples(spark, tmp_path_factory):
-    """Enough rows for each of four tasks to have two tiles, and a short last block that lies in both."""
+    """Enough rows for each of four tasks to have several tiles, and a short last block that lies in two."""
     path = tmp_path_factory.mktemp("perceptron") / "examples"
     return spark.read.parquet(samples.write(path, samples.examples(4400, seed=1), EXAMPLE_TYPES))
 
@@ -63,3 +65,20 @@ def test_a_large_fit_refuses_what_it_cannot_learn_from(examples, column, value):
     spoiled = examples.withColumn(column, F.expr(f"IF(example_id = 7, {value}, {column})"))
     with pytest.raises(Exception, match="finite features and targets of 0 or 1"):
         fit(PERCEPTRON, TrainingSet.of(spoiled))
+
+
+@pytest.mark.usefixtures("as_large")
+def test_the_candidates_of_a_fold_share_its_passes_and_score_as_if_fitted_alone(training, monkeypatch):
+    served, evaluate = [], perceptron._evaluate
+
+    def counted(tiles, layers, networks):
+        served.append(len(networks))
+        return evaluate(tiles, layers, networks)
+
+    monkeypatch.setattr(perceptron, "_evaluate", counted)
+    family = replace(PERCEPTRON, grid={"iterations": (2, 15), "block_size": (128,)})
+    (result,) = tuning.tune(training, [family], n_folds=2)
+    assert max(served) == 2
+    folds = tuning.make_folds(training, 2)
+    alone = [tuple(tuning._score(family, settings, fold) for fold in folds) for settings in family.candidates()]
+    assert [candidate.fold_f1 for candidate in result.candidates] == alone and alone[0] != alone[1]
