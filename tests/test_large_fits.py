@@ -6,7 +6,8 @@ from dataclasses import replace
 
 import pytest
 
-from riskloom.models.classifiers import LINEAR_SVM, LOGISTIC, fit
+from riskloom.models import tuning
+from riskloom.models.classifiers import DECISION_TREE, LINEAR_SVM, LOGISTIC, fit
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators import layout
 from riskloom.plans.studies import vote_out_of_fold
@@ -51,3 +52,11 @@ def test_out_of_fold_votes_come_from_linear_fits_in_few_tasks(examples, monkeypa
     seen = watch_fits(monkeypatch, LOGISTIC)
     assert vote_out_of_fold(examples, 2, families).count() == 300
     assert [tasks for tasks, _ in seen] == [12, 12] and sum(n_rows for _, n_rows in seen) == 300
+
+
+def test_a_search_fits_its_folds_in_few_tasks_and_its_winner_like_any_fit(examples, monkeypatch):
+    seen = watch_fits(monkeypatch, DECISION_TREE)
+    tuning.tune(TrainingSet.of(examples), [replace(DECISION_TREE, grid={"depth": (1,)})], n_folds=2)
+    *on_folds, on_all = seen
+    assert [tasks for tasks, _ in on_folds] == [4, 4] and sum(n_rows for _, n_rows in on_folds) == 300
+    assert on_all == (30, 300)
