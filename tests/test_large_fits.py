@@ -60,3 +60,19 @@ def test_a_search_fits_its_folds_in_few_tasks_and_its_winner_like_any_fit(exampl
     *on_folds, on_all = seen
     assert [tasks for tasks, _ in on_folds] == [4, 4] and sum(n_rows for _, n_rows in on_folds) == 300
     assert on_all == (30, 300)
+
+
+@pytest.mark.parametrize(("cells_per_task", "at_once"), [(600, 3), (1_000_000, 8)])
+def test_a_search_runs_only_as_many_fits_as_can_keep_their_rows_in_memory(
+    examples, monkeypatch, configure, cells_per_task, at_once
+):
+    sizes, plain_pool = [], tuning.job_pool
+
+    def watched(spark, parallelism):
+        sizes.append(parallelism)
+        return plain_pool(spark, parallelism)
+
+    monkeypatch.setattr(tuning, "job_pool", watched)
+    configure({layout.CELLS_PER_TASK_SETTING: str(cells_per_task)})
+    (result,) = tuning.tune(TrainingSet.of(examples), [replace(DECISION_TREE, grid={"depth": (1, 2)})], n_folds=2)
+    assert sizes == [at_once] and [len(candidate.fold_f1) for candidate in result.candidates] == [2, 2]
